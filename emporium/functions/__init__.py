@@ -12,10 +12,11 @@ from emporium.functions.expressions import (
     ratio,
     ratio_or_zero,
     score_to_int,
+    seconds_between,
     surrogate_key,
 )
 
 __all__ = [
     "date_key", "days_between", "flag", "haversine_km", "hours_between", "mean", "month_start",
-    "normalize_text_key", "ratio", "ratio_or_zero", "score_to_int", "surrogate_key",
+    "normalize_text_key", "ratio", "ratio_or_zero", "score_to_int", "seconds_between", "surrogate_key",
 ]

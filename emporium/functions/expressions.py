@@ -85,6 +85,22 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
             + F.hour(e) - F.hour(s)).cast(T.LongType())
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed seconds from ``start`` to ``end`` as an exact decimal with microseconds.
+
+    Built from calendar dates and wall-clock fields, so zone-less timestamps are never
+    shifted by the session time zone (a daylight-saving gap does not lose an hour).
+    """
+    s, e = _col(start), _col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast(T.DecimalType(20, 6))
+
+    def clock(c: Column) -> Column:
+        whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast(T.DecimalType(20, 6))
+        return whole + F.date_part(F.lit("SECOND"), c).cast(T.DecimalType(20, 6))
+
+    return (days * 86400 + clock(e) - clock(s)).cast(T.DecimalType(24, 6))
+
+
 def score_to_int(text: Column | str) -> Column:
     """Read score text as a decimal number and round it half away from zero to an integer.
 

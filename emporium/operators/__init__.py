@@ -2,5 +2,6 @@
 
 from emporium.operators.calendar import date_spine
 from emporium.operators.ranking import latest_per_key, top_n_per_group, top_share
+from emporium.operators.sketches import misra_gries
 
-__all__ = ["date_spine", "latest_per_key", "top_n_per_group", "top_share"]
+__all__ = ["date_spine", "latest_per_key", "misra_gries", "top_n_per_group", "top_share"]

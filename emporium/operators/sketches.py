@@ -1,0 +1,69 @@
+"""Mergeable frequency sketch for heavy hitters.
+
+Misra–Gries summaries with ``k`` counters estimate every item's count within ``n/(k+1)``
+from below, where ``n`` is the number of rows summarised, and two summaries can be
+merged with the same bound.  Each input partition builds one summary per group with
+Arrow batches (``mapInPandas``); the summaries, at most ``k`` rows per group and
+partition, are then merged per group (``applyInPandas``).  No exact per-item count over
+the whole input is ever formed, and no group of raw rows is gathered in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Per group, candidate heavy items with a lower-bound count estimate.
+
+    Returns ``group, item, estimate, error_bound``: ``estimate`` is never above the true
+    count and at most ``error_bound`` = ``n / (k + 1)`` below it, ``n`` being the group's
+    rows.  Every item whose true count exceeds ``error_bound`` is present.
+    """
+    gtype = df.schema[group].dataType.simpleString()
+    itype = df.schema[item].dataType.simpleString()
+    rows = df.select(F.col(group).alias("g"), F.col(item).alias("i"))
+
+    # The helpers below are nested so they travel to the Python workers with the plan.
+    def _prune(counts: pd.Series, k: int) -> pd.Series:
+        """Reduce a summary to at most ``k`` counters by subtracting the (k+1)-th largest count."""
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        kept = counts - cut
+        return kept[kept > 0]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict[object, pd.Series] = {}
+        seen: dict[object, int] = {}
+        for batch in batches:
+            for g, part in batch.groupby("g", dropna=False, sort=False):
+                counts = part["i"].value_counts(dropna=True)
+                prev = summaries.get(g)
+                merged = counts if prev is None else prev.add(counts, fill_value=0)
+                summaries[g] = _prune(merged, k)
+                seen[g] = seen.get(g, 0) + len(part)
+        for g, counts in summaries.items():
+            yield pd.DataFrame({"g": [g] * (len(counts) + 1),
+                                "i": [None] + list(counts.index),
+                                "c": [0] + [int(c) for c in counts.values],
+                                "n": [seen[g]] + [0] * len(counts)})
+
+    partial = rows.mapInPandas(summarise, schema=f"g {gtype}, i {itype}, c long, n long")
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf["g"].iloc[0]
+        n = int(pdf["n"].sum())
+        items = pdf[pdf["i"].notna()]
+        counts = _prune(items.groupby("i")["c"].sum(), k)
+        bound = n / (k + 1)
+        return pd.DataFrame({"g": [g] * len(counts), "i": list(counts.index),
+                             "estimate": [float(c) for c in counts.values], "error_bound": [bound] * len(counts)})
+
+    merged = partial.groupBy("g").applyInPandas(
+        merge, schema=f"g {gtype}, i {itype}, estimate double, error_bound double")
+    return merged.select(F.col("g").alias(group), F.col("i").alias(item), "estimate", "error_bound")
