@@ -305,3 +305,21 @@ def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> Data
 def approx_seller_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return approximate.approx_seller_heavy_hitters(m.stg_items, m.stg_orders)
+
+
+# ---- builds ------------------------------------------------------------------------------
+def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish all 22 models under the session's warehouse folder."""
+    from emporium.plans.build import full_build as run
+    return run(spark, source_dir)
+
+
+def resume_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finish (or verify) the build under the session's warehouse folder."""
+    from emporium.plans.build import resume_build as run
+    return run(spark, source_dir)
+
+
+def incremental_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans.incremental import incremental_customer_merge as run
+    return run(spark, source_dir)
