@@ -323,3 +323,39 @@ def resume_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium.plans.incremental import incremental_customer_merge as run
     return run(spark, source_dir)
+
+
+# ---- streams -----------------------------------------------------------------------------
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh log and checkpoint folders for one run, under the session's checkpoint folder."""
+    import uuid
+
+    from emporium.session import checkpoint_dir
+    base = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{base}/log", f"{base}/checkpoint"
+
+
+def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the orders file to completion and return the per-day table."""
+    from emporium import streaming
+    log, ckpt = _stream_run(spark, "daily_orders")
+    items = _m(spark, source_dir).stg_items
+    streaming.run_daily_orders(spark, source_dir, items, log, ckpt, file_glob="purchases.parquet") \
+        .awaitTermination()
+    return streaming.daily_orders_table(spark, log)
+
+
+def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium import streaming
+    log, ckpt = _stream_run(spark, "latest_review")
+    streaming.run_latest_review_per_order(spark, source_dir, log, ckpt, file_glob="reviews.parquet") \
+        .awaitTermination()
+    return streaming.latest_review_table(spark, log)
+
+
+def stream_order_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium import streaming
+    log, ckpt = _stream_run(spark, "payment_totals")
+    streaming.run_order_payment_totals(spark, source_dir, log, ckpt, file_glob="payments.parquet") \
+        .awaitTermination()
+    return streaming.order_payment_totals_table(spark, log)

@@ -1,0 +1,43 @@
+"""Exactly-once batch log for streaming aggregates.
+
+Each micro-batch is reduced to partial aggregates per key and written into its own
+partition ``batch_id=<n>`` of a Parquet log with dynamic partition overwrite.  A batch
+that is replayed after a failure (Spark replays the last uncommitted batch from the
+checkpoint) overwrites its own partition, so nothing is lost or counted twice, and no
+earlier output is rewritten.  The current table is a read-time aggregate over the log,
+which merges the partials per key; partial aggregates are chosen so that merging them is
+exact (sums, counts, max, or a latest-row struct).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def write_batches(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], log_path: str,
+                  checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Start a query that writes ``reduce(batch)`` of every micro-batch into the log."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(log_path))
+
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
+    """The log's rows (empty with the given schema when no batch was written yet)."""
+    from emporium.sources import storage
+
+    if not storage.exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(log_path)
