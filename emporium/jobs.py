@@ -359,3 +359,35 @@ def stream_order_payment_totals(spark: SparkSession, source_dir: str) -> DataFra
     streaming.run_order_payment_totals(spark, source_dir, log, ckpt, file_glob="payments.parquet") \
         .awaitTermination()
     return streaming.order_payment_totals_table(spark, log)
+
+
+# ---- predictive models -------------------------------------------------------------------
+def _model_path(spark: SparkSession, name: str) -> str:
+    from emporium.sources import storage
+    return f"{storage.output_root(spark)}/models/{name}"
+
+
+def review_score_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans import predictive
+    m = _m(spark, source_dir)
+    return predictive.review_score_predictor(m.fct_orders, m.stg_customers,
+                                             _model_path(spark, "review_score_predictor"))
+
+
+def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans import predictive
+    m = _m(spark, source_dir)
+    return predictive.late_delivery_risk_model(m.stg_orders, m.stg_customers, m.stg_items, m.stg_sellers,
+                                               _model_path(spark, "late_delivery_risk_model"))
+
+
+def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans import predictive
+    return predictive.repeat_purchase_propensity(_m(spark, source_dir).fct_orders,
+                                                 _model_path(spark, "repeat_purchase_propensity"))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans import predictive
+    return predictive.customer_segments_kmeans(_m(spark, source_dir).fct_orders,
+                                               model_path=_model_path(spark, "customer_segments_kmeans"))
