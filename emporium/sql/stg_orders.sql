@@ -1,0 +1,3 @@
+-- Orders as staged.
+-- DuckDB over the raw tables registered as views under their own names.
+select order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date from purchases
