@@ -159,8 +159,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 51 data tests over freshly built models, one row per test."""
-    return quality.quality_report(_m(spark, source_dir).get)
+    """The 51 data tests over the built models (built or reused first), stored as a table."""
+    from emporium.plans.build import build_quality_report
+    return build_quality_report(spark, source_dir)
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:

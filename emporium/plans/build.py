@@ -16,17 +16,26 @@ marker and is never read.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.plans import star
+from emporium.plans import quality, star
 from emporium.plans.models import MODEL_LAYERS, Models
 from emporium.plans.schema import shape
-from emporium.sources import storage
+from emporium.sources import RAW_TABLES, storage
+from emporium.sources.raw import source_path
 
 BUILD_REPORT = "relation string, layer string, materialization string, row_count bigint"
 
+# Tables of one level depend only on earlier levels and are written concurrently.
+TABLE_LEVELS: list[list[str]] = [
+    ["dim_customers", "dim_products", "dim_sellers", "dim_dates"],
+    ["fct_orders", "fct_order_items"],
+    ["agg_executive", "agg_operations", "agg_commercial", "agg_cx"],
+]
+
 # Stored models and the stored models each one reads (views are rebuilt from raw tables).
 TABLE_INPUTS: dict[str, list[str]] = {
     "dim_customers": [],
@@ -74,29 +83,75 @@ def register_table(spark: SparkSession, model: str, root: str, namespace_prefix:
     spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{table_path(root, model)}'")
 
 
+def _inputs_marker(root: str) -> str:
+    return f"{root.rstrip('/')}/_build/inputs"
+
+
+def _read_marker(spark: SparkSession, root: str) -> str | None:
+    path = _inputs_marker(root)
+    if not storage.is_committed(spark, path):
+        return None
+    return "\n".join(r.value for r in spark.read.text(path).orderBy("value").collect())
+
+
+def _write_marker(spark: SparkSession, root: str, text: str) -> None:
+    lines = sorted(text.split("\n"))
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("overwrite").text(
+        _inputs_marker(root))
+
+
 def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_after: int | None,
-         namespace_prefix: str, calendar_start, calendar_end) -> DataFrame:
+         namespace_prefix: str, calendar_start, calendar_end) -> Models:
     models = Models(spark, source_dir, calendar_start=calendar_start, calendar_end=calendar_end)
     for name, (layer, kind) in MODEL_LAYERS.items():
         if kind == "view":
             publish_view(models.get(name), name)
 
+    # Tables may only be kept when they were built from exactly these raw files.
+    inputs = storage.fingerprint(spark, [source_path(source_dir, t) for t in RAW_TABLES if t != "geolocation"])
+    inputs = "\n".join(sorted((inputs + f"\ncalendar:{calendar_start}:{calendar_end}").split("\n")))
+    if resume and _read_marker(spark, root) != inputs:
+        resume = False
+    if not resume:
+        _write_marker(spark, root, inputs)
+
     rebuilt: set[str] = set()
     written = 0
-    for name in TABLE_INPUTS:
-        path = table_path(root, name)
-        keep = (resume and storage.is_committed(spark, path)
-                and not any(dep in rebuilt for dep in TABLE_INPUTS[name]))
-        if keep:
-            register_table(spark, name, root, namespace_prefix)
-            models.use(name, spark.read.parquet(path))
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise BuildInterrupted(f"stopped before {name}")
-        models.use(name, publish_table(spark, models.get(name), name, root, namespace_prefix))
-        rebuilt.add(name)
-        written += 1
-
+    for level in TABLE_LEVELS:
+        todo = []
+        for name in level:
+            path = table_path(root, name)
+            keep = (resume and storage.is_committed(spark, path)
+                    and not any(dep in rebuilt for dep in TABLE_INPUTS[name]))
+            if keep:
+                register_table(spark, name, root, namespace_prefix)
+                models.use(name, spark.read.parquet(path))
+            else:
+                todo.append(name)
+        if stop_after is not None and written + len(todo) > stop_after:
+            todo = todo[:max(stop_after - written, 0)]
+            _write_level(spark, models, todo, root, namespace_prefix)
+            raise BuildInterrupted(f"stopped after {stop_after} tables")
+        _write_level(spark, models, todo, root, namespace_prefix)
+        rebuilt.update(todo)
+        written += len(todo)
+    return models
+
+
+def _write_level(spark: SparkSession, models: Models, names: list[str], root: str, namespace_prefix: str) -> None:
+    """Write the given tables concurrently (independent Spark jobs), then serve them from storage."""
+    if not names:
+        return
+    plans = {name: models.get(name) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(publish_table, spark, df, name, root, namespace_prefix)
+                   for name, df in plans.items()}
+        stored = {name: f.result() for name, f in futures.items()}
+    for name, df in stored.items():
+        models.use(name, df)
+
+
+def _report(spark: SparkSession, models: Models, root: str) -> DataFrame:
     counts = [models.get(name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("relation"), F.lit(layer).alias("layer"),
                       F.lit(kind).alias("materialization"), "row_count")
@@ -118,13 +173,30 @@ def full_build(spark: SparkSession, source_dir: str, root: str | None = None, *,
     ``stop_after`` stops the build after that many tables were written (for testing
     restarts).
     """
-    return _run(spark, source_dir, root or storage.output_root(spark), False, stop_after, namespace_prefix,
-                calendar_start, calendar_end)
+    root = root or storage.output_root(spark)
+    models = _run(spark, source_dir, root, False, stop_after, namespace_prefix, calendar_start, calendar_end)
+    return _report(spark, models, root)
 
 
 def resume_build(spark: SparkSession, source_dir: str, root: str | None = None, *,
                  namespace_prefix: str = "", calendar_start: dt.date | str = star.CALENDAR_START,
                  calendar_end: dt.date | str = star.CALENDAR_END) -> DataFrame:
     """Finish a build that stopped partway: keep committed tables, rebuild the others."""
-    return _run(spark, source_dir, root or storage.output_root(spark), True, None, namespace_prefix,
-                calendar_start, calendar_end)
+    root = root or storage.output_root(spark)
+    models = _run(spark, source_dir, root, True, None, namespace_prefix, calendar_start, calendar_end)
+    return _report(spark, models, root)
+
+
+def build_quality_report(spark: SparkSession, source_dir: str, root: str | None = None, *,
+                         namespace_prefix: str = "") -> DataFrame:
+    """Run the 51 data tests on the built models and store the report as a table.
+
+    The build is resumed first, so tables already built from the same raw files are
+    reused and anything missing is built; the tests then read the stored tables (and the
+    staging and intermediate views).
+    """
+    root = root or storage.output_root(spark)
+    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END)
+    path = f"{root.rstrip('/')}/_build/quality_report"
+    quality.quality_report(models.get).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,44 +35,56 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def _outside(column: str, low: float, high: float) -> Column:
+    c = F.col(column)
+    return (c < low) | (c > high)
+
+
+# Row-level failure predicates of the six project checks (a NULL predicate passes).
+def review_score_invalid() -> Column:
+    s = F.col("review_score")
+    return s.isNull() | (s < 1) | (s > 5)
+
+
+def on_time_but_late() -> Column:
+    return F.col("is_on_time") & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+
+
+def repeat_without_orders() -> Column:
+    return F.col("is_repeat_buyer") & (F.col("total_orders") <= 1)
+
+
 def check_review_scores(stg_reviews: DataFrame) -> DataFrame:
     """Reviews whose integer score is NULL or outside 1 to 5."""
-    s = F.col("review_score")
-    return stg_reviews.where(s.isNull() | (s < 1) | (s > 5)).select("review_id", "review_score")
+    return stg_reviews.where(review_score_invalid()).select("review_id", "review_score")
 
 
 def check_on_time_flag(fct_orders: DataFrame) -> DataFrame:
     """Orders flagged on time yet delivered strictly after the estimate."""
-    return (fct_orders
-            .where(F.col("is_on_time")
-                   & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")))
+    return (fct_orders.where(on_time_but_late())
             .select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date", "is_on_time"))
 
 
 def check_repeat_buyers(dim_customers: DataFrame) -> DataFrame:
     """People flagged as repeat buyers with at most one order."""
-    return (dim_customers.where(F.col("is_repeat_buyer") & (F.col("total_orders") <= 1))
-            .select("customer_unique_id", "total_orders", "is_repeat_buyer"))
-
-
-def _outside(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
-    c = F.col(column)
-    return df.where((c < low) | (c > high)).select("metric_month", column)
+    return dim_customers.where(repeat_without_orders()).select("customer_unique_id", "total_orders", "is_repeat_buyer")
 
 
 def check_perfect_order_rate(agg_executive: DataFrame) -> DataFrame:
     """Months whose perfect-order rate lies outside 0 to 1 (NULL passes)."""
-    return _outside(agg_executive, "perfect_order_rate", 0, 1)
+    return agg_executive.where(_outside("perfect_order_rate", 0, 1)).select("metric_month", "perfect_order_rate")
 
 
 def check_on_time_rate(agg_operations: DataFrame) -> DataFrame:
     """Months whose on-time delivery rate lies outside 0 to 1 (NULL passes)."""
-    return _outside(agg_operations, "on_time_delivery_rate", 0, 1)
+    return (agg_operations.where(_outside("on_time_delivery_rate", 0, 1))
+            .select("metric_month", "on_time_delivery_rate"))
 
 
 def check_satisfaction_score(agg_cx: DataFrame) -> DataFrame:
     """Months whose average review score lies outside 1 to 5 (NULL passes)."""
-    return _outside(agg_cx, "customer_satisfaction_score", 1, 5)
+    return (agg_cx.where(_outside("customer_satisfaction_score", 1, 5))
+            .select("metric_month", "customer_satisfaction_score"))
 
 
 def check_item_key_unique(fct_order_items: DataFrame) -> DataFrame:
@@ -147,49 +159,62 @@ NOT_NULL_ONLY: dict[str, list[str]] = {
     "int_orders_enriched": ["customer_id"],
     "fct_order_items": ["order_id", "order_item_id"],
 }
-# The six row-level checks: name -> (model, column reported, check function).
-CUSTOM_CHECKS: dict[str, tuple[str, str, Callable[[DataFrame], DataFrame]]] = {
-    "check_review_scores": ("stg_reviews", "review_score", check_review_scores),
-    "check_on_time_flag": ("fct_orders", "is_on_time", check_on_time_flag),
-    "check_repeat_buyers": ("dim_customers", "is_repeat_buyer", check_repeat_buyers),
-    "check_perfect_order_rate": ("agg_executive", "perfect_order_rate", check_perfect_order_rate),
-    "check_on_time_rate": ("agg_operations", "on_time_delivery_rate", check_on_time_rate),
-    "check_satisfaction_score": ("agg_cx", "customer_satisfaction_score", check_satisfaction_score),
+# The six row-level checks: name -> (model, column reported, failure predicate).
+CUSTOM_CHECKS: dict[str, tuple[str, str, Callable[[], Column]]] = {
+    "check_review_scores": ("stg_reviews", "review_score", review_score_invalid),
+    "check_on_time_flag": ("fct_orders", "is_on_time", on_time_but_late),
+    "check_repeat_buyers": ("dim_customers", "is_repeat_buyer", repeat_without_orders),
+    "check_perfect_order_rate": ("agg_executive", "perfect_order_rate", lambda: _outside("perfect_order_rate", 0, 1)),
+    "check_on_time_rate": ("agg_operations", "on_time_delivery_rate",
+                           lambda: _outside("on_time_delivery_rate", 0, 1)),
+    "check_satisfaction_score": ("agg_cx", "customer_satisfaction_score",
+                                 lambda: _outside("customer_satisfaction_score", 1, 5)),
 }
 
 
-def _report_row(model: str, check: str, column: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
-        "failures")
+def _model_tests(model: str, df: DataFrame) -> DataFrame:
+    """All tests of one model in a single aggregate, one output row per test.
+
+    A model with a uniqueness test is grouped once by that column; the group sizes give
+    the duplicated values, and the not-NULL and row-level failure counts ride along as
+    per-group conditional counts that are summed afterwards.
+    """
+    unique = UNIQUE_AND_NOT_NULL.get(model, [])
+    not_null = unique + NOT_NULL_ONLY.get(model, [])
+    custom = [(name, col, pred) for name, (m, col, pred) in CUSTOM_CHECKS.items() if m == model]
+    tests: list[tuple[str, str]] = [("unique", c) for c in unique] + [("not_null", c) for c in not_null]
+    tests += [(name, col) for name, col, _ in custom]
+
+    counts = {f"nn_{c}": F.count_if(F.col(c).isNull()) for c in not_null}
+    counts.update({f"ck_{name}": F.count_if(pred()) for name, _, pred in custom})
+    if unique:
+        key = unique[0]
+        grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[v.alias(k) for k, v in counts.items()])
+        totals = grouped.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"uq_{key}"),
+            *[F.sum(k).alias(k) for k in counts])
+    else:
+        totals = df.agg(*[v.alias(k) for k, v in counts.items()])
+    names = {("unique", c): f"uq_{c}" for c in unique}
+    names.update({("not_null", c): f"nn_{c}" for c in not_null})
+    names.update({(name, col): f"ck_{name}" for name, col, _ in custom})
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"),
+                 F.coalesce(F.col(names[(check, col)]), F.lit(0)).cast("bigint").alias("failures"))
+        for check, col in tests]))
+    return totals.select(rows.alias("r")).select(F.lit(model).alias("model"), "r.*")
 
 
 def quality_report(tables: Mapping[str, DataFrame] | Callable[[str], DataFrame]) -> DataFrame:
     """Run all 51 tests over the given models; one row per test, failing tests included.
 
     ``tables`` maps model names to DataFrames (stored tables after a build, or lazily
-    built models).
+    built models).  Each model is read by one aggregate that evaluates all of its tests.
     """
     get = tables if callable(tables) else tables.__getitem__
-    parts: list[DataFrame] = []
-    not_null: dict[str, list[str]] = {}
-    for model, cols in UNIQUE_AND_NOT_NULL.items():
-        not_null.setdefault(model, []).extend(cols)
-    for model, cols in NOT_NULL_ONLY.items():
-        not_null.setdefault(model, []).extend(cols)
-
-    for model, cols in UNIQUE_AND_NOT_NULL.items():
-        for col in cols:
-            parts.append(_report_row(model, "unique", col, check_unique(get(model), col)))
-    for model, cols in not_null.items():
-        counts = get(model).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures"))
-                                   for c in cols]))
-        parts.append(counts.select(rows.alias("r")).select(
-            F.lit(model).alias("model"), F.lit("not_null").alias("check_name"), "r.column_name", "r.failures"))
-    for name, (model, column, fn) in CUSTOM_CHECKS.items():
-        parts.append(_report_row(model, name, column, fn(get(model))))
-
+    models = list(dict.fromkeys([*UNIQUE_AND_NOT_NULL, *NOT_NULL_ONLY,
+                                 *[m for m, _, _ in CUSTOM_CHECKS.values()]]))
+    parts = [_model_tests(model, get(model)) for model in models]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

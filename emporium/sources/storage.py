@@ -28,3 +28,21 @@ def output_root(spark: SparkSession, name: str = "emporium") -> str:
     """Default location for stored tables: a folder under the session's warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/{name}"
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text identifying the current content of ``paths`` (file names, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "\n".join(sorted(parts))
