@@ -60,21 +60,41 @@ def customer_rfm(fct_orders: DataFrame, as_of: dt.date | str = RFM_AS_OF) -> Dat
 def repeat_purchase_gaps(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """For every repeat order, the person's previous order and the calendar days since it.
 
-    Orders are ordered per person by purchase time, then order id.  Ranking uses a
-    window per person; a person's orders are first reduced to (time, id) pairs so the
-    window sorts two short columns per order.
+    Orders are ordered per person by purchase time, then order id.  The ranking is a
+    segmented scan so that no task has to hold all orders of one person: orders are
+    numbered within (person, purchase day) buckets, each bucket learns how many of the
+    person's orders precede it and which order ends the previous bucket from a window
+    over the person's bucket rows (at most one per calendar day), and the two are joined.
     """
-    orders = (stg_orders.where(F.col("order_purchase_timestamp").isNotNull())
+    ts = F.col("order_purchase_timestamp")
+    orders = (stg_orders.where(ts.isNotNull())
               .select("order_id", "customer_id", "order_purchase_timestamp")
-              .join(stg_customers.select("customer_id", "customer_unique_id"), on="customer_id", how="inner"))
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+              .join(stg_customers.select("customer_id", "customer_unique_id"), on="customer_id", how="inner")
+              .withColumn("_day", F.to_date(ts)))
+    within = Window.partitionBy("customer_unique_id", "_day").orderBy("order_purchase_timestamp", "order_id")
     ranked = orders.select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp", "_day",
+        F.row_number().over(within).alias("_rn"),
+        F.lag("order_id").over(within).alias("_prev_id"),
+        F.lag("order_purchase_timestamp").over(within).alias("_prev_ts"))
+    days = orders.groupBy("customer_unique_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct("order_purchase_timestamp", "order_id")).alias("_last"))
+    by_day = Window.partitionBy("customer_unique_id").orderBy("_day")
+    offsets = days.select(
+        "customer_unique_id", "_day",
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_day).alias("_prev_day_last"))
+    joined = ranked.join(offsets, on=["customer_unique_id", "_day"], how="inner")
+    first_of_day = F.col("_rn") == 1
+    prev_id = F.when(first_of_day, F.col("_prev_day_last.order_id")).otherwise(F.col("_prev_id"))
+    prev_ts = F.when(first_of_day, F.col("_prev_day_last.order_purchase_timestamp")).otherwise(F.col("_prev_ts"))
+    out = joined.select(
         "customer_unique_id", "order_id",
-        F.lag("order_id").over(w).alias("previous_order_id"),
-        F.row_number().over(w).alias("order_rank"),
-        F.datediff(F.to_date("order_purchase_timestamp"),
-                   F.to_date(F.lag("order_purchase_timestamp").over(w))).alias("days_since_previous"))
-    return shape(ranked.where(F.col("order_rank") > 1), REPEAT_PURCHASE_GAPS)
+        prev_id.alias("previous_order_id"),
+        (F.col("_before") + F.col("_rn")).alias("order_rank"),
+        F.datediff(F.col("_day"), F.to_date(prev_ts)).alias("days_since_previous"))
+    return shape(out.where(F.col("order_rank") > 1), REPEAT_PURCHASE_GAPS)
 
 
 def city_name_normalization(stg_customers: DataFrame) -> DataFrame:

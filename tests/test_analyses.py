@@ -151,3 +151,29 @@ def test_review_response_hours(spark):
     r = review_response_times(stg_reviews(df)).first()
     assert (r.reviews_count, r.answered_count, r.avg_response_hours, r.max_response_hours) == \
         (3, 2, Decimal("2.25"), Decimal("3.00"))
+
+
+def test_repeat_gaps_with_one_dominant_person(spark):
+    import datetime as dt
+
+    from emporium.plans.customers import repeat_purchase_gaps
+    from emporium.plans.staging import stg_customers, stg_orders
+    from emporium.sources.raw import SCHEMAS
+
+    # Made-up orders: one person owns most of them, several on the same day and second.
+    base = dt.datetime(2017, 5, 1, 9, 0)
+    orders = [(f"o{i:04d}", "c1", "delivered", base + dt.timedelta(hours=7 * (i // 3)), None, None, None, base)
+              for i in range(300)]
+    orders += [("x1", "c2", "delivered", base, None, None, None, base),
+               ("x2", "c3", "delivered", base + dt.timedelta(days=3), None, None, None, base),
+               ("x3", "c2", "delivered", None, None, None, None, base)]
+    customers = [("c1", "hot", "01000", "a", "SP"), ("c2", "p2", "01000", "a", "SP"), ("c3", "p2", "01000", "a", "SP")]
+    o = stg_orders(spark.createDataFrame(orders, SCHEMAS["purchases"]))
+    c = stg_customers(spark.createDataFrame(customers, SCHEMAS["shoppers"]))
+    got = {r.order_id: (r.previous_order_id, r.order_rank, r.days_since_previous)
+           for r in repeat_purchase_gaps(o, c).collect()}
+    ordered = sorted((base + dt.timedelta(hours=7 * (i // 3)), f"o{i:04d}") for i in range(300))
+    want = {ordered[i][1]: (ordered[i - 1][1], i + 1, (ordered[i][0].date() - ordered[i - 1][0].date()).days)
+            for i in range(1, 300)}
+    want["x2"] = ("x1", 2, 3)
+    assert got == want
