@@ -1,0 +1,42 @@
+-- Delivered orders per customer state and month.
+-- DuckDB over the raw tables registered as views under their own names.
+with stg_orders as (
+  select order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date from purchases
+),
+stg_reviews as (
+  select review_id, order_id, cast(round(cast(review_score as decimal(38,6))) as integer) as review_score, review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp from reviews
+),
+latest_review as (
+  select * from (select order_id, review_id, review_score, review_creation_date, review_comment_title, review_comment_message, row_number() over (partition by order_id order by review_creation_date desc nulls last, review_answer_timestamp desc nulls last, review_id desc nulls last, review_score desc nulls last, review_comment_title desc nulls last, review_comment_message desc nulls last) as rn from stg_reviews where order_id is not null) where rn = 1
+),
+int_orders_enriched as (
+  select o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date, r.review_id, r.review_score, r.review_creation_date, r.review_comment_title, r.review_comment_message, date_diff('hour', o.order_purchase_timestamp, o.order_approved_at) as approval_time_hours, date_diff('hour', o.order_approved_at, o.order_delivered_carrier_date) as processing_time_hours, date_diff('hour', o.order_delivered_carrier_date, o.order_delivered_customer_date) as shipping_time_hours, date_diff('day', o.order_purchase_timestamp, o.order_delivered_customer_date) as delivery_time_days, coalesce(o.order_status = 'delivered', false) as is_delivered, coalesce(o.order_status = 'canceled', false) as is_canceled, coalesce(o.order_delivered_customer_date <= o.order_estimated_delivery_date, false) as is_on_time, coalesce(r.review_score >= 4, false) as has_good_review, coalesce(o.order_status = 'delivered', false) and coalesce(o.order_delivered_customer_date <= o.order_estimated_delivery_date, false) and coalesce(r.review_score >= 4, false) as is_perfect_order from stg_orders o left join latest_review r on o.order_id = r.order_id
+),
+stg_customers as (
+  select customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state from shoppers
+),
+int_customers_deduplicated as (
+  select customer_unique_id, customer_id, customer_zip_code_prefix, customer_city, customer_state from (select c.*, row_number() over (partition by c.customer_unique_id order by o.order_purchase_timestamp desc nulls last, c.customer_id desc nulls last, c.customer_zip_code_prefix desc nulls last, c.customer_city desc nulls last, c.customer_state desc nulls last) as rn from stg_customers c left join stg_orders o on c.customer_id = o.customer_id) where rn = 1
+),
+stg_items as (
+  select order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value from order_items
+),
+int_order_items as (
+  select order_id, sum(price) as total_items_price, sum(freight_value) as total_freight_value, sum(price) + sum(freight_value) as total_order_value, count(*) as items_count, count(distinct product_id) as unique_products_count, count(distinct seller_id) as unique_sellers_count, (CASE WHEN (count(price)) IS NULL OR (count(price)) = 0 OR (sum(price)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(price)) * 100 AS HUGEINT) * 1)) * sign((CAST((count(price)) * 1 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(price)) * 100 AS HUGEINT) * 1)) * 1000000 + abs((CAST((count(price)) * 1 AS HUGEINT) * 100))) // (2 * abs((CAST((count(price)) * 1 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) as avg_item_price, (CASE WHEN (count(freight_value)) IS NULL OR (count(freight_value)) = 0 OR (sum(freight_value)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(freight_value)) * 100 AS HUGEINT) * 1)) * sign((CAST((count(freight_value)) * 1 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(freight_value)) * 100 AS HUGEINT) * 1)) * 1000000 + abs((CAST((count(freight_value)) * 1 AS HUGEINT) * 100))) // (2 * abs((CAST((count(freight_value)) * 1 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) as avg_freight_value, case when sum(price) > 0 then (CASE WHEN (sum(price)) IS NULL OR (sum(price)) = 0 OR (sum(freight_value)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(freight_value)) * 100 AS HUGEINT) * 100)) * sign((CAST((sum(price)) * 100 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(freight_value)) * 100 AS HUGEINT) * 100)) * 1000000 + abs((CAST((sum(price)) * 100 AS HUGEINT) * 100))) // (2 * abs((CAST((sum(price)) * 100 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) else 0 end as freight_ratio, min(shipping_limit_date) as earliest_shipping_limit, max(shipping_limit_date) as latest_shipping_limit from stg_items group by order_id
+),
+int_customer_order_history as (
+  select c.customer_unique_id, min(o.order_purchase_timestamp) as first_order_date, max(o.order_purchase_timestamp) as last_order_date, count(distinct o.order_id) as total_orders, coalesce(sum(v.total_order_value), 0) as lifetime_value, coalesce((CASE WHEN (count(v.total_order_value)) IS NULL OR (count(v.total_order_value)) = 0 OR (sum(v.total_order_value)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(v.total_order_value)) * 100 AS HUGEINT) * 1)) * sign((CAST((count(v.total_order_value)) * 1 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(v.total_order_value)) * 100 AS HUGEINT) * 1)) * 1000000 + abs((CAST((count(v.total_order_value)) * 1 AS HUGEINT) * 100))) // (2 * abs((CAST((count(v.total_order_value)) * 1 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END), 0) as avg_order_value, date_diff('day', min(o.order_purchase_timestamp), max(o.order_purchase_timestamp)) as days_between_first_and_last_order from stg_customers c join stg_orders o on c.customer_id = o.customer_id left join int_order_items v on o.order_id = v.order_id group by c.customer_unique_id
+),
+dim_customers as (
+  select md5(d.customer_unique_id) as customer_key, d.customer_id, d.customer_unique_id, d.customer_zip_code_prefix, d.customer_city, d.customer_state, h.first_order_date, h.last_order_date, coalesce(h.total_orders, 0) as total_orders, coalesce(h.lifetime_value, 0) as lifetime_value, coalesce(h.avg_order_value, 0) as avg_order_value, coalesce(h.total_orders > 1, false) as is_repeat_buyer from int_customers_deduplicated d left join int_customer_order_history h on d.customer_unique_id = h.customer_unique_id
+),
+stg_payments as (
+  select order_id, payment_sequential, payment_type, payment_installments, payment_value from payments
+),
+int_order_payments as (
+  select order_id, sum(payment_value) as total_payment_value, count(distinct payment_type) as payment_types_count, max(payment_installments) as payment_installments_max, (select x.payment_type from stg_payments x where x.order_id is not distinct from g.order_id and x.payment_value is not null  order by x.payment_value desc, x.payment_sequential asc, x.payment_type desc nulls last limit 1) as primary_payment_type, count(*) as payment_transactions_count from stg_payments g group by order_id
+),
+fct_orders as (
+  select o.order_id, dc.customer_key, cast(strftime(o.order_purchase_timestamp, '%Y%m%d') as integer) as order_date_key, o.customer_id, c.customer_unique_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date, coalesce(oi.total_items_price, 0) as order_items_value, coalesce(oi.total_freight_value, 0) as order_freight_value, coalesce(oi.total_order_value, 0) as order_total_value, coalesce(op.total_payment_value, 0) as order_payment_value, coalesce(oi.items_count, 0) as order_items_count, coalesce(oi.unique_products_count, 0) as unique_products_count, coalesce(oi.unique_sellers_count, 0) as unique_sellers_count, coalesce(op.payment_types_count, 0) as payment_types_count, op.primary_payment_type, o.approval_time_hours, o.processing_time_hours, o.shipping_time_hours, o.delivery_time_days, o.review_id, o.review_score, o.review_creation_date, o.is_delivered, o.is_canceled, o.is_on_time, o.has_good_review, o.is_perfect_order from int_orders_enriched o join stg_customers c on o.customer_id = c.customer_id left join dim_customers dc on c.customer_unique_id = dc.customer_unique_id left join int_order_payments op on o.order_id = op.order_id left join int_order_items oi on o.order_id = oi.order_id
+)
+select c.customer_state, cast(date_trunc('month', f.order_purchase_timestamp) as date) as metric_month, count(*) as delivered_orders, (CASE WHEN (count(*)) IS NULL OR (count(*)) = 0 OR (count(*) filter (where f.is_on_time)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((count(*) filter (where f.is_on_time)) * 1 AS HUGEINT) * 1)) * sign((CAST((count(*)) * 1 AS HUGEINT) * 1)) * ((2 * abs((CAST((count(*) filter (where f.is_on_time)) * 1 AS HUGEINT) * 1)) * 10000 + abs((CAST((count(*)) * 1 AS HUGEINT) * 1))) // (2 * abs((CAST((count(*)) * 1 AS HUGEINT) * 1))))) AS DECIMAL(38,0)) * CAST('0.0001' AS DECIMAL(18,4)) AS DECIMAL(38,4)) END) as on_time_rate, (CASE WHEN (count(f.delivery_time_days)) IS NULL OR (count(f.delivery_time_days)) = 0 OR (sum(f.delivery_time_days)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(f.delivery_time_days)) * 1 AS HUGEINT) * 1)) * sign((CAST((count(f.delivery_time_days)) * 1 AS HUGEINT) * 1)) * ((2 * abs((CAST((sum(f.delivery_time_days)) * 1 AS HUGEINT) * 1)) * 100 + abs((CAST((count(f.delivery_time_days)) * 1 AS HUGEINT) * 1))) // (2 * abs((CAST((count(f.delivery_time_days)) * 1 AS HUGEINT) * 1))))) AS DECIMAL(38,0)) * CAST('0.01' AS DECIMAL(18,2)) AS DECIMAL(38,2)) END) as avg_delivery_time_days, count(*) filter (where f.order_delivered_customer_date > f.order_estimated_delivery_date) as late_orders from fct_orders f left join stg_customers c on f.customer_id = c.customer_id where f.order_status = 'delivered' group by 1, 2
