@@ -1,0 +1,3 @@
+-- Calendar 2016-01-01 to 2018-12-31.
+-- DuckDB over the raw tables registered as views under their own names.
+select cast(strftime(d, '%Y%m%d') as integer) as date_key, d as date_day, cast(dayofweek(d) as integer) as day_of_week, strftime(d, '%a') as day_name, cast(dayofmonth(d) as integer) as day_of_month, cast(dayofyear(d) as integer) as day_of_year, cast(weekofyear(d) as integer) as week_of_year, cast(date_trunc('week', d) as date) as week_start_date, cast(month(d) as integer) as month_number, strftime(d, '%b') as month_name, cast(date_trunc('month', d) as date) as month_start_date, cast(quarter(d) as integer) as quarter_number, 'Q' || quarter(d) as quarter_name, cast(date_trunc('quarter', d) as date) as quarter_start_date, cast(year(d) as integer) as year_number, cast(date_trunc('year', d) as date) as year_start_date, dayofweek(d) in (0, 6) as is_weekend from (select cast(unnest(generate_series(date '2016-01-01', date '2018-12-31', interval 1 day)) as date) as d)

@@ -1,0 +1,12 @@
+-- Orders and item value per purchase day, as the stream ends.
+-- DuckDB over the raw tables registered as views under their own names.
+with stg_orders as (
+  select order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date from purchases
+),
+stg_items as (
+  select order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value from order_items
+),
+int_order_items as (
+  select order_id, sum(price) as total_items_price, sum(freight_value) as total_freight_value, sum(price) + sum(freight_value) as total_order_value, count(*) as items_count, count(distinct product_id) as unique_products_count, count(distinct seller_id) as unique_sellers_count, (CASE WHEN (count(price)) IS NULL OR (count(price)) = 0 OR (sum(price)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(price)) * 100 AS HUGEINT) * 1)) * sign((CAST((count(price)) * 1 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(price)) * 100 AS HUGEINT) * 1)) * 1000000 + abs((CAST((count(price)) * 1 AS HUGEINT) * 100))) // (2 * abs((CAST((count(price)) * 1 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) as avg_item_price, (CASE WHEN (count(freight_value)) IS NULL OR (count(freight_value)) = 0 OR (sum(freight_value)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(freight_value)) * 100 AS HUGEINT) * 1)) * sign((CAST((count(freight_value)) * 1 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(freight_value)) * 100 AS HUGEINT) * 1)) * 1000000 + abs((CAST((count(freight_value)) * 1 AS HUGEINT) * 100))) // (2 * abs((CAST((count(freight_value)) * 1 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) as avg_freight_value, case when sum(price) > 0 then (CASE WHEN (sum(price)) IS NULL OR (sum(price)) = 0 OR (sum(freight_value)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(freight_value)) * 100 AS HUGEINT) * 100)) * sign((CAST((sum(price)) * 100 AS HUGEINT) * 100)) * ((2 * abs((CAST((sum(freight_value)) * 100 AS HUGEINT) * 100)) * 1000000 + abs((CAST((sum(price)) * 100 AS HUGEINT) * 100))) // (2 * abs((CAST((sum(price)) * 100 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) else 0 end as freight_ratio, min(shipping_limit_date) as earliest_shipping_limit, max(shipping_limit_date) as latest_shipping_limit from stg_items group by order_id
+)
+select cast(o.order_purchase_timestamp as date) as order_day, count(*) as orders_count, count(*) filter (where o.order_status = 'delivered') as delivered_orders, coalesce(sum(i.total_items_price), 0) + coalesce(sum(i.total_freight_value), 0) as items_value from stg_orders o left join int_order_items i on o.order_id = i.order_id where o.order_purchase_timestamp is not null group by 1

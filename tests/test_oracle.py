@@ -20,7 +20,7 @@ def norm(value):
     if isinstance(value, Decimal):
         return format(value.normalize(), "f")
     if isinstance(value, float):
-        return f"{value:.9g}"
+        return f"{value:.6g}"
     if isinstance(value, int):
         return str(value)
     if isinstance(value, (dt.datetime, dt.date)):
