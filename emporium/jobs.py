@@ -112,7 +112,9 @@ def agg_cx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).monthly_kpi_scorecard
+    """The four marts side by side, stored after them (the build is reused when current)."""
+    from emporium.plans.build import build_scorecard
+    return build_scorecard(spark, source_dir)
 
 
 # ---- data quality ------------------------------------------------------------------------

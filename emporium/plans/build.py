@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.plans import quality, star
+from emporium.plans import marts, quality, star
 from emporium.plans.models import MODEL_LAYERS, Models
 from emporium.plans.schema import shape
 from emporium.sources import RAW_TABLES, storage
@@ -200,3 +200,22 @@ def build_quality_report(spark: SparkSession, source_dir: str, root: str | None
     path = f"{root.rstrip('/')}/_build/quality_report"
     quality.quality_report(models.get).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def build_scorecard(spark: SparkSession, source_dir: str, root: str | None = None, *,
+                    namespace_prefix: str = "") -> DataFrame:
+    """Store the monthly KPI scorecard after the four marts, joining their stored tables.
+
+    The build is resumed first, so marts already built from the same raw files are reused.
+    """
+    root = root or storage.output_root(spark)
+    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END)
+    card = marts.monthly_kpi_scorecard(models.get("agg_executive"), models.get("agg_operations"),
+                                       models.get("agg_commercial"), models.get("agg_cx"))
+    path = f"{root.rstrip('/')}/dashboards/monthly_kpi_scorecard"
+    card.coalesce(1).write.mode("overwrite").parquet(path)
+    db = f"{namespace_prefix}dashboards"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/dashboards'")
+    spark.sql(f"DROP TABLE IF EXISTS {db}.monthly_kpi_scorecard")
+    spark.sql(f"CREATE TABLE {db}.monthly_kpi_scorecard USING parquet LOCATION '{path}'")
+    return spark.read.parquet(path).orderBy("metric_month")
