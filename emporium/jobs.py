@@ -394,3 +394,16 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium.plans import predictive
     return predictive.customer_segments_kmeans(_m(spark, source_dir).fct_orders,
                                                model_path=_model_path(spark, "customer_segments_kmeans"))
+
+
+# ---- further analyses --------------------------------------------------------------------
+def seller_review_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return logistics.seller_review_exposure(m.fct_order_items, m.int_orders_enriched)
+
+
+def freight_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    distances = logistics.seller_customer_distance(m.stg_items, m.stg_orders, m.stg_customers, m.stg_sellers,
+                                                   logistics.zip_prefix_centroids(m.raw.geolocation))
+    return logistics.freight_by_distance_band(distances, m.dim_products, m.stg_items)

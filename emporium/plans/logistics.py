@@ -204,3 +204,65 @@ def duplicate_review_report(stg_reviews: DataFrame) -> DataFrame:
            .where(F.col("row_count") > 1)
            .withColumn("identical_rows", F.col("_lo").eqNullSafe(F.col("_hi"))))
     return shape(out, DUPLICATE_REVIEW_REPORT)
+
+
+SELLER_REVIEW_EXPOSURE = ("seller_id string, delivered_orders bigint, reviewed_orders bigint, one_star_orders bigint, "
+                          "one_star_share decimal(10,4), avg_review_score decimal(20,2), late_orders bigint")
+FREIGHT_BY_DISTANCE_BAND = ("distance_band string, band_order int, items_count bigint, orders_count bigint, "
+                            "avg_freight decimal(20,2), freight_per_kg decimal(20,4), avg_delivery_time_days decimal(20,2)")
+
+# Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
+DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
+
+
+def seller_review_exposure(fct_order_items: DataFrame, int_orders_enriched: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, how many drew a one-star latest review, and lateness.
+
+    A seller's orders are its distinct delivered orders; an order shared by several
+    sellers counts for each of them.  Items are reduced to (seller, order) pairs first,
+    so a seller with a large share of all items is spread over many tasks.
+    """
+    pairs = delivered(fct_order_items).select("seller_id", "order_id").distinct()
+    outcome = int_orders_enriched.select(
+        "order_id", "review_score",
+        F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
+        .alias("late"))
+    score = F.col("review_score")
+    out = (pairs.join(outcome, on="order_id", how="left").groupBy("seller_id")
+           .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                F.count(score).alias("reviewed_orders"),
+                F.count_if(score == 1).alias("one_star_orders"),
+                ratio(F.count_if(score == 1), F.count(score), 4).alias("one_star_share"),
+                mean(score, 2).alias("avg_review_score"),
+                F.count_if("late").alias("late_orders")))
+    return shape(out, SELLER_REVIEW_EXPOSURE)
+
+
+def freight_by_distance_band(distances: DataFrame, dim_products: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Freight per item and per kilogram of product weight by seller-to-customer distance band.
+
+    ``distances`` is the per-item output of ``seller_customer_distance``; items without a
+    distance are left out.  Weights come from the product dimension (a product listed
+    under two translations is counted once).  Items of the same order and item number
+    are matched to their product through the staged item rows.
+    """
+    weight = dim_products.groupBy("product_id").agg(F.max("product_weight_g").alias("w"))
+    items = (distances.where(F.col("distance_km").isNotNull())
+             .join(stg_items.select("order_id", "order_item_id", "product_id").distinct(),
+                   on=["order_id", "order_item_id"], how="left")
+             .join(weight, on="product_id", how="left"))
+    band = F.lit("2000_plus")
+    order = F.lit(len(DISTANCE_BANDS))
+    for i, (upper, label) in reversed(list(enumerate(DISTANCE_BANDS))):
+        band = F.when(F.col("distance_km") < upper, F.lit(label)).otherwise(band)
+        order = F.when(F.col("distance_km") < upper, F.lit(i)).otherwise(order)
+    weighed = F.col("w").isNotNull()
+    out = (items.groupBy(band.alias("distance_band"), order.alias("band_order"))
+           .agg(F.count(F.lit(1)).alias("items_count"),
+                F.countDistinct("order_id").alias("orders_count"),
+                mean("freight_value", 2).alias("avg_freight"),
+                F.sum(F.when(weighed, F.col("freight_value"))).alias("_f"),
+                F.sum(F.when(weighed, F.col("w"))).alias("_w"),
+                mean("delivery_time_days", 2).alias("avg_delivery_time_days"))
+           .withColumn("freight_per_kg", ratio(F.col("_f") * 1000, "_w", 4)))
+    return shape(out, FREIGHT_BY_DISTANCE_BAND).orderBy("band_order")

@@ -177,3 +177,21 @@ def test_repeat_gaps_with_one_dominant_person(spark):
             for i in range(1, 300)}
     want["x2"] = ("x1", 2, 3)
     assert got == want
+
+
+def test_seller_review_exposure_against_brute_force(spark, odd_dir, m):
+    got = {r.seller_id: (r.delivered_orders, r.reviewed_orders, r.one_star_orders)
+           for r in jobs.seller_review_exposure(spark, odd_dir).collect()}
+    pairs = (m.fct_order_items.where("order_status = 'delivered'").select("seller_id", "order_id").distinct()
+             .join(m.int_orders_enriched.select("order_id", "review_score"), "order_id", "left").toPandas())
+    for seller, g in pairs.groupby("seller_id", dropna=False):
+        key = None if seller != seller else seller
+        want = (len(g), int(g.review_score.notna().sum()), int((g.review_score == 1).sum()))
+        assert got[key] == want
+
+
+def test_freight_bands_cover_items_with_distance(spark, odd_dir):
+    bands = jobs.freight_by_distance_band(spark, odd_dir).collect()
+    with_distance = jobs.seller_customer_distance(spark, odd_dir).where("distance_km is not null").count()
+    assert sum(b.items_count for b in bands) == with_distance
+    assert [b.band_order for b in bands] == sorted(b.band_order for b in bands)
