@@ -41,6 +41,19 @@ def top_n_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
             .where(F.col(rank_col) <= n))
 
 
+def _magnitude_bucket(value: Column) -> Column:
+    """A bucket number that never decreases as ``value`` grows; NULL gets the highest bucket.
+
+    Positive values fall into sixteen buckets per power of ten, zero into one bucket below
+    them, and negative values below that, mirrored by magnitude.
+    """
+    scaled = F.floor(F.log10(F.abs(value.cast("double"))) * 16)
+    return (F.when(value.isNull(), F.lit(1_000_000))
+            .when(value > 0, scaled)
+            .when(value == 0, F.lit(-1_000_000))
+            .otherwise(F.lit(-2_000_000) - scaled)).cast("long")
+
+
 def top_share(df: DataFrame, group: str, value: str, cutoff: float = 0.10,
               scale: int = 4) -> DataFrame:
     """Share of each group's total ``value`` held by its top-ranked entities.
@@ -51,19 +64,30 @@ def top_share(df: DataFrame, group: str, value: str, cutoff: float = 0.10,
     row per group: ``group`` and ``top_share`` = value of top entities / group total,
     rounded half away from zero, NULL when either is NULL or the total is 0.
 
-    Entities are first collapsed to distinct value levels per group (count and sum per
-    level), so ranking needs one window over the levels of a group, not over its rows.
+    The rank needs, for each distinct value, the number of entities with a greater one.
+    Entities are first collapsed to distinct value levels, and the levels are split by
+    order of magnitude: a small window over each group's bucket rows counts the entities
+    in higher buckets, and ranking within a bucket only orders that bucket's levels.  A
+    group with very many entities is thereby ranked by many tasks, not one.
     """
     from emporium.functions import ratio
 
     levels = (df.groupBy(group, value)
-              .agg(F.count(F.lit(1)).alias("_entities"), F.sum(value).alias("_level_sum")))
-    whole = Window.partitionBy(group)
-    above = (Window.partitionBy(group).orderBy(F.col(value).desc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, -1))
+              .agg(F.count(F.lit(1)).alias("_entities"), F.sum(value).alias("_level_sum"))
+              .withColumn("_bucket", _magnitude_bucket(F.col(value))))
+    buckets = levels.groupBy(group, "_bucket").agg(F.sum("_entities").alias("_in_bucket"))
+    higher = (Window.partitionBy(group).orderBy(F.col("_bucket").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(
+        group, "_bucket",
+        F.coalesce(F.sum("_in_bucket").over(higher), F.lit(0)).alias("_ahead_of_bucket"),
+        F.sum("_in_bucket").over(Window.partitionBy(group)).alias("_n"))
+    within = (Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
     ranked = (levels
-              .withColumn("_n", F.sum("_entities").over(whole))
-              .withColumn("_ahead", F.coalesce(F.sum("_entities").over(above), F.lit(0)))
+              .withColumn("_ahead_in_bucket", F.coalesce(F.sum("_entities").over(within), F.lit(0)))
+              .join(buckets, on=[group, "_bucket"], how="inner")
+              .withColumn("_ahead", F.col("_ahead_of_bucket") + F.col("_ahead_in_bucket"))
               .withColumn("_pct", F.when(F.col("_n") > 1, F.col("_ahead") / (F.col("_n") - 1))
                           .otherwise(F.lit(0.0))))
     return (ranked.groupBy(group)

@@ -65,3 +65,19 @@ def test_misra_gries_bounds_against_exact_counts(spark):
         true = 3000 if i == "hot" else (5 if i == "x" else sum(1 for j in range(6000) if f"i{j % 700}" == i))
         assert true - bound <= est <= true
         assert bound == (9000 if g == "m1" else 5) / (k + 1)
+
+
+def test_top_share_matches_percent_rank_across_magnitudes(spark):
+    import random
+
+    from pyspark.sql import Window
+    rnd = random.Random(5)
+    # Made-up revenues spanning zero, negatives, NULLs, ties and several orders of magnitude.
+    values = [None, None, Decimal(0), Decimal("-3.50"), Decimal("-120.00")]
+    values += [Decimal(rnd.choice([1, 7, 7, 15, 99, 240, 1000, 5000, 123456])) for _ in range(60)]
+    values += [Decimal(str(round(rnd.uniform(0.01, 900000), 2))) for _ in range(140)]
+    df = spark.createDataFrame([("g", f"e{i}", v) for i, v in enumerate(values)], "g string, e string, v decimal(28,2)")
+    pr = df.withColumn("pr", F.percent_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())))
+    want = pr.agg((F.sum(F.when(F.col("pr") <= 0.10, F.col("v"))) / F.sum("v")).alias("s")).first().s
+    got = top_share(df, "g", "v", scale=6).first().top_share
+    assert got == Decimal(want).quantize(Decimal("0.000001"))
