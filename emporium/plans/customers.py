@@ -47,7 +47,8 @@ def customer_rfm(fct_orders: DataFrame, as_of: dt.date | str = RFM_AS_OF) -> Dat
     """Recency, frequency and monetary value per person from delivered orders before ``as_of``."""
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     cutoff = dt.datetime.combine(day, dt.time())
-    orders = delivered(fct_orders).where(F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    cutoff_ts = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    orders = delivered(fct_orders).where(F.col("order_purchase_timestamp") < cutoff_ts)
     out = orders.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.countDistinct("order_id").alias("frequency"),

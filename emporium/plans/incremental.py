@@ -66,7 +66,7 @@ def incremental_customer_merge(spark: SparkSession, source_dir: str, root: str |
     root = (root or storage.output_root(spark)).rstrip("/")
     m = Models(spark, source_dir)
     ts = F.col("order_purchase_timestamp")
-    early = ts < F.lit(cutoff).cast("timestamp_ntz")
+    early = ts < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     old_orders = m.stg_orders.where(early)
     new_orders = m.stg_orders.where(~F.coalesce(early, F.lit(False)))
     old_items = m.stg_items.join(old_orders.select("order_id"), on="order_id", how="left_semi")

@@ -195,3 +195,19 @@ def test_freight_bands_cover_items_with_distance(spark, odd_dir):
     with_distance = jobs.seller_customer_distance(spark, odd_dir).where("distance_km is not null").count()
     assert sum(b.items_count for b in bands) == with_distance
     assert [b.band_order for b in bands] == sorted(b.band_order for b in bands)
+
+
+def test_rfm_cutoff_ignores_session_zone(spark):
+    from emporium.plans.customers import customer_rfm
+
+    rows = [("o1", "u1", "delivered", dt.datetime(2018, 10, 31, 23, 30), Decimal("10.00")),
+            ("o2", "u1", "delivered", dt.datetime(2018, 11, 1, 0, 30), Decimal("20.00"))]
+    df = spark.createDataFrame(rows, "order_id string, customer_unique_id string, order_status string, "
+                                     "order_purchase_timestamp timestamp_ntz, order_total_value decimal(29,2)")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        r = customer_rfm(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.frequency, r.monetary, r.recency_days) == (1, Decimal("10.00"), 1)
