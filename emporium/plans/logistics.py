@@ -29,6 +29,15 @@ REVIEW_RESPONSE_TIMES = ("review_month date, reviews_count bigint, answered_coun
 DUPLICATE_REVIEW_REPORT = ("review_id string, row_count bigint, orders_count bigint, distinct_scores bigint, "
                            "identical_rows boolean")
 
+SELLER_REVIEW_EXPOSURE = ("seller_id string, delivered_orders bigint, reviewed_orders bigint, one_star_orders bigint, "
+                          "one_star_share decimal(10,4), avg_review_score decimal(20,2), late_orders bigint")
+FREIGHT_BY_DISTANCE_BAND = ("distance_band string, band_order int, items_count bigint, orders_count bigint, "
+                            "avg_freight decimal(20,2), freight_per_kg decimal(20,4), "
+                            "avg_delivery_time_days decimal(20,2)")
+
+# Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
+DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
+
 # Bounding box of the country's territory; geolocation points outside it are discarded.
 LAT_RANGE = (-35.0, 6.0)
 LNG_RANGE = (-75.0, -30.0)
@@ -206,14 +215,6 @@ def duplicate_review_report(stg_reviews: DataFrame) -> DataFrame:
     return shape(out, DUPLICATE_REVIEW_REPORT)
 
 
-SELLER_REVIEW_EXPOSURE = ("seller_id string, delivered_orders bigint, reviewed_orders bigint, one_star_orders bigint, "
-                          "one_star_share decimal(10,4), avg_review_score decimal(20,2), late_orders bigint")
-FREIGHT_BY_DISTANCE_BAND = ("distance_band string, band_order int, items_count bigint, orders_count bigint, "
-                            "avg_freight decimal(20,2), freight_per_kg decimal(20,4), avg_delivery_time_days decimal(20,2)")
-
-# Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
-DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
-
 
 def seller_review_exposure(fct_order_items: DataFrame, int_orders_enriched: DataFrame) -> DataFrame:
     """Per seller: delivered orders, how many drew a one-star latest review, and lateness.
