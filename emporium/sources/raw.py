@@ -81,13 +81,12 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "source") -> DataFr
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SourceSchemaError(f"{name}: missing declared column(s) {', '.join(missing)}")
-    cols = []
+    exprs = []
     for f in schema.fields:
-        col = F.col(f"`{f.name}`")
-        if present[f.name] != f.dataType:
-            col = col.cast(f.dataType)
-        cols.append(col.alias(f.name))
-    return df.select(*cols)
+        name = "`" + f.name.replace("`", "``") + "`"
+        same = present[f.name] == f.dataType
+        exprs.append(name if same else f"CAST({name} AS {f.dataType.simpleString()}) AS {name}")
+    return df.selectExpr(*exprs)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
