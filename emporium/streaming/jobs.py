@@ -31,13 +31,21 @@ _PAYMENT_LOG = ("order_id string, payment_type string, value_sum decimal(38,2),
                 "rows bigint, batch_id long")
 
 
-def read_feed(spark: SparkSession, folder: str, source: str, file_glob: str | None = None) -> DataFrame:
+# Files taken into one micro-batch at most, so a backlog after downtime is split into
+# several bounded batches instead of one batch holding everything.
+MAX_FILES_PER_BATCH = 256
+
+
+def read_feed(spark: SparkSession, folder: str, source: str, file_glob: str | None = None,
+              max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of the raw ``source`` rows arriving as Parquet files in ``folder``.
 
     ``file_glob`` restricts the files picked up (for example ``purchases*.parquet`` in a
-    folder shared by several feeds).  Files are taken oldest first.
+    folder shared by several feeds).  Files are taken oldest first, at most
+    ``max_files_per_batch`` per micro-batch; every file is processed.
     """
-    reader = spark.readStream.schema(SCHEMAS[source]).option("latestFirst", "false")
+    reader = (spark.readStream.schema(SCHEMAS[source]).option("latestFirst", "false")
+              .option("maxFilesPerTrigger", str(max_files_per_batch)))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return conform(reader.parquet(folder), SCHEMAS[source], source)
