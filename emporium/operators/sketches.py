@@ -1,11 +1,14 @@
 """Mergeable frequency sketch for heavy hitters.
 
 Misra–Gries summaries with ``k`` counters estimate every item's count within ``n/(k+1)``
-from below, where ``n`` is the number of rows summarised, and two summaries can be
-merged with the same bound.  Each input partition builds one summary per group with
-Arrow batches (``mapInPandas``); the summaries, at most ``k`` rows per group and
-partition, are then merged per group (``applyInPandas``).  No exact per-item count over
-the whole input is ever formed, and no group of raw rows is gathered in one task.
+from below, where ``n`` is the number of rows summarised, and summaries can be merged
+with the same bound: add the counters, then subtract the (k+1)-th largest and drop what
+is not positive.  Each input partition builds one summary per group with Arrow batches
+(``mapInPandas``), at most ``k`` counters per group and partition.  The merge is plain
+Spark: counters are summed per (group, item) with partial aggregation, each group's
+(k+1)-th largest counter is found with a group-limited window (at most k+1 rows per
+group leave each partition), and subtracted.  No exact per-item count over the whole
+input is formed, and neither raw rows nor all summaries of a group meet in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,11 +25,13 @@ def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
 
     Returns ``group, item, estimate, error_bound``: ``estimate`` is never above the true
     count and at most ``error_bound`` = ``n / (k + 1)`` below it, ``n`` being the group's
-    rows.  Every item whose true count exceeds ``error_bound`` is present.
+    rows.  Every item whose true count exceeds ``error_bound`` is present.  Rows whose
+    group or item is NULL are not counted.
     """
     gtype = df.schema[group].dataType.simpleString()
     itype = df.schema[item].dataType.simpleString()
-    rows = df.select(F.col(group).alias("g"), F.col(item).alias("i"))
+    rows = (df.select(F.col(group).alias("g"), F.col(item).alias("i"))
+            .where(F.col("g").isNotNull() & F.col("i").isNotNull()))
 
     # The helpers below are nested so they travel to the Python workers with the plan.
     def _prune(counts: pd.Series, k: int) -> pd.Series:
@@ -55,15 +60,14 @@ def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
 
     partial = rows.mapInPandas(summarise, schema=f"g {gtype}, i {itype}, c long, n long")
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf["g"].iloc[0]
-        n = int(pdf["n"].sum())
-        items = pdf[pdf["i"].notna()]
-        counts = _prune(items.groupby("i")["c"].sum(), k)
-        bound = n / (k + 1)
-        return pd.DataFrame({"g": [g] * len(counts), "i": list(counts.index),
-                             "estimate": [float(c) for c in counts.values], "error_bound": [bound] * len(counts)})
-
-    merged = partial.groupBy("g").applyInPandas(
-        merge, schema=f"g {gtype}, i {itype}, estimate double, error_bound double")
+    totals = partial.groupBy("g").agg(F.sum("n").alias("n"))
+    counters = partial.where(F.col("i").isNotNull()).groupBy("g", "i").agg(F.sum("c").alias("c"))
+    by_count = Window.partitionBy("g").orderBy(F.col("c").desc(), F.col("i"))
+    cut = (counters.withColumn("_r", F.row_number().over(by_count)).where(F.col("_r") == k + 1)
+           .select("g", F.col("c").alias("_cut")))
+    merged = (counters.join(cut, on="g", how="left")
+              .withColumn("estimate", (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).cast("double"))
+              .where(F.col("estimate") > 0)
+              .join(totals, on="g", how="inner")
+              .withColumn("error_bound", F.col("n") / F.lit(k + 1)))
     return merged.select(F.col("g").alias(group), F.col("i").alias(item), "estimate", "error_bound")
