@@ -101,11 +101,12 @@ def _write_marker(spark: SparkSession, root: str, text: str) -> None:
 
 
 def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_after: int | None,
-         namespace_prefix: str, calendar_start, calendar_end) -> Models:
+         namespace_prefix: str, calendar_start, calendar_end, views: bool = True) -> Models:
     models = Models(spark, source_dir, calendar_start=calendar_start, calendar_end=calendar_end)
-    for name, (layer, kind) in MODEL_LAYERS.items():
-        if kind == "view":
-            publish_view(models.get(name), name)
+    if views:
+        for name, (layer, kind) in MODEL_LAYERS.items():
+            if kind == "view":
+                publish_view(models.get(name), name)
 
     # Tables may only be kept when they were built from exactly these raw files.
     inputs = storage.fingerprint(spark, [source_path(source_dir, t) for t in RAW_TABLES if t != "geolocation"])
@@ -209,7 +210,8 @@ def build_scorecard(spark: SparkSession, source_dir: str, root: str | None = Non
     The build is resumed first, so marts already built from the same raw files are reused.
     """
     root = root or storage.output_root(spark)
-    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END)
+    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END,
+                  views=False)
     card = marts.monthly_kpi_scorecard(models.get("agg_executive"), models.get("agg_operations"),
                                        models.get("agg_commercial"), models.get("agg_cx"))
     path = f"{root.rstrip('/')}/dashboards/monthly_kpi_scorecard"
