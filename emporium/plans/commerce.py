@@ -174,28 +174,34 @@ def seller_churn_monthly(stg_items: DataFrame, stg_orders: DataFrame) -> DataFra
 def category_pair_cooccurrence(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """How often two English categories are bought in the same order, with lift.
 
-    Items are reduced to the distinct categories of each order before pairing, so an
-    order contributes at most one row per category of the fixed category list, and the
-    pairs of one order are bounded by that list's size squared no matter how many item
-    rows the order has.
+    Each order is reduced to its sorted set of distinct categories (at most the size of
+    the fixed category list), and orders are then counted per distinct set.  Pairs are
+    generated once per distinct set and weighted by its order count, so the pair work
+    depends on how many different baskets exist, not on how many orders or item rows.
     """
     known = stg_items.join(stg_orders.select("order_id"), on="order_id", how="left_semi")
     cats = (known.join(stg_products.select("product_id", "product_category_name_english"),
                        on="product_id", how="inner")
             .where(F.col("product_category_name_english").isNotNull())
             .select("order_id", F.col("product_category_name_english").alias("category")).distinct())
-    orders_with = cats.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    baskets = cats.select(F.countDistinct("order_id")).scalar()
-    a = cats.select("order_id", F.col("category").alias("category_a"))
-    b = cats.select("order_id", F.col("category").alias("category_b"))
-    pairs = (a.join(b, on="order_id", how="inner").where(F.col("category_a") < F.col("category_b"))
-             .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders_count")))
+    baskets = (cats.groupBy("order_id").agg(F.array_sort(F.collect_list("category")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("orders")))
+    n_orders = baskets.select(F.sum("orders")).scalar()
+    orders_with = (baskets.select(F.explode("basket").alias("category"), "orders")
+                   .groupBy("category").agg(F.sum("orders").alias("n")))
+    pairs_of = F.expr(
+        "flatten(transform(sequence(0, size(basket) - 1), i -> "
+        "transform(slice(basket, i + 2, size(basket)), b -> named_struct('a', basket[i], 'b', b))))")
+    pairs = (baskets.where(F.size("basket") > 1)
+             .select(F.explode(pairs_of).alias("p"), "orders")
+             .groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"))
+             .agg(F.sum("orders").alias("orders_count")))
     out = (pairs
            .join(orders_with.select(F.col("category").alias("category_a"), F.col("n").alias("n_a")),
                  on="category_a", how="inner")
            .join(orders_with.select(F.col("category").alias("category_b"), F.col("n").alias("n_b")),
                  on="category_b", how="inner"))
-    num = (F.col("orders_count") * baskets).cast("decimal(30,0)")
+    num = (F.col("orders_count") * n_orders).cast("decimal(30,0)")
     den = (F.col("n_a") * F.col("n_b")).cast("decimal(30,0)")
     out = out.withColumn("lift", F.when(den != 0, F.round(num / den, 4)))
     return shape(out, CATEGORY_PAIR_COOCCURRENCE)
