@@ -103,6 +103,9 @@ def _write_marker(spark: SparkSession, root: str, text: str) -> None:
 def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_after: int | None,
          namespace_prefix: str, calendar_start, calendar_end, views: bool = True) -> Models:
     models = Models(spark, source_dir, calendar_start=calendar_start, calendar_end=calendar_end)
+    # Namespaces are created here, before any concurrent write registers a table in one.
+    for layer in sorted({MODEL_LAYERS[name][0] for name in TABLE_INPUTS}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace_prefix}{layer} LOCATION '{root.rstrip('/')}/{layer}'")
     if views:
         for name, (layer, kind) in MODEL_LAYERS.items():
             if kind == "view":
