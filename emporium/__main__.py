@@ -40,7 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source folder")
 
-    spark = SparkSession.builder.appName(f"emporium-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"emporium-{args.job}")
+             .config("spark.ui.enabled", "false")
+             .config("spark.sql.adaptive.enabled", "true")
+             .getOrCreate())
     result = registry[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
