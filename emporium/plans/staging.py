@@ -8,7 +8,6 @@ total, exactly as they arrive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium.functions import score_to_int
 from emporium.plans.schema import shape
