@@ -407,3 +407,7 @@ def freight_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
     distances = logistics.seller_customer_distance(m.stg_items, m.stg_orders, m.stg_customers, m.stg_sellers,
                                                    logistics.zip_prefix_centroids(m.raw.geolocation))
     return logistics.freight_by_distance_band(distances, m.dim_products, m.stg_items)
+
+
+def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return commerce.seller_category_mix(_m(spark, source_dir).fct_order_items)

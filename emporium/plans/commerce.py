@@ -45,6 +45,8 @@ DAILY_ORDERS_CALENDAR = ("date_key int, date_day date, day_name string, is_weeke
                          "orders_count bigint, delivered_orders bigint, gmv decimal(38,2)")
 ROLLING_28DAY_GMV = ("order_day date, daily_gmv decimal(38,2), daily_orders bigint, gmv_28d decimal(38,2), "
                      "orders_28d bigint")
+SELLER_CATEGORY_MIX = ("seller_id string, metric_month date, product_category_name_english string, items_sold bigint, "
+                       "revenue decimal(28,2), revenue_share decimal(10,4), is_main_category boolean")
 PURCHASE_WEEKDAY_HOUR_MATRIX = "day_of_week int, hour_of_day int, orders_count bigint, share_of_week decimal(12,6)"
 
 # Statuses reported in their own column of the funnel; anything else is "other".
@@ -327,3 +329,23 @@ def purchase_weekday_hour_matrix(stg_orders: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("orders_count"))
            .withColumn("share_of_week", ratio("orders_count", total, 6)))
     return shape(out, PURCHASE_WEEKDAY_HOUR_MATRIX).orderBy("day_of_week", "hour_of_day")
+
+
+def seller_category_mix(fct_order_items: DataFrame) -> DataFrame:
+    """Per seller and month: delivered revenue by English category and the seller's main category.
+
+    The main category has the largest revenue in the seller's month (ties to the smallest
+    name; untranslated products form a NULL category that can be main).  Shares are of
+    the seller's month revenue.  Rows are reduced to one per seller, month and category
+    before the per-seller-month window, whose partitions hold at most one row per
+    category of the fixed list.
+    """
+    items = delivered(fct_order_items).withColumn("metric_month", month_start("order_purchase_timestamp"))
+    cats = items.groupBy("seller_id", "metric_month", "product_category_name_english").agg(
+        F.count(F.lit(1)).alias("items_sold"), F.sum("price").alias("revenue"))
+    seller_month = Window.partitionBy("seller_id", "metric_month")
+    best = Window.partitionBy("seller_id", "metric_month").orderBy(
+        F.col("revenue").desc_nulls_last(), F.col("product_category_name_english").asc_nulls_first())
+    out = (cats.withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(seller_month), 4))
+           .withColumn("is_main_category", F.row_number().over(best) == 1))
+    return shape(out, SELLER_CATEGORY_MIX)

@@ -211,3 +211,16 @@ def test_rfm_cutoff_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (r.frequency, r.monetary, r.recency_days) == (1, Decimal("10.00"), 1)
+
+
+def test_seller_category_mix_laws(spark, odd_dir, m):
+    rows = jobs.seller_category_mix(spark, odd_dir).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.seller_id, r.metric_month), []).append(r)
+    for group in groups.values():
+        assert sum(r.is_main_category for r in group) == 1
+        main = [r for r in group if r.is_main_category][0]
+        assert all(r.revenue is None or main.revenue >= r.revenue for r in group)
+    items = m.fct_order_items.where("order_status = 'delivered'").count()
+    assert sum(r.items_sold for r in rows) == items
