@@ -1,0 +1,24 @@
+-- Delivered revenue per seller, month and category.
+-- DuckDB over the raw tables registered as views under their own names.
+with stg_items as (
+  select order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value from order_items
+),
+stg_orders as (
+  select order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date from purchases
+),
+stg_products as (
+  select p.product_id, p.product_category_name, t.product_category_name_english, p.product_name_lenght as product_name_length, p.product_description_lenght as product_description_length, p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm from products p left join category_translation t on p.product_category_name = t.product_category_name
+),
+dim_products as (
+  select md5(product_id) as product_key, *, cast(product_length_cm as bigint) * product_height_cm * product_width_cm as product_volume_cm3 from stg_products
+),
+stg_sellers as (
+  select seller_id, seller_zip_code_prefix, seller_city, seller_state from merchants
+),
+dim_sellers as (
+  select md5(seller_id) as seller_key, * from stg_sellers
+),
+fct_order_items as (
+  select i.order_id, i.order_item_id, p.product_key, s.seller_key, cast(strftime(o.order_purchase_timestamp, '%Y%m%d') as integer) as order_date_key, i.product_id, i.seller_id, o.order_status, o.order_purchase_timestamp, p.product_category_name_english, s.seller_city, s.seller_state, i.price, i.freight_value, i.price + i.freight_value as total_value, case when i.price > 0 then (CASE WHEN (i.price) IS NULL OR (i.price) = 0 OR (i.freight_value) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((i.freight_value) * 100 AS HUGEINT) * 100)) * sign((CAST((i.price) * 100 AS HUGEINT) * 100)) * ((2 * abs((CAST((i.freight_value) * 100 AS HUGEINT) * 100)) * 1000000 + abs((CAST((i.price) * 100 AS HUGEINT) * 100))) // (2 * abs((CAST((i.price) * 100 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) else 0 end as freight_ratio, i.shipping_limit_date from stg_items i join stg_orders o on i.order_id = o.order_id left join dim_products p on i.product_id = p.product_id left join dim_sellers s on i.seller_id = s.seller_id
+),
+d as (select seller_id, cast(date_trunc('month', order_purchase_timestamp) as date) as metric_month, product_category_name_english, count(*) as items_sold, sum(price) as revenue from fct_order_items where order_status = 'delivered' group by 1, 2, 3) select seller_id, metric_month, product_category_name_english, items_sold, revenue, (CASE WHEN (sum(revenue) over (partition by seller_id, metric_month)) IS NULL OR (sum(revenue) over (partition by seller_id, metric_month)) = 0 OR (revenue) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((revenue) * 100 AS HUGEINT) * 100)) * sign((CAST((sum(revenue) over (partition by seller_id, metric_month)) * 100 AS HUGEINT) * 100)) * ((2 * abs((CAST((revenue) * 100 AS HUGEINT) * 100)) * 10000 + abs((CAST((sum(revenue) over (partition by seller_id, metric_month)) * 100 AS HUGEINT) * 100))) // (2 * abs((CAST((sum(revenue) over (partition by seller_id, metric_month)) * 100 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.0001' AS DECIMAL(18,4)) AS DECIMAL(38,4)) END) as revenue_share, row_number() over (partition by seller_id, metric_month order by revenue desc nulls last, product_category_name_english asc nulls first) = 1 as is_main_category from d

@@ -1,0 +1,33 @@
+-- One-star exposure per seller.
+-- DuckDB over the raw tables registered as views under their own names.
+with stg_items as (
+  select order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value from order_items
+),
+stg_orders as (
+  select order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date from purchases
+),
+stg_products as (
+  select p.product_id, p.product_category_name, t.product_category_name_english, p.product_name_lenght as product_name_length, p.product_description_lenght as product_description_length, p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm from products p left join category_translation t on p.product_category_name = t.product_category_name
+),
+dim_products as (
+  select md5(product_id) as product_key, *, cast(product_length_cm as bigint) * product_height_cm * product_width_cm as product_volume_cm3 from stg_products
+),
+stg_sellers as (
+  select seller_id, seller_zip_code_prefix, seller_city, seller_state from merchants
+),
+dim_sellers as (
+  select md5(seller_id) as seller_key, * from stg_sellers
+),
+fct_order_items as (
+  select i.order_id, i.order_item_id, p.product_key, s.seller_key, cast(strftime(o.order_purchase_timestamp, '%Y%m%d') as integer) as order_date_key, i.product_id, i.seller_id, o.order_status, o.order_purchase_timestamp, p.product_category_name_english, s.seller_city, s.seller_state, i.price, i.freight_value, i.price + i.freight_value as total_value, case when i.price > 0 then (CASE WHEN (i.price) IS NULL OR (i.price) = 0 OR (i.freight_value) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((i.freight_value) * 100 AS HUGEINT) * 100)) * sign((CAST((i.price) * 100 AS HUGEINT) * 100)) * ((2 * abs((CAST((i.freight_value) * 100 AS HUGEINT) * 100)) * 1000000 + abs((CAST((i.price) * 100 AS HUGEINT) * 100))) // (2 * abs((CAST((i.price) * 100 AS HUGEINT) * 100))))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) AS DECIMAL(38,6)) END) else 0 end as freight_ratio, i.shipping_limit_date from stg_items i join stg_orders o on i.order_id = o.order_id left join dim_products p on i.product_id = p.product_id left join dim_sellers s on i.seller_id = s.seller_id
+),
+stg_reviews as (
+  select review_id, order_id, cast(round(cast(review_score as decimal(38,6))) as integer) as review_score, review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp from reviews
+),
+latest_review as (
+  select * from (select order_id, review_id, review_score, review_creation_date, review_comment_title, review_comment_message, row_number() over (partition by order_id order by review_creation_date desc nulls last, review_answer_timestamp desc nulls last, review_id desc nulls last, review_score desc nulls last, review_comment_title desc nulls last, review_comment_message desc nulls last) as rn from stg_reviews where order_id is not null) where rn = 1
+),
+int_orders_enriched as (
+  select o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date, r.review_id, r.review_score, r.review_creation_date, r.review_comment_title, r.review_comment_message, date_diff('hour', o.order_purchase_timestamp, o.order_approved_at) as approval_time_hours, date_diff('hour', o.order_approved_at, o.order_delivered_carrier_date) as processing_time_hours, date_diff('hour', o.order_delivered_carrier_date, o.order_delivered_customer_date) as shipping_time_hours, date_diff('day', o.order_purchase_timestamp, o.order_delivered_customer_date) as delivery_time_days, coalesce(o.order_status = 'delivered', false) as is_delivered, coalesce(o.order_status = 'canceled', false) as is_canceled, coalesce(o.order_delivered_customer_date <= o.order_estimated_delivery_date, false) as is_on_time, coalesce(r.review_score >= 4, false) as has_good_review, coalesce(o.order_status = 'delivered', false) and coalesce(o.order_delivered_customer_date <= o.order_estimated_delivery_date, false) and coalesce(r.review_score >= 4, false) as is_perfect_order from stg_orders o left join latest_review r on o.order_id = r.order_id
+),
+p as (select distinct seller_id, order_id from fct_order_items where order_status = 'delivered'), j as (select p.seller_id, e.review_score, coalesce(e.order_delivered_customer_date > e.order_estimated_delivery_date, false) as late from p left join int_orders_enriched e on p.order_id = e.order_id) select seller_id, count(*) as delivered_orders, count(review_score) as reviewed_orders, count(*) filter (where review_score = 1) as one_star_orders, (CASE WHEN (count(review_score)) IS NULL OR (count(review_score)) = 0 OR (count(*) filter (where review_score = 1)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((count(*) filter (where review_score = 1)) * 1 AS HUGEINT) * 1)) * sign((CAST((count(review_score)) * 1 AS HUGEINT) * 1)) * ((2 * abs((CAST((count(*) filter (where review_score = 1)) * 1 AS HUGEINT) * 1)) * 10000 + abs((CAST((count(review_score)) * 1 AS HUGEINT) * 1))) // (2 * abs((CAST((count(review_score)) * 1 AS HUGEINT) * 1))))) AS DECIMAL(38,0)) * CAST('0.0001' AS DECIMAL(18,4)) AS DECIMAL(38,4)) END) as one_star_share, (CASE WHEN (count(review_score)) IS NULL OR (count(review_score)) = 0 OR (sum(review_score)) IS NULL THEN NULL ELSE CAST(CAST((sign((CAST((sum(review_score)) * 1 AS HUGEINT) * 1)) * sign((CAST((count(review_score)) * 1 AS HUGEINT) * 1)) * ((2 * abs((CAST((sum(review_score)) * 1 AS HUGEINT) * 1)) * 100 + abs((CAST((count(review_score)) * 1 AS HUGEINT) * 1))) // (2 * abs((CAST((count(review_score)) * 1 AS HUGEINT) * 1))))) AS DECIMAL(38,0)) * CAST('0.01' AS DECIMAL(18,2)) AS DECIMAL(38,2)) END) as avg_review_score, count(*) filter (where late) as late_orders from j group by 1
