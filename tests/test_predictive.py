@@ -33,9 +33,39 @@ def test_late_delivery_model_on_held_out_orders(spark, big, scratch_dir):
         assert auc(out, "actual_late", "late_probability") >= 0.60
 
 
-def test_segments_assign_nearest_centre(spark, sf001):
+def test_segments_assign_nearest_centre(spark, sf001, scratch_dir):
+    import numpy as np
+
     m = Models(spark, sf001)
-    seg = predictive.customer_segments_kmeans(m.fct_orders, k=4)
+    path = f"{scratch_dir}/kmeans"
+    seg = predictive.customer_segments_kmeans(m.fct_orders, k=4, model_path=path)
     rows = seg.collect()
     assert len(rows) == m.dim_customers.where("total_orders > 0").count()
     assert {r.segment for r in rows} <= set(range(4))
+
+    model = predictive.PipelineModel.load(path)
+    scaler, kmeans = model.stages[1], model.stages[2]
+    mean, std = np.array(scaler.mean.toArray()), np.array(scaler.std.toArray())
+    centres = np.array([c for c in kmeans.clusterCenters()])
+    cols = ["recency_days", "frequency", "monetary", "avg_review_score", "low_review_share"]
+    x = np.array([[float(getattr(r, c) or 0.0) for c in cols] for r in rows])
+    z = (x - mean) / np.where(std == 0, 1.0, std)
+    nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == np.array([r.segment for r in rows])).mean() > 0.999
+
+
+def test_repeat_propensity_labels_and_held_out_people(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    m = Models(spark, sf001)
+    out = predictive.repeat_purchase_propensity(m.fct_orders, f"{scratch_dir}/m").collect()
+    assert out and all(r.customer_unique_id[-1] in "01" for r in out)
+    assert all(0.0 <= r.repeat_probability <= 1.0 for r in out)
+    orders = m.fct_orders.select("customer_unique_id", "order_id", "order_purchase_timestamp").toPandas()
+    by_person = {p: sorted(zip(g.order_purchase_timestamp, g.order_id)) for p, g in orders.groupby("customer_unique_id")}
+    for r in out:
+        history = by_person[r.customer_unique_id]
+        first_ts, first_id = history[0]
+        assert first_id == r.first_order_id
+        later = [t for t, o in history[1:] if (t.date() - first_ts.date()) <= dt.timedelta(days=180)]
+        assert bool(later) == r.actual_repeat
