@@ -2,7 +2,9 @@
 
 These are the entry points a scheduler or notebook calls.  Each builds the models it
 needs from the raw tables in ``source_dir`` (``{source_dir}/{table}.parquet``) and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a lazy DataFrame; nothing is collected to the driver.  When a build of the same
+raw files is stored under the session's warehouse (see ``full_build``), its dimension,
+fact and mart tables are read instead of being recomputed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from emporium.sources import load_sources as _load_sources
 
 
 def _m(spark: SparkSession, source_dir: str) -> Models:
-    return Models(spark, source_dir)
+    """The models of ``source_dir``; stored tables still current for those raw files are reused."""
+    from emporium.plans.build import stored_models
+    return stored_models(spark, source_dir)
 
 
 # ---- staging -----------------------------------------------------------------------------

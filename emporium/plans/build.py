@@ -83,21 +83,40 @@ def register_table(spark: SparkSession, model: str, root: str, namespace_prefix:
     spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{table_path(root, model)}'")
 
 
-def _inputs_marker(root: str) -> str:
-    return f"{root.rstrip('/')}/_build/inputs"
+def _marker_path(root: str, model: str) -> str:
+    return f"{root.rstrip('/')}/_build/tables/{model}"
 
 
-def _read_marker(spark: SparkSession, root: str) -> str | None:
-    path = _inputs_marker(root)
-    if not storage.is_committed(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).orderBy("value").collect())
+def input_fingerprint(spark: SparkSession, source_dir: str, calendar_start=star.CALENDAR_START,
+                      calendar_end=star.CALENDAR_END) -> str:
+    """Identity of the raw files (names, sizes, modification times) and calendar a build uses."""
+    text = storage.fingerprint(spark, [source_path(source_dir, t) for t in RAW_TABLES if t != "geolocation"])
+    return "\n".join(sorted((text + f"\ncalendar:{calendar_start}:{calendar_end}").split("\n")))
 
 
-def _write_marker(spark: SparkSession, root: str, text: str) -> None:
-    lines = sorted(text.split("\n"))
-    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("overwrite").text(
-        _inputs_marker(root))
+def is_current(spark: SparkSession, root: str, model: str, inputs: str) -> bool:
+    """True when the stored table of ``model`` is complete and was built from ``inputs``.
+
+    Each table carries a marker that is set to "building" before its folder is
+    overwritten and to the input fingerprint after the write commits, so a table whose
+    write was interrupted, or which was rebuilt from other inputs, never counts as current.
+    """
+    return (storage.is_committed(spark, table_path(root, model))
+            and storage.read_text(spark, _marker_path(root, model)) == inputs)
+
+
+def stored_models(spark: SparkSession, source_dir: str, root: str | None = None) -> Models:
+    """Models of ``source_dir`` that read every stored table still current for those files.
+
+    Tables not built, or built from other files, are computed from the raw tables as usual.
+    """
+    root = root or storage.output_root(spark)
+    models = Models(spark, source_dir)
+    inputs = input_fingerprint(spark, source_dir)
+    for name in TABLE_INPUTS:
+        if is_current(spark, root, name, inputs):
+            models.use(name, spark.read.parquet(table_path(root, name)))
+    return models
 
 
 def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_after: int | None,
@@ -112,12 +131,7 @@ def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_aft
                 publish_view(models.get(name), name)
 
     # Tables may only be kept when they were built from exactly these raw files.
-    inputs = storage.fingerprint(spark, [source_path(source_dir, t) for t in RAW_TABLES if t != "geolocation"])
-    inputs = "\n".join(sorted((inputs + f"\ncalendar:{calendar_start}:{calendar_end}").split("\n")))
-    if resume and _read_marker(spark, root) != inputs:
-        resume = False
-    if not resume:
-        _write_marker(spark, root, inputs)
+    inputs = input_fingerprint(spark, source_dir, calendar_start, calendar_end)
 
     rebuilt: set[str] = set()
     written = 0
@@ -125,7 +139,7 @@ def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_aft
         todo = []
         for name in level:
             path = table_path(root, name)
-            keep = (resume and storage.is_committed(spark, path)
+            keep = (resume and is_current(spark, root, name, inputs)
                     and not any(dep in rebuilt for dep in TABLE_INPUTS[name]))
             if keep:
                 register_table(spark, name, root, namespace_prefix)
@@ -134,24 +148,28 @@ def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_aft
                 todo.append(name)
         if stop_after is not None and written + len(todo) > stop_after:
             todo = todo[:max(stop_after - written, 0)]
-            _write_level(spark, models, todo, root, namespace_prefix)
+            _write_level(spark, models, todo, root, namespace_prefix, inputs)
             raise BuildInterrupted(f"stopped after {stop_after} tables")
-        _write_level(spark, models, todo, root, namespace_prefix)
+        _write_level(spark, models, todo, root, namespace_prefix, inputs)
         rebuilt.update(todo)
         written += len(todo)
     return models
 
 
-def _write_level(spark: SparkSession, models: Models, names: list[str], root: str, namespace_prefix: str) -> None:
+def _write_level(spark: SparkSession, models: Models, names: list[str], root: str, namespace_prefix: str,
+                 inputs: str) -> None:
     """Write the given tables concurrently (independent Spark jobs), then serve them from storage."""
     if not names:
         return
     plans = {name: models.get(name) for name in names}
+    for name in names:
+        storage.write_text(spark, _marker_path(root, name), "building")
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         futures = {name: pool.submit(publish_table, spark, df, name, root, namespace_prefix)
                    for name, df in plans.items()}
         stored = {name: f.result() for name, f in futures.items()}
     for name, df in stored.items():
+        storage.write_text(spark, _marker_path(root, name), inputs)
         models.use(name, df)
 
 

@@ -61,7 +61,7 @@ class Models:
     def use(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` (for example a stored table) instead of building it."""
         self._overrides[name] = df
-        self.__dict__.pop(name, None)
+        self.__dict__[name] = df
 
     def get(self, name: str) -> DataFrame:
         if name in self._overrides:

@@ -47,3 +47,23 @@ def test_incremental_merge_equals_full_rebuild(spark, folder, scratch_dir, reque
     full = jobs.dim_customers(spark, source)
     assert merged.count() == full.count() == merged.select("customer_unique_id").distinct().count()
     assert same_rows(merged, full)
+
+
+def test_jobs_reuse_stored_tables_only_while_inputs_are_unchanged(spark, tmp_path):
+    from emporium.plans.models import Models
+    from emporium.sources.raw import SCHEMAS
+    from tests.golden import ORDERS, write_tables
+
+    folder = write_tables(spark, str(tmp_path / "raw"))
+    full_build(spark, folder)
+    files = jobs.agg_executive(spark, folder).inputFiles()
+    assert files and all("executive/agg_executive" in f for f in files)
+    before = jobs.agg_executive(spark, folder).collect()
+
+    # The raw orders change (one made-up order is dropped): stored tables must not be used.
+    spark.createDataFrame([o for o in ORDERS if o[0] != "o2"], SCHEMAS["purchases"]).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{folder}/purchases.parquet")
+    after = jobs.agg_executive(spark, folder)
+    assert any("purchases.parquet" in f for f in after.inputFiles())
+    assert same_rows(after, Models(spark, folder).agg_executive)
+    assert after.collect() != before

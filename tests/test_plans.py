@@ -3,6 +3,14 @@
 import pytest
 
 from emporium import jobs
+from emporium.plans.models import Models
+
+
+@pytest.fixture(autouse=True)
+def from_raw_tables(monkeypatch):
+    """Plan the jobs from the raw tables even when a stored build is available."""
+    monkeypatch.setattr("emporium.plans.build.stored_models",
+                        lambda spark, source_dir, root=None: Models(spark, source_dir))
 
 PYTHON_FREE = [
     "agg_executive", "agg_operations", "agg_commercial", "agg_cx", "monthly_kpi_scorecard", "fct_orders",
