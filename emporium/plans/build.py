@@ -112,6 +112,8 @@ def stored_models(spark: SparkSession, source_dir: str, root: str | None = None)
     """
     root = root or storage.output_root(spark)
     models = Models(spark, source_dir)
+    if not storage.exists(spark, f"{root.rstrip('/')}/_build/tables"):
+        return models
     inputs = input_fingerprint(spark, source_dir)
     for name in TABLE_INPUTS:
         if is_current(spark, root, name, inputs):

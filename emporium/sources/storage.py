@@ -31,20 +31,23 @@ def output_root(spark: SparkSession, name: str = "emporium") -> str:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A text identifying the current content of ``paths`` (file names, sizes, modification times)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """A text identifying the current content of ``paths``.
+
+    Per path: total bytes, file and folder counts (one content-summary call, computed by
+    the file system rather than by listing files here) and the modification time of the
+    path itself.  Replacing or adding files changes at least one of them, and the cost
+    does not grow with the number of files in a table.
+    """
     parts = []
     for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
+        fs, p = _fs_path(spark, path)
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        summary = fs.getContentSummary(p)
+        mtime = fs.getFileStatus(p).getModificationTime()
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{summary.getDirectoryCount()}:{mtime}")
     return "\n".join(sorted(parts))
 
 
