@@ -415,3 +415,8 @@ def freight_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return commerce.seller_category_mix(_m(spark, source_dir).fct_order_items)
+
+
+def customer_state_gmv_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return logistics.customer_state_gmv_monthly(m.fct_orders, m.stg_customers)

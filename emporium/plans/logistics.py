@@ -35,6 +35,9 @@ FREIGHT_BY_DISTANCE_BAND = ("distance_band string, band_order int, items_count b
                             "avg_freight decimal(20,2), freight_per_kg decimal(20,4), "
                             "avg_delivery_time_days decimal(20,2)")
 
+CUSTOMER_STATE_GMV_MONTHLY = ("customer_state string, metric_month date, delivered_orders bigint, "
+                              "gmv decimal(38,2), buyers bigint, avg_order_value decimal(20,2)")
+
 # Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
 DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
 
@@ -267,3 +270,19 @@ def freight_by_distance_band(distances: DataFrame, dim_products: DataFrame, stg_
                 mean("delivery_time_days", 2).alias("avg_delivery_time_days"))
            .withColumn("freight_per_kg", ratio(F.col("_f") * 1000, "_w", 4)))
     return shape(out, FREIGHT_BY_DISTANCE_BAND).orderBy("band_order")
+
+
+def customer_state_gmv_monthly(fct_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Delivered GMV, orders and distinct buyers per customer state and purchase month.
+
+    The state is that of the order's own customer record (NULL forms a group).
+    """
+    orders = delivered(fct_orders).join(stg_customers.select("customer_id", "customer_state"),
+                                        on="customer_id", how="left")
+    gmv = F.sum("order_total_value")
+    rows = F.count(F.lit(1))
+    out = orders.groupBy("customer_state", month_start("order_purchase_timestamp").alias("metric_month")).agg(
+        rows.alias("delivered_orders"), gmv.alias("gmv"),
+        F.countDistinct("customer_unique_id").alias("buyers"),
+        ratio(gmv, rows, 2).alias("avg_order_value"))
+    return shape(out, CUSTOMER_STATE_GMV_MONTHLY)
