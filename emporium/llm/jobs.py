@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, exact_dedup, packing, simhash, substring_dedup, toxicity
+from emporium.llm import bpe, exact_dedup, language, packing, pivots, simhash, substring_dedup, toxicity, warc
+from emporium.llm import line_templates as templates
 from emporium.llm.common import learning_row, read_table
+from emporium.session import checkpoint_dir
 
 
 def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,3 +56,32 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, how many words belong to passages seen earlier, and a digest of the rest."""
     found = substring_dedup.repeats(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def line_templates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that follow a template recurring across documents."""
+    return templates.drop_template_lines(read_table(spark, source_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, by a network trained on two thirds of the ids."""
+    docs = read_table(spark, source_dir, "documents")
+    tagger = language.train(docs.filter(learning_row("doc_id")))
+    return language.predict(docs, tagger).select(
+        "doc_id", (~learning_row("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return pivots.top_scores(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the archives of all pages hold, after being stored, normalised and read back."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
+    found = warc.round_trip(read_table(spark, source_dir, "pages"), folder)
+    stored = F.col("payload").isNotNull()
+    return found.select(
+        "page_id", F.when(stored, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
