@@ -1,10 +1,8 @@
 """Runnable jobs: each takes a session and the folder of raw tables and returns a DataFrame.
 
-These are the entry points a scheduler or notebook calls.  Each builds the models it
-needs from the raw tables in ``source_dir`` (``{source_dir}/{table}.parquet``) and
-returns a lazy DataFrame; nothing is collected to the driver.  When a build of the same
-raw files is stored under the session's warehouse (see ``full_build``), its dimension,
-fact and mart tables are read instead of being recomputed.
+These are the entry points a scheduler or notebook calls. Each computes what it needs from the
+raw tables in ``source_dir`` (``{source_dir}/{table}.parquet``). Dimensions, facts and marts are
+also stored as tables of their namespace; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -14,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.plans import approximate, commerce, customers, logistics, quality
 from emporium.plans.models import Models
 from emporium.sources import load_sources as _load_sources
+from emporium.sources.raw import source_path
 
 
 def _m(spark: SparkSession, source_dir: str) -> Models:
-    """The models of ``source_dir``; stored tables still current for those raw files are reused."""
-    from emporium.plans.build import stored_models
-    return stored_models(spark, source_dir)
+    return Models(spark, source_dir)
+
+
+def _publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Compute a dimension, fact or mart, store it as a new version of its table and return it."""
+    from emporium.plans.build import publish_model
+    return publish_model(spark, source_dir, name)
 
 
 # ---- staging -----------------------------------------------------------------------------
@@ -74,49 +77,45 @@ def int_customer_order_history(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---- star schema -------------------------------------------------------------------------
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).dim_customers
+    return _publish(spark, source_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).dim_products
+    return _publish(spark, source_dir, "dim_products")
 
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).dim_sellers
-
-
-def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).dim_dates
+    return _publish(spark, source_dir, "dim_sellers")
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).fct_orders
+    return _publish(spark, source_dir, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).fct_order_items
+    return _publish(spark, source_dir, "fct_order_items")
 
 
 # ---- monthly marts -----------------------------------------------------------------------
 def agg_executive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue KPIs over delivered orders (the flagship report)."""
-    return _m(spark, source_dir).agg_executive
+    return _publish(spark, source_dir, "agg_executive")
 
 
 def agg_operations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).agg_operations
+    return _publish(spark, source_dir, "agg_operations")
 
 
 def agg_commercial(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).agg_commercial
+    return _publish(spark, source_dir, "agg_commercial")
 
 
 def agg_cx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _m(spark, source_dir).agg_cx
+    return _publish(spark, source_dir, "agg_cx")
 
 
 def monthly_kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four marts side by side, stored after them (the build is reused when current)."""
+    """The four marts side by side, stored after them."""
     from emporium.plans.build import build_scorecard
     return build_scorecard(spark, source_dir)
 
@@ -165,7 +164,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 51 data tests over the built models (built or reused first), stored as a table."""
+    """The 51 data tests over all models, stored as a table."""
     from emporium.plans.build import build_quality_report
     return build_quality_report(spark, source_dir)
 
@@ -347,7 +346,7 @@ def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium import streaming
     log, ckpt = _stream_run(spark, "daily_orders")
     items = _m(spark, source_dir).stg_items
-    streaming.run_daily_orders(spark, source_dir, items, log, ckpt, file_glob="purchases.parquet") \
+    streaming.run_daily_orders(spark, source_path(source_dir, "purchases"), items, log, ckpt) \
         .awaitTermination()
     return streaming.daily_orders_table(spark, log)
 
@@ -355,7 +354,7 @@ def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium import streaming
     log, ckpt = _stream_run(spark, "latest_review")
-    streaming.run_latest_review_per_order(spark, source_dir, log, ckpt, file_glob="reviews.parquet") \
+    streaming.run_latest_review_per_order(spark, source_path(source_dir, "reviews"), log, ckpt) \
         .awaitTermination()
     return streaming.latest_review_table(spark, log)
 
@@ -363,7 +362,7 @@ def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> Data
 def stream_order_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium import streaming
     log, ckpt = _stream_run(spark, "payment_totals")
-    streaming.run_order_payment_totals(spark, source_dir, log, ckpt, file_glob="payments.parquet") \
+    streaming.run_order_payment_totals(spark, source_path(source_dir, "payments"), log, ckpt) \
         .awaitTermination()
     return streaming.order_payment_totals_table(spark, log)
 

@@ -7,11 +7,12 @@ holding a large share of a month's items.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import month_start, seconds_between
-from emporium.operators import misra_gries
 from emporium.plans.commerce import delivered_items
 from emporium.plans.marts import delivered
 from emporium.plans.schema import shape
@@ -51,18 +52,17 @@ def approx_delivery_time_quantiles(stg_orders: DataFrame, accuracy: int = 10000)
 
 
 def approx_seller_heavy_hitters(stg_items: DataFrame, stg_orders: DataFrame, share: float = 0.01,
-                                counters: int = 2000) -> DataFrame:
-    """Sellers holding at least ``share`` of a month's delivered items, from a Misra–Gries summary.
+                                tracked: int = 10000) -> DataFrame:
+    """Sellers holding at least ``share`` of a month's delivered items, from Spark's frequent-items sketch.
 
-    With ``counters`` = 2000 an estimate is at most 0.05% of the month's rows below the
-    true count.  A seller is reported when its estimate reaches ``share`` minus that
-    bound, so every seller at or above ``share`` is found and none far below it.
+    Estimates are never too low, and at most 0.1% of the month's rows too high.
     """
     items = delivered_items(stg_items, stg_orders)
-    month_items = items.groupBy("metric_month").agg(F.count(F.lit(1)).alias("month_items"))
-    candidates = misra_gries(items.where(F.col("seller_id").isNotNull()), "metric_month", "seller_id",
-                             counters)
-    out = (candidates.join(month_items, on="metric_month", how="inner")
-           .where(F.col("estimate") + F.col("error_bound") >= F.lit(share) * F.col("month_items"))
-           .withColumn("approx_items", F.col("estimate") + F.col("error_bound") / 2))
+    months = items.groupBy("metric_month").agg(
+        F.count(F.lit(1)).alias("month_items"),
+        F.expr(f"approx_top_k(seller_id, {math.ceil(1 / share)}, {tracked})").alias("top"))
+    out = (months.select("metric_month", "month_items", F.explode("top").alias("t"))
+           .select("metric_month", "month_items", F.col("t.item").alias("seller_id"),
+                   F.col("t.count").alias("approx_items"))
+           .where(F.col("seller_id").isNotNull() & (F.col("approx_items") >= F.lit(share) * F.col("month_items"))))
     return shape(out, APPROX_SELLER_HEAVY_HITTERS).orderBy("metric_month", F.desc("approx_items"))

@@ -1,21 +1,19 @@
 """Publishing the models: staging and intermediate as views, the rest as stored tables.
 
-A full build writes each stored model to ``{root}/{layer}/{model}`` as Parquet, fully
-replacing what was there, registers it in a catalog namespace named after its layer,
-and reads it back for every later model.  Reading back cuts the lineage (a lost
-executor never forces recomputation from the raw tables) and means no plan ever writes
-a path that it also reads.
-
-Every table is complete exactly when its folder carries the commit marker of Spark's
-file committer.  ``resume_build`` keeps complete tables whose inputs were not rebuilt
-and rebuilds the rest, so a build stopped at any point - even in the middle of writing
-a table - finishes with the tables a clean build makes; a partly written folder has no
-marker and is never read.
+Every stored table is written to a new folder, ``{root}/{layer}/{model}/{version}``; only when
+that is complete does the catalog entry ``<layer>.<model>`` move to it. Readers of the version
+before are never disturbed, and a write that fails leaves nothing that anybody reads. Later
+models read the stored tables back, which cuts the lineage. Versions that are no longer needed
+are left for the owner of the warehouse to remove.
+
+``full_build`` computes everything afresh. ``resume_build`` keeps tables that a stopped build
+completed, if every raw file still has the same path, size and modification time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +53,14 @@ class BuildInterrupted(RuntimeError):
     """Raised by ``full_build(stop_after=...)`` to simulate a build stopped partway."""
 
 
-def table_path(root: str, model: str) -> str:
-    layer, _ = MODEL_LAYERS[model]
-    return f"{root.rstrip('/')}/{layer}/{model}"
+def _marker_path(root: str, model: str) -> str:
+    return f"{root.rstrip('/')}/_build/tables/{model}"
+
+
+def table_path(spark: SparkSession, root: str, model: str) -> str | None:
+    """The folder of the current version of ``model``, or None when it was never completed."""
+    marker = storage.read_text(spark, _marker_path(root, model))
+    return marker.split("\n", 1)[0] if marker else None
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -65,26 +68,33 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, model: str, root: str,
-                  namespace_prefix: str = "") -> DataFrame:
-    """Fully replace the stored table of ``model`` and return it read back from storage."""
-    path = table_path(root, model)
-    df.write.mode("overwrite").parquet(path)
-    register_table(spark, model, root, namespace_prefix)
+def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, root: str,
+                  namespace_prefix: str = "", inputs: str = "") -> DataFrame:
+    """Store ``df`` as the new version of the table ``name`` and return it read back from storage."""
+    path = f"{root.rstrip('/')}/{layer}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    register_table(spark, name, layer, path, root, namespace_prefix)
+    storage.write_text(spark, _marker_path(root, name), f"{path}\n{inputs}")
     return spark.read.parquet(path)
 
 
-def register_table(spark: SparkSession, model: str, root: str, namespace_prefix: str = "") -> None:
-    """Point the catalog entry ``<layer>.<model>`` at the stored folder (metadata only)."""
-    layer, _ = MODEL_LAYERS[model]
+def register_table(spark: SparkSession, name: str, layer: str, path: str, root: str,
+                   namespace_prefix: str = "") -> None:
+    """Point the catalog entry ``<layer>.<name>`` at the folder ``path``."""
     db = f"{namespace_prefix}{layer}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/{layer}'")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
-    spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{table_path(root, model)}'")
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{db}.{name}")
+    else:
+        spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
 
 
-def _marker_path(root: str, model: str) -> str:
-    return f"{root.rstrip('/')}/_build/tables/{model}"
+def publish_model(spark: SparkSession, source_dir: str, name: str, root: str | None = None) -> DataFrame:
+    """Compute one dimension, fact or mart from the raw tables, store it and return the stored rows."""
+    stored = publish_table(spark, Models(spark, source_dir).get(name), name, MODEL_LAYERS[name][0],
+                           root or storage.output_root(spark))
+    return stored.orderBy("metric_month") if "metric_month" in stored.columns else stored
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, calendar_start=star.CALENDAR_START,
@@ -95,30 +105,9 @@ def input_fingerprint(spark: SparkSession, source_dir: str, calendar_start=star.
 
 
 def is_current(spark: SparkSession, root: str, model: str, inputs: str) -> bool:
-    """True when the stored table of ``model`` is complete and was built from ``inputs``.
-
-    Each table carries a marker that is set to "building" before its folder is
-    overwritten and to the input fingerprint after the write commits, so a table whose
-    write was interrupted, or which was rebuilt from other inputs, never counts as current.
-    """
-    return (storage.is_committed(spark, table_path(root, model))
-            and storage.read_text(spark, _marker_path(root, model)) == inputs)
-
-
-def stored_models(spark: SparkSession, source_dir: str, root: str | None = None) -> Models:
-    """Models of ``source_dir`` that read every stored table still current for those files.
-
-    Tables not built, or built from other files, are computed from the raw tables as usual.
-    """
-    root = root or storage.output_root(spark)
-    models = Models(spark, source_dir)
-    if not storage.exists(spark, f"{root.rstrip('/')}/_build/tables"):
-        return models
-    inputs = input_fingerprint(spark, source_dir)
-    for name in TABLE_INPUTS:
-        if is_current(spark, root, name, inputs):
-            models.use(name, spark.read.parquet(table_path(root, name)))
-    return models
+    """True when the stored table of ``model`` is complete and was built from ``inputs``."""
+    marker = storage.read_text(spark, _marker_path(root, model))
+    return marker is not None and marker.partition("\n")[2] == inputs
 
 
 def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_after: int | None,
@@ -140,11 +129,11 @@ def _run(spark: SparkSession, source_dir: str, root: str, resume: bool, stop_aft
     for level in TABLE_LEVELS:
         todo = []
         for name in level:
-            path = table_path(root, name)
             keep = (resume and is_current(spark, root, name, inputs)
                     and not any(dep in rebuilt for dep in TABLE_INPUTS[name]))
             if keep:
-                register_table(spark, name, root, namespace_prefix)
+                path = table_path(spark, root, name)
+                register_table(spark, name, MODEL_LAYERS[name][0], path, root, namespace_prefix)
                 models.use(name, spark.read.parquet(path))
             else:
                 todo.append(name)
@@ -164,14 +153,12 @@ def _write_level(spark: SparkSession, models: Models, names: list[str], root: st
     if not names:
         return
     plans = {name: models.get(name) for name in names}
-    for name in names:
-        storage.write_text(spark, _marker_path(root, name), "building")
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(publish_table, spark, df, name, root, namespace_prefix)
+        futures = {name: pool.submit(publish_table, spark, df, name, MODEL_LAYERS[name][0], root, namespace_prefix,
+                                     inputs)
                    for name, df in plans.items()}
         stored = {name: f.result() for name, f in futures.items()}
     for name, df in stored.items():
-        storage.write_text(spark, _marker_path(root, name), inputs)
         models.use(name, df)
 
 
@@ -183,9 +170,7 @@ def _report(spark: SparkSession, models: Models, root: str) -> DataFrame:
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
-    report_path = f"{root.rstrip('/')}/_build/report"
-    shape(report, BUILD_REPORT).coalesce(1).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
+    return publish_table(spark, shape(report, BUILD_REPORT).coalesce(1), "build_report", "reports", root)
 
 
 def full_build(spark: SparkSession, source_dir: str, root: str | None = None, *,
@@ -213,34 +198,20 @@ def resume_build(spark: SparkSession, source_dir: str, root: str | None = None,
 
 def build_quality_report(spark: SparkSession, source_dir: str, root: str | None = None, *,
                          namespace_prefix: str = "") -> DataFrame:
-    """Run the 51 data tests on the built models and store the report as a table.
-
-    The build is resumed first, so tables already built from the same raw files are
-    reused and anything missing is built; the tests then read the stored tables (and the
-    staging and intermediate views).
-    """
+    """Build all models, run the 51 data tests on them and store the report as ``reports.quality_report``."""
     root = root or storage.output_root(spark)
-    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END)
-    path = f"{root.rstrip('/')}/_build/quality_report"
-    quality.quality_report(models.get).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    models = _run(spark, source_dir, root, False, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END)
+    return publish_table(spark, quality.quality_report(models.get).coalesce(1), "quality_report", "reports", root,
+                         namespace_prefix)
 
 
 def build_scorecard(spark: SparkSession, source_dir: str, root: str | None = None, *,
                     namespace_prefix: str = "") -> DataFrame:
-    """Store the monthly KPI scorecard after the four marts, joining their stored tables.
-
-    The build is resumed first, so marts already built from the same raw files are reused.
-    """
+    """Build all tables, join the four marts and store the result as ``dashboards.monthly_kpi_scorecard``."""
     root = root or storage.output_root(spark)
-    models = _run(spark, source_dir, root, True, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END,
+    models = _run(spark, source_dir, root, False, None, namespace_prefix, star.CALENDAR_START, star.CALENDAR_END,
                   views=False)
     card = marts.monthly_kpi_scorecard(models.get("agg_executive"), models.get("agg_operations"),
                                        models.get("agg_commercial"), models.get("agg_cx"))
-    path = f"{root.rstrip('/')}/dashboards/monthly_kpi_scorecard"
-    card.coalesce(1).write.mode("overwrite").parquet(path)
-    db = f"{namespace_prefix}dashboards"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/dashboards'")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.monthly_kpi_scorecard")
-    spark.sql(f"CREATE TABLE {db}.monthly_kpi_scorecard USING parquet LOCATION '{path}'")
-    return spark.read.parquet(path).orderBy("metric_month")
+    return publish_table(spark, card.coalesce(1), "monthly_kpi_scorecard", "dashboards", root,
+                         namespace_prefix).orderBy("metric_month")

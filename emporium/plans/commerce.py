@@ -203,9 +203,13 @@ def category_pair_cooccurrence(stg_items: DataFrame, stg_orders: DataFrame, stg_
                  on="category_a", how="inner")
            .join(orders_with.select(F.col("category").alias("category_b"), F.col("n").alias("n_b")),
                  on="category_b", how="inner"))
-    num = (F.col("orders_count") * n_orders).cast("decimal(30,0)")
-    den = (F.col("n_a") * F.col("n_b")).cast("decimal(30,0)")
-    out = out.withColumn("lift", F.when(den != 0, F.round(num / den, 4)))
+    def product(a, b):
+        return a.cast("decimal(16,0)") * b.cast("decimal(16,0)")
+
+    # Rounded once, half away from zero: whole ten-thousandths of the exact quotient.
+    den = product(F.col("n_a"), F.col("n_b")) * 2
+    num = product(F.col("orders_count"), n_orders) * 20000 + den / 2
+    out = out.withColumn("lift", F.when(den != 0, F.floor((num - num % den) / den + F.lit(0.5)) / F.lit(10000).cast("decimal(5,0)")))
     return shape(out, CATEGORY_PAIR_COOCCURRENCE)
 
 

@@ -85,7 +85,7 @@ def int_order_items(stg_items: DataFrame) -> DataFrame:
     return shape(out, INT_ORDER_ITEMS)
 
 
-def latest_reviews(stg_reviews: DataFrame) -> DataFrame:
+def latest_reviews(stg_reviews: DataFrame, with_text: bool = True) -> DataFrame:
     """Each order's latest review by creation date (NULL dates last).
 
     Ties on the date are broken by answer time, then review id, score, title and
@@ -94,8 +94,13 @@ def latest_reviews(stg_reviews: DataFrame) -> DataFrame:
     """
     order = ["review_creation_date", "review_answer_timestamp", "review_id", "review_score",
              "review_comment_title", "review_comment_message"]
+    payload = ["order_id", *REVIEW_COLUMNS]
+    if not with_text:
+        # Reviews that tie on all else differ in their text alone.
+        text = {"review_comment_title", "review_comment_message"}
+        order, payload = ([c for c in names if c not in text] for names in (order, payload))
     return latest_per_key(stg_reviews.where(F.col("order_id").isNotNull()), "order_id",
-                          order_by=order, payload=["order_id", *REVIEW_COLUMNS])
+                          order_by=order, payload=payload)
 
 
 def order_outcomes(df: DataFrame) -> DataFrame:
@@ -118,9 +123,15 @@ def order_outcomes(df: DataFrame) -> DataFrame:
     )
 
 
-def int_orders_enriched(stg_orders: DataFrame, stg_reviews: DataFrame) -> DataFrame:
-    """Every order with its latest review, stage durations and outcome flags."""
-    joined = stg_orders.join(latest_reviews(stg_reviews), on="order_id", how="left")
+def int_orders_enriched(stg_orders: DataFrame, stg_reviews: DataFrame, with_text: bool = True) -> DataFrame:
+    """Every order with its latest review, stage durations and outcome flags.
+
+    Without ``with_text`` the review's title and message are null and are not read.
+    """
+    joined = stg_orders.join(latest_reviews(stg_reviews, with_text), on="order_id", how="left")
+    if not with_text:
+        joined = joined.withColumns({c: F.lit(None).cast("string")
+                                     for c in ("review_comment_title", "review_comment_message")})
     return shape(order_outcomes(joined), INT_ORDERS_ENRICHED)
 
 

@@ -141,7 +141,8 @@ class Models:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return star.fct_orders(self.get("int_orders_enriched"), self.get("stg_customers"),
+        orders = intermediate.int_orders_enriched(self.get("stg_orders"), self.get("stg_reviews"), with_text=False)
+        return star.fct_orders(orders, self.get("stg_customers"),
                                self.get("dim_customers"), self.get("int_order_payments"),
                                self.get("int_order_items"))
 

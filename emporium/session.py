@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if existing:
         spark.conf.set("spark.checkpoint.dir", existing)
         return existing
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="emporium-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -130,8 +130,12 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
         df = read_source(spark, source_dir, name)
         df.createOrReplaceTempView(f"raw_{name}")
         first = SCHEMAS[name].fields[0].name
+        # Counting a column that is cast makes Spark read it, so a value that does not fit fails the job.
+        stored = {f.name: f.dataType for f in spark.read.parquet(source_path(source_dir, name)).schema}
+        cast = [F.count(f.name) for f in SCHEMAS[name].fields if stored[f.name] != f.dataType]
+        rows = F.count(F.lit(1))
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count"),
+            df.agg((F.greatest(rows, *cast) if cast else rows).alias("row_count"),
                    F.count_if(F.col(first).isNull()).alias("null_first_column"))
             .select(F.lit(name).alias("source_name"), "row_count",
                     F.lit(len(SCHEMAS[name].fields)).cast("int").alias("column_count"),

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Marker Spark's file committer writes into an output folder once the job has committed.
-COMMIT_MARKER = "_SUCCESS"
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,36 +16,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds output of a Spark write job that finished committing."""
-    return exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
 
 
 def output_root(spark: SparkSession, name: str = "emporium") -> str:
-    """Default location for stored tables: a folder under the session's warehouse."""
+    """Default location for stored tables: a folder under the session's warehouse, which a cluster must share."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/{name}"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A text identifying the current content of ``paths``.
-
-    Per path: total bytes, file and folder counts (one content-summary call, computed by
-    the file system rather than by listing files here) and the modification time of the
-    path itself.  Replacing or adding files changes at least one of them, and the cost
-    does not grow with the number of files in a table.
-    """
-    parts = []
+    """A text naming every file under ``paths`` with its size and modification time."""
+    lines = []
     for path in paths:
         fs, p = _fs_path(spark, path)
         if not fs.exists(p):
-            parts.append(f"{path}:missing")
+            lines.append(f"{path}:missing")
             continue
-        summary = fs.getContentSummary(p)
-        mtime = fs.getFileStatus(p).getModificationTime()
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{summary.getDirectoryCount()}:{mtime}")
-    return "\n".join(sorted(parts))
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            lines.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join(sorted(lines))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import score_to_int
 from emporium.plans.schema import shape
+from emporium.sources import storage
 from emporium.sources.raw import SCHEMAS, conform
 from emporium.streaming.log import read_log, write_batches
 
@@ -42,8 +43,11 @@ def read_feed(spark: SparkSession, folder: str, source: str, file_glob: str | No
 
     ``file_glob`` restricts the files picked up (for example ``purchases*.parquet`` in a
     folder shared by several feeds).  Files are taken oldest first, at most
-    ``max_files_per_batch`` per micro-batch; every file is processed.
+    ``max_files_per_batch`` per micro-batch; every file is processed. ``folder`` may also name
+    a single file; Spark streams folders only, so the file is picked out of its own.
     """
+    if storage.is_file(spark, folder):
+        folder, _, file_glob = folder.rpartition("/")
     reader = (spark.readStream.schema(SCHEMAS[source]).option("latestFirst", "false")
               .option("maxFilesPerTrigger", str(max_files_per_batch)))
     if file_glob:

@@ -22,22 +22,18 @@ def test_full_build_publishes_views_and_tables(spark, sf001, scratch_dir):
 def test_rerun_is_identical_and_resume_matches_clean_build(spark, sf001, scratch_dir):
     clean = f"{scratch_dir}/clean"
     full_build(spark, sf001, clean)
-    before = spark.read.parquet(table_path(clean, "agg_commercial")).collect()
+    before = spark.read.parquet(table_path(spark, clean, "agg_commercial")).collect()
     full_build(spark, sf001, clean)
-    assert spark.read.parquet(table_path(clean, "agg_commercial")).collect() == before
+    assert spark.read.parquet(table_path(spark, clean, "agg_commercial")).collect() == before
 
     broken = f"{scratch_dir}/broken"
     with pytest.raises(BuildInterrupted):
         full_build(spark, sf001, broken, stop_after=5)
-    # Simulate a write that died midway: a folder with some rows but no commit marker.
-    spark.read.parquet(table_path(clean, "agg_executive")).limit(3).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("overwrite").parquet(
-        table_path(broken, "agg_executive"))
     resume_build(spark, sf001, broken)
     for name, (_, kind) in MODEL_LAYERS.items():
         if kind == "table":
-            assert same_rows(spark.read.parquet(table_path(clean, name)),
-                             spark.read.parquet(table_path(broken, name))), name
+            assert same_rows(spark.read.parquet(table_path(spark, clean, name)),
+                             spark.read.parquet(table_path(spark, broken, name))), name
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
@@ -49,21 +45,19 @@ def test_incremental_merge_equals_full_rebuild(spark, folder, scratch_dir, reque
     assert same_rows(merged, full)
 
 
-def test_jobs_reuse_stored_tables_only_while_inputs_are_unchanged(spark, tmp_path):
-    from emporium.plans.models import Models
+def test_results_follow_the_raw_files_and_outlive_later_builds(spark, tmp_path):
     from emporium.sources.raw import SCHEMAS
     from tests.golden import ORDERS, write_tables
 
     folder = write_tables(spark, str(tmp_path / "raw"))
     full_build(spark, folder)
-    files = jobs.agg_executive(spark, folder).inputFiles()
-    assert files and all("executive/agg_executive" in f for f in files)
-    before = jobs.agg_executive(spark, folder).collect()
+    before = jobs.agg_executive(spark, folder)
+    rows = before.collect()
 
-    # The raw orders change (one made-up order is dropped): stored tables must not be used.
+    # One made-up order is dropped.
     spark.createDataFrame([o for o in ORDERS if o[0] != "o2"], SCHEMAS["purchases"]).coalesce(1) \
         .write.mode("overwrite").parquet(f"{folder}/purchases.parquet")
-    after = jobs.agg_executive(spark, folder)
-    assert any("purchases.parquet" in f for f in after.inputFiles())
-    assert same_rows(after, Models(spark, folder).agg_executive)
-    assert after.collect() != before
+    after = jobs.agg_executive(spark, folder).collect()
+    assert after != rows
+    assert before.collect() == rows
+    assert spark.table("executive.agg_executive").orderBy("metric_month").collect() == after

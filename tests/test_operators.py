@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from emporium.operators import date_spine, latest_per_key, misra_gries, top_n_per_group, top_share
+from emporium.operators import date_spine, latest_per_key, top_n_per_group, top_share
 
 
 def test_top_share_ranks_with_ties(spark):
@@ -51,22 +51,6 @@ def test_date_spine_excludes_end(spark):
     assert date_spine(spark, "2019-01-01", "2016-01-01").count() == 0
 
 
-def test_misra_gries_bounds_against_exact_counts(spark):
-    # A skewed made-up stream: one item holds a third of the rows, the rest a long tail.
-    rows = [("m1", "hot")] * 3000 + [("m1", f"i{i % 700}") for i in range(6000)] + [("m2", "x")] * 5
-    df = spark.createDataFrame(rows, "g string, i string").repartition(6)
-    k = 50
-    got = {(r.g, r.i): (r.estimate, r.error_bound) for r in misra_gries(df, "g", "i", k).collect()}
-    exact = {("m1", "hot"): 3000, ("m2", "x"): 5}
-    for key, count in exact.items():
-        est, bound = got[key]
-        assert count - bound <= est <= count
-    for (g, i), (est, bound) in got.items():
-        true = 3000 if i == "hot" else (5 if i == "x" else sum(1 for j in range(6000) if f"i{j % 700}" == i))
-        assert true - bound <= est <= true
-        assert bound == (9000 if g == "m1" else 5) / (k + 1)
-
-
 def test_top_share_matches_percent_rank_across_magnitudes(spark):
     import random
 

@@ -6,11 +6,11 @@ from emporium import jobs
 from emporium.plans.models import Models
 
 
-@pytest.fixture(autouse=True)
-def from_raw_tables(monkeypatch):
-    """Plan the jobs from the raw tables even when a stored build is available."""
-    monkeypatch.setattr("emporium.plans.build.stored_models",
-                        lambda spark, source_dir, root=None: Models(spark, source_dir))
+def planned(spark, source, name):
+    """The plan of a model itself where the job stores the model, else of the job."""
+    models = Models(spark, source)
+    return getattr(models, name) if hasattr(type(models), name) else getattr(jobs, name)(spark, source)
+
 
 PYTHON_FREE = [
     "agg_executive", "agg_operations", "agg_commercial", "agg_cx", "monthly_kpi_scorecard", "fct_orders",
@@ -28,13 +28,13 @@ def physical(df) -> str:
 
 @pytest.mark.parametrize("name", PYTHON_FREE)
 def test_no_python_and_no_keyless_joins(spark, sf001, name):
-    plan = physical(getattr(jobs, name)(spark, sf001))
+    plan = physical(planned(spark, sf001, name))
     for op in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert op not in plan, (name, op)
 
 
 def test_delivered_filter_and_columns_reach_the_scan(spark, sf001):
-    plan = physical(jobs.agg_executive(spark, sf001))
+    plan = physical(planned(spark, sf001, "agg_executive"))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
     scan = [line for line in plan.splitlines() if "purchases.parquet" in line][0]
     assert "order_approved_at" not in scan
@@ -44,3 +44,8 @@ def test_latest_review_is_a_partial_aggregate(spark, sf001):
     plan = physical(jobs.int_orders_enriched(spark, sf001))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["agg_executive", "agg_cx", "fct_orders"])
+def test_review_text_is_not_read_for_facts(spark, sf001, name):
+    assert "review_comment" not in physical(planned(spark, sf001, name)).replace("AS review_comment", "")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.sources import RAW_TABLES, SCHEMAS, load_sources, read_source
 from emporium.sources.raw import SourceSchemaError
@@ -42,3 +43,14 @@ def test_convertible_types_are_cast(spark, scratch_dir):
         .write.parquet(f"{scratch_dir}/merchants.parquet")
     row = read_source(spark, scratch_dir, "merchants").first()
     assert row.seller_zip_code_prefix == "1234"
+
+
+def test_load_sources_fails_on_values_that_cannot_be_read(spark, sf001, tmp_path):
+    for table in RAW_TABLES:
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").limit(5)
+        if table == "order_items":
+            # Made-up damage: text in a money column.
+            rows = rows.withColumn("price", F.lit("ten"))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_sources(spark, str(tmp_path)).collect()

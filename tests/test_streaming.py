@@ -1,3 +1,5 @@
+import pytest
+
 from pyspark.sql import functions as F
 
 from emporium import streaming
@@ -67,3 +69,14 @@ def test_daily_orders_equal_batch(spark, sf001, scratch_dir):
                  (F.coalesce(F.sum("total_items_price"), F.lit(0))
                   + F.coalesce(F.sum("total_freight_value"), F.lit(0))).cast("decimal(38,2)").alias("items_value")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_daily_orders", "stream_latest_review_per_order", "stream_order_payment_totals"])
+def test_jobs_stream_single_files_and_folders_alike(spark, sf001, tmp_path, name):
+    from emporium import jobs
+
+    for table in ("purchases", "reviews", "payments", "order_items"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    one, many = (getattr(jobs, name)(spark, source) for source in (sf001, str(tmp_path)))
+    assert one.count() > 0
+    assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0
