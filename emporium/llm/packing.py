@@ -75,7 +75,7 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     pieces = pieces.select("id", "piece", F.size("w").alias("n_tokens"), F.array_join("w", " ").alias("text"))
     # The bucket sizes are known, so each bucket is dealt to enough shards for small sort groups.
     bucket, shards = F.lit(None).cast("int"), F.lit(1)
-    for low, high in reversed(list(zip([0, *bounds[:-1]], bounds, strict=True))):
+    for low, high in reversed(list(zip([0, *bounds], bounds, strict=False))):
         inside = F.col("n_tokens").between(low + 1, high)
         rows = sum(r["rows"] for r in histogram if low < r["n"] <= high)
         bucket = F.when(inside, F.lit(high)).otherwise(bucket)
