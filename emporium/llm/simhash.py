@@ -5,9 +5,10 @@ set. It is cut into three segments. The binary Golay code puts every 23-bit word
 three bits of exactly one codeword, and any two words that differ in at most two bits share
 a codeword within four bits of both. A segment therefore gets one to six codeword indices.
 
-Of four differing bits, the two segments that are hit least have at most two between them,
-so fingerprints that link share an index in both of two segments. Pairs of indices are the
-join keys, and the bit distance is checked on every match: no link is lost, none is false.
+A join key holds a codeword index of one segment and two halves of the others unchanged. However
+four differing bits fall, some segment has at most two of them while two halves of the others
+have none. So fingerprints that link share a key, and the bit distance is checked on every
+match: no link is lost, none is false.
 
 Large groups of near copies would meet in full under every key. They are first joined
 through one hub per key; after that only fingerprints of different groups are compared.
@@ -43,6 +44,7 @@ BLOCK = 1 << 16
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 generates the cyclic code of length 23.
 GENERATOR = 0b110001110101
 SEGMENTS = ((42, 22), (21, 21), (0, 21))
+HALF = 11
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -102,18 +104,19 @@ def codeword_indices(words: np.ndarray) -> np.ndarray:
 
 
 def join_keys(fingerprints: np.ndarray, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and keys: pairs of codeword indices of two segments, with the pair's number."""
+    """Row numbers and keys: a codeword index of one segment with two halves of the other segments."""
     unsigned = fingerprints.astype(np.int64).view(np.uint64)
-    indices = [codeword_indices((unsigned >> np.uint64(shift)).astype(np.int64) & ((1 << bits) - 1))
-               for shift, bits in SEGMENTS]
-    if nearest_only:
-        indices = [i[:, :1] for i in indices]
+    segments = [(unsigned >> np.uint64(shift)).astype(np.int64) & ((1 << bits) - 1) for shift, bits in SEGMENTS]
+    halves = [(s >> HALF, s & ((1 << HALF) - 1)) for s in segments]
     rows, keys = [], []
-    for pair, (a, b) in enumerate(combinations(range(3), 2)):
-        left, right = indices[a][:, :, None], indices[b][:, None, :]
-        row, i, j = np.nonzero((left >= 0) & (right >= 0))
-        rows.append(row)
-        keys.append(pair << 24 | left[row, i, 0] << 12 | right[row, 0, j])
+    for k, segment in enumerate(segments):
+        indices = codeword_indices(segment)[:, :1 if nearest_only else None]
+        row, place = np.nonzero(indices >= 0)
+        index = indices[row, place]
+        others = [half for other in range(3) if other != k for half in halves[other]]
+        for number, (a, b) in enumerate(combinations(others, 2)):
+            rows.append(row)
+            keys.append((((k << 3 | number) << 12 | index) << HALF | a[row]) << HALF | b[row])
     return np.concatenate(rows), np.concatenate(keys)
 
 
