@@ -25,7 +25,7 @@ from itertools import chain, compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.common import free_name
@@ -83,9 +83,10 @@ class Block:
         starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (self.left >= WINDOW_WORDS))
         return starts, self.hashes(starts, WINDOW_WORDS)
 
-    def repeated_words(self, shared: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def repeated_words(self, earlier: np.ndarray) -> np.ndarray:
         """True for words in a window that starts earlier, here or (``earlier``) in another block."""
-        starts, windows = self.windows(shared)
+        starts = np.flatnonzero(self.left >= WINDOW_WORDS)
+        windows = self.hashes(starts, WINDOW_WORDS)
         _, first, which = np.unique(windows, return_index=True, return_inverse=True)
         first = starts[first[which]]
         later = ((self.ids[self.owner[starts]] != self.ids[self.owner[first]])
@@ -96,7 +97,7 @@ class Block:
         return np.cumsum(cover[:-1]) > 0
 
 
-def _repeated(rows: DataFrame, all_rows: bool) -> DataFrame:
+def _repeated(rows: DataFrame, all_rows: bool, block: Column | None = None) -> DataFrame:
     """``hash`` and ``block`` of rows whose hash occurs more than once.
 
     Without ``all_rows``, those with the smallest ``id`` and ``start`` are left out. The rows are sorted
@@ -120,7 +121,9 @@ def _repeated(rows: DataFrame, all_rows: bool) -> DataFrame:
             hashes, blocks, joined = hashes[done:], blocks[done:], after[done:]
 
     order = ["hash"] if all_rows else ["hash", "id", "start"]
-    return rows.repartition("hash").sortWithinPartitions(*order).mapInArrow(run, "hash long, block long")
+    dealt = rows.repartition("hash").sortWithinPartitions(*order)
+    return dealt.select("hash", F.col("block") if block is None else block.alias("block")) \
+        .mapInArrow(run, "hash long, block long")
 
 
 def _apply(docs: DataFrame, id_column: str, text_column: str, schema: str,
@@ -128,7 +131,8 @@ def _apply(docs: DataFrame, id_column: str, text_column: str, schema: str,
     """``result`` of each block, given its rows, its words and which of them are repeats."""
     block = free_name(docs, "_block")
     n_blocks = max(1, -(-docs.count() // BLOCK_ROWS))
-    dealt = docs.withColumn(block, F.pmod(F.xxhash64(id_column), F.lit(n_blocks)))
+    ident = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
+    dealt = docs.withColumn(block, F.pmod(F.xxhash64(ident), F.lit(n_blocks)))
     texts = dealt.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                          F.col(block).alias("block"))
 
@@ -138,24 +142,22 @@ def _apply(docs: DataFrame, id_column: str, text_column: str, schema: str,
 
     def windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(table):
-            return pa.table({n: np.zeros(0, dtype=np.int64) for n in ("hash", "id", "start", "block")})
+            return pa.table({n: np.zeros(0, dtype=np.int64) for n in ("hash", "id", "start")})
         here = Block(table["id"], table["text"])
         starts, hashes = here.windows(shared["hash"].to_numpy())
         hashes, first = np.unique(hashes, return_index=True)
         at = starts[first]
-        return pa.table({"hash": hashes, "id": here.ids[here.owner[at]], "start": here.place[at],
-                         "block": np.full(len(hashes), table["block"][0].as_py())})
+        return pa.table({"hash": hashes, "id": here.ids[here.owner[at]], "start": here.place[at]})
 
     def strip(table: pa.Table, marks: pa.Table) -> pa.Table:
         here = Block(table[id_column].cast(pa.int64()), table[text_column])
-        hashes, kind = marks["hash"].to_numpy(), marks["window"].to_numpy(zero_copy_only=False)
-        return result(table, here, here.repeated_words(hashes[~kind], hashes[kind]))
+        return result(table, here, here.repeated_words(marks["hash"].to_numpy()))
 
     shared = _repeated(texts.groupBy("block").applyInArrow(anchors, "hash long, block long"), all_rows=True)
     found = (texts.groupBy("block").cogroup(shared.groupBy("block"))
-             .applyInArrow(windows, "hash long, id long, start long, block long"))
-    marks = shared.withColumn("window", F.lit(False)).unionByName(
-        _repeated(found, all_rows=False).withColumn("window", F.lit(True)))
+             .applyInArrow(windows, "hash long, id long, start long"))
+    # The id tells the block, so windows travel without it.
+    marks = _repeated(found, all_rows=False, block=F.pmod(F.xxhash64(F.col("id")), F.lit(n_blocks)))
     return dealt.groupBy(block).cogroup(marks.groupBy("block")).applyInArrow(strip, schema)
 
 
