@@ -36,6 +36,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 DATE = "1970-01-01T00:00:00Z"
 MIN_REVISIT_BYTES = 1000
 GZIP_LEVEL = 6
+# For archives that ``normalise`` will pack anew.
+FAST_LEVEL = 1
 CHUNK = 1 << 20
 
 
@@ -91,7 +93,7 @@ def write(records: DataFrame, folder: str) -> DataFrame:
                 path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                 system, place = _open(path)
                 raw = system.open_output_stream(place, compression=None)
-                archive = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=GZIP_LEVEL, mtime=0)
+                archive = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=FAST_LEVEL, mtime=0)
             for row in batch.itertuples(index=False):
                 archive.writelines(_record(row))
         if archive:
