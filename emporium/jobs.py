@@ -407,9 +407,9 @@ def seller_review_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def freight_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    distances = logistics.seller_customer_distance(m.stg_items, m.stg_orders, m.stg_customers, m.stg_sellers,
-                                                   logistics.zip_prefix_centroids(m.raw.geolocation))
-    return logistics.freight_by_distance_band(distances, m.dim_products, m.stg_items)
+    distances = logistics.item_distances(m.stg_items, m.stg_orders, m.stg_customers, m.stg_sellers,
+                                         logistics.zip_prefix_centroids(m.raw.geolocation))
+    return logistics.freight_by_distance_band(distances, m.dim_products)
 
 
 def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:

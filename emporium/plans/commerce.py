@@ -251,13 +251,15 @@ def installment_profile(stg_payments: DataFrame) -> DataFrame:
 def cancellation_by_payment_type(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Cancellation and unavailability of orders per payment method used (no payment: NULL)."""
     methods = stg_payments.select("order_id", "payment_type").distinct()
-    paired = (stg_orders.select("order_id", "order_status")
-              .join(methods, on="order_id", how="left").distinct())
     status = F.col("order_status")
-    out = paired.groupBy("payment_type").agg(
-        F.countDistinct("order_id").alias("orders_count"),
-        F.countDistinct(F.when(status == "canceled", F.col("order_id"))).alias("canceled_count"),
-        F.countDistinct(F.when(status == "unavailable", F.col("order_id"))).alias("unavailable_count"))
+    # An order sent twice is one order, with every status that its rows have.
+    orders = stg_orders.groupBy("order_id").agg(F.max(status == "canceled").alias("canceled"),
+                                                F.max(status == "unavailable").alias("unavailable"))
+    known = F.col("order_id").isNotNull()
+    out = orders.join(methods, on="order_id", how="left").groupBy("payment_type").agg(
+        F.count("order_id").alias("orders_count"),
+        F.count_if(known & F.col("canceled")).alias("canceled_count"),
+        F.count_if(known & F.col("unavailable")).alias("unavailable_count"))
     out = out.withColumn("cancellation_rate", ratio("canceled_count", "orders_count", 4))
     return shape(out, CANCELLATION_BY_PAYMENT_TYPE)
 

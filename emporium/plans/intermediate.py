@@ -74,8 +74,9 @@ def int_order_items(stg_items: DataFrame) -> DataFrame:
         freight.alias("total_freight_value"),
         (price + freight).alias("total_order_value"),
         F.count(F.lit(1)).alias("items_count"),
-        F.countDistinct("product_id").alias("unique_products_count"),
-        F.countDistinct("seller_id").alias("unique_sellers_count"),
+        # A set per order is small; distinct counts would copy every item row three times.
+        F.size(F.collect_set("product_id")).alias("unique_products_count"),
+        F.size(F.collect_set("seller_id")).alias("unique_sellers_count"),
         F.avg("price").alias("avg_item_price"),
         F.avg("freight_value").alias("avg_freight_value"),
         ratio_or_zero(freight, price, 6).alias("freight_ratio"),

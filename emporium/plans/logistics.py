@@ -80,7 +80,14 @@ def zip_prefix_centroids(geolocation: DataFrame) -> DataFrame:
 
 def seller_customer_distance(stg_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
                              stg_sellers: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Per delivered item: great-circle distance from seller to customer zip centroid.
+    """Per delivered item: great-circle distance from seller to customer zip centroid."""
+    return shape(item_distances(stg_items, stg_orders, stg_customers, stg_sellers, centroids),
+                 SELLER_CUSTOMER_DISTANCE)
+
+
+def item_distances(stg_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
+                   stg_sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Delivered items with all their columns, both states and ``distance_km``.
 
     The centroid table is bounded by the number of possible zip prefixes, so it is
     broadcast to both lookups and the item rows are never shuffled for them.
@@ -98,8 +105,7 @@ def seller_customer_distance(stg_items: DataFrame, stg_orders: DataFrame, stg_cu
                                  F.col("lng").alias("c_lng")), on="c_zip", how="left")
              .join(places.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"),
                                  F.col("lng").alias("s_lng")), on="s_zip", how="left"))
-    out = items.withColumn("distance_km", haversine_km("s_lat", "s_lng", "c_lat", "c_lng"))
-    return shape(out, SELLER_CUSTOMER_DISTANCE)
+    return items.withColumn("distance_km", haversine_km("s_lat", "s_lng", "c_lat", "c_lng"))
 
 
 def seller_state_flows(fct_order_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
@@ -204,16 +210,18 @@ def review_response_times(stg_reviews: DataFrame) -> DataFrame:
 def duplicate_review_report(stg_reviews: DataFrame) -> DataFrame:
     """Review ids used by more than one row, with how their rows differ.
 
+    Repeated ids are found from the id column alone; only their rows are then compared.
     Rows are identical when the smallest and largest full row of the id are equal
     (NULLs equal), which needs no extra distinct count.
     """
+    repeated = (stg_reviews.where(F.col("review_id").isNotNull()).groupBy("review_id").count()
+                .where("count > 1").select("review_id"))
     whole = F.struct(*[F.col(c) for c in stg_reviews.columns])
-    out = (stg_reviews.where(F.col("review_id").isNotNull()).groupBy("review_id")
+    out = (stg_reviews.join(repeated, on="review_id", how="left_semi").groupBy("review_id")
            .agg(F.count(F.lit(1)).alias("row_count"),
                 F.countDistinct("order_id").alias("orders_count"),
                 F.countDistinct("review_score").alias("distinct_scores"),
                 F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-           .where(F.col("row_count") > 1)
            .withColumn("identical_rows", F.col("_lo").eqNullSafe(F.col("_hi"))))
     return shape(out, DUPLICATE_REVIEW_REPORT)
 
@@ -242,19 +250,15 @@ def seller_review_exposure(fct_order_items: DataFrame, int_orders_enriched: Data
     return shape(out, SELLER_REVIEW_EXPOSURE)
 
 
-def freight_by_distance_band(distances: DataFrame, dim_products: DataFrame, stg_items: DataFrame) -> DataFrame:
+def freight_by_distance_band(distances: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Freight per item and per kilogram of product weight by seller-to-customer distance band.
 
-    ``distances`` is the per-item output of ``seller_customer_distance``; items without a
-    distance are left out.  Weights come from the product dimension (a product listed
-    under two translations is counted once).  Items of the same order and item number
-    are matched to their product through the staged item rows.
+    ``distances`` is the per-item output of ``item_distances``; items without a distance are
+    left out.  Weights come from the product dimension (a product listed under two
+    translations is counted once).
     """
     weight = dim_products.groupBy("product_id").agg(F.max("product_weight_g").alias("w"))
-    items = (distances.where(F.col("distance_km").isNotNull())
-             .join(stg_items.select("order_id", "order_item_id", "product_id").distinct(),
-                   on=["order_id", "order_item_id"], how="left")
-             .join(weight, on="product_id", how="left"))
+    items = distances.where(F.col("distance_km").isNotNull()).join(weight, on="product_id", how="left")
     band = F.lit("2000_plus")
     order = F.lit(len(DISTANCE_BANDS))
     for i, (upper, label) in reversed(list(enumerate(DISTANCE_BANDS))):

@@ -75,17 +75,20 @@ def agg_operations(fct_orders: DataFrame) -> DataFrame:
 def agg_commercial(fct_order_items: DataFrame) -> DataFrame:
     """Seller KPIs per month over delivered items, with the revenue share of the top tenth of sellers.
 
-    Seller revenue is the sum of item prices (no freight) per seller and month; it is
-    reduced to one row per seller and month before ranking, so the ranking never sees
-    item rows.
+    Seller revenue is the sum of item prices (no freight) per seller and month.  Items are
+    first reduced to one row per month, seller, product, category and city, which serves
+    both the distinct counts and the seller revenue.
     """
-    items = delivered(fct_order_items).withColumn("metric_month", month_start("order_purchase_timestamp"))
+    items = (delivered(fct_order_items)
+             .groupBy(month_start("order_purchase_timestamp").alias("metric_month"), "seller_id", "seller_city",
+                      "product_id", "product_category_name_english")
+             .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("price")))
     base = items.groupBy("metric_month").agg(
         F.countDistinct("seller_id").alias("active_seller_count"),
         F.countDistinct("product_category_name_english").alias("catalog_breadth"),
         F.countDistinct("seller_city").alias("seller_geographic_spread"),
         F.countDistinct("product_id").alias("active_products_count"),
-        F.count(F.lit(1)).alias("total_items_sold"))
+        F.sum("items").alias("total_items_sold"))
     seller_revenue = items.groupBy("metric_month", "seller_id").agg(F.sum("price").alias("seller_revenue"))
     share = top_share(seller_revenue, "metric_month", "seller_revenue", cutoff=0.10, scale=4)
     out = (base.join(share, on="metric_month", how="left")

@@ -133,8 +133,8 @@ def repeat_purchase_propensity(fct_orders: DataFrame, model_path: str | None = N
 
     Each person's first order (earliest purchase, then smallest id) is one example.  Only
     people whose first purchase lies at least ``window_days`` before the latest purchase
-    in the data are used, so every label is fully observed.  Held out: people whose id
-    ends in 0 or 1.
+    in the data are used, so every label is fully observed.  The features are known when
+    the first order is placed.  Held out: people whose id ends in 0 or 1.
     """
     ts = F.col("order_purchase_timestamp")
     orders = fct_orders.where(ts.isNotNull())
@@ -155,12 +155,11 @@ def repeat_purchase_propensity(fct_orders: DataFrame, model_path: str | None = N
         "customer_unique_id", F.col("order_id").alias("first_order_id"),
         F.coalesce("repeat", F.lit(False)).alias("repeat"),
         "order_total_value", "order_freight_value", "order_items_count", "unique_products_count",
-        "payment_types_count", "delivery_time_days", "review_score",
-        F.col("is_on_time").cast("int").alias("on_time"), F.col("is_delivered").cast("int").alias("delivered"),
+        "unique_sellers_count", "payment_types_count",
+        hours_between(ts, "order_estimated_delivery_date").alias("promised_hours"),
         F.month(ts).alias("purchase_month"), "primary_payment_type")
     numeric = ["order_total_value", "order_freight_value", "order_items_count", "unique_products_count",
-               "payment_types_count", "delivery_time_days", "review_score", "on_time", "delivered",
-               "purchase_month"]
+               "unique_sellers_count", "payment_types_count", "promised_hours", "purchase_month"]
     scored = _fit_and_score(examples, "customer_unique_id", "repeat", numeric, ["primary_payment_type"],
                             model_path)
     out = scored.join(examples.select("customer_unique_id", "first_order_id"), on="customer_unique_id",
@@ -178,17 +177,25 @@ def customer_features(fct_orders: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("frequency"),
         F.sum("order_total_value").alias("monetary"),
         F.avg(score).alias("avg_review_score"),
-        (F.count_if(score <= 2) / F.greatest(F.count(score), F.lit(1))).alias("low_review_share"))
+        F.try_divide(F.count_if(score <= 2), F.count(score)).alias("low_review_share"))
 
 
 def customer_segments_kmeans(fct_orders: DataFrame, k: int = 5, seed: int = 11,
                              model_path: str | None = None) -> DataFrame:
-    """Behavioural segments of people by k-means on standardized RFM and review features."""
+    """Behavioural segments of people by k-means on standardized RFM and review features.
+
+    People without a review get the usual review values and a feature that says so.
+    """
     feats = customer_features(fct_orders)
-    cols = ["recency_days", "frequency", "monetary", "avg_review_score", "low_review_share"]
-    prepared = feats.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"{c}__x") for c in cols])
+    reviews = ["avg_review_score", "low_review_share"]
+    usual = feats.select(F.struct(*[F.avg(c).alias(c) for c in reviews])).scalar()
+    prepared = feats.select(
+        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"{c}__x")
+               for c in ("recency_days", "frequency", "monetary")],
+        *[F.coalesce(F.col(c), usual.getField(c), F.lit(0.0)).alias(f"{c}__x") for c in reviews],
+        F.col("avg_review_score").isNull().cast("double").alias("no_review__x"))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"{c}__x" for c in cols], outputCol="raw"),
+        VectorAssembler(inputCols=[c for c in prepared.columns if c.endswith("__x")], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40),
     ])

@@ -97,11 +97,13 @@ def check_item_key_unique(fct_order_items: DataFrame) -> DataFrame:
 
 
 def _orphans(name: str, child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    keys = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+    # Counting rows per key first keeps a key with many rows out of the join.
+    keys = (child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+            .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
     parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull())
     orphans = keys.join(parents, on="_k", how="left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                       F.countDistinct("_k").alias("orphan_keys")).select(
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
+                       F.count(F.lit(1)).alias("orphan_keys")).select(
         F.lit(name).alias("relationship"), "orphan_rows", "orphan_keys",
         (F.col("orphan_rows") == 0).alias("passed"))
 

@@ -47,8 +47,11 @@ def test_segments_assign_nearest_centre(spark, sf001, scratch_dir):
     scaler, kmeans = model.stages[1], model.stages[2]
     mean, std = np.array(scaler.mean.toArray()), np.array(scaler.std.toArray())
     centres = np.array([c for c in kmeans.clusterCenters()])
-    cols = ["recency_days", "frequency", "monetary", "avg_review_score", "low_review_share"]
-    x = np.array([[float(getattr(r, c) or 0.0) for c in cols] for r in rows])
+    reviews = {c: np.mean([getattr(r, c) for r in rows if getattr(r, c) is not None])
+               for c in ("avg_review_score", "low_review_share")}
+    x = np.array([[float(r.recency_days), float(r.frequency), float(r.monetary or 0),
+                   *[mean if getattr(r, c) is None else getattr(r, c) for c, mean in reviews.items()],
+                   float(r.avg_review_score is None)] for r in rows])
     z = (x - mean) / np.where(std == 0, 1.0, std)
     nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == np.array([r.segment for r in rows])).mean() > 0.999
@@ -58,7 +61,10 @@ def test_repeat_propensity_labels_and_held_out_people(spark, sf001, scratch_dir)
     import datetime as dt
 
     m = Models(spark, sf001)
-    out = predictive.repeat_purchase_propensity(m.fct_orders, f"{scratch_dir}/m").collect()
+    # Reviews and deliveries come after the first order, so the model must do without them.
+    known = m.fct_orders.drop("review_score", "has_good_review", "is_on_time", "is_delivered", "is_perfect_order",
+                              "delivery_time_days", "order_delivered_customer_date", "order_status")
+    out = predictive.repeat_purchase_propensity(known, f"{scratch_dir}/m").collect()
     assert out and all(r.customer_unique_id[-1] in "01" for r in out)
     assert all(0.0 <= r.repeat_probability <= 1.0 for r in out)
     orders = m.fct_orders.select("customer_unique_id", "order_id", "order_purchase_timestamp").toPandas()
