@@ -419,3 +419,13 @@ def seller_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_state_gmv_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return logistics.customer_state_gmv_monthly(m.fct_orders, m.stg_customers)
+
+
+def seller_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return logistics.seller_lead_time_by_category(m.stg_items, m.stg_orders, m.stg_products)
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return logistics.late_delivery_causes(m.stg_orders, m.int_order_items)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import days_between, haversine_km, mean, month_start, normalize_text_key, ratio, \
+from emporium.functions import days_between, haversine_km, hours_between, mean, month_start, normalize_text_key, ratio, \
     seconds_between
 from emporium.plans.marts import delivered
 from emporium.plans.schema import shape
@@ -38,6 +38,11 @@ FREIGHT_BY_DISTANCE_BAND = ("distance_band string, band_order int, items_count b
 CUSTOMER_STATE_GMV_MONTHLY = ("customer_state string, metric_month date, delivered_orders bigint, "
                               "gmv decimal(38,2), buyers bigint, avg_order_value decimal(20,2)")
 
+SELLER_LEAD_TIME_BY_CATEGORY = ("metric_month date, product_category_name_english string, orders_count bigint, "
+                                "avg_lead_time_days decimal(20,2)")
+LATE_DELIVERY_CAUSES = ("metric_month date, delivered_orders bigint, late_orders bigint, late_by_seller bigint, "
+                        "late_by_carrier bigint, late_unknown bigint")
+
 # Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
 DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
 
@@ -48,7 +53,7 @@ LNG_RANGE = (-75.0, -30.0)
 
 def pad_zip(col: str) -> F.Column:
     """Zip prefix as five digits, restoring leading zeros lost in export."""
-    return F.lpad(F.col(col), 5, "0")
+    return F.when(F.length(col) < 5, F.lpad(F.col(col), 5, "0")).otherwise(F.col(col))
 
 
 def _mode(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
@@ -290,3 +295,38 @@ def customer_state_gmv_monthly(fct_orders: DataFrame, stg_customers: DataFrame)
         F.countDistinct("customer_unique_id").alias("buyers"),
         ratio(gmv, rows, 2).alias("avg_order_value"))
     return shape(out, CUSTOMER_STATE_GMV_MONTHLY)
+
+
+def seller_lead_time_by_category(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Days from approval to carrier handover of delivered orders, per purchase month and category sold.
+
+    An order counts once in each of its categories.  Products without an English category
+    and unknown products form one NULL group.
+    """
+    sold = (stg_items.select("order_id", "product_id").distinct()
+            .join(stg_products.select("product_id", "product_category_name_english"), on="product_id", how="left")
+            .select("order_id", "product_category_name_english").distinct())
+    orders = delivered(stg_orders).select(
+        "order_id", month_start("order_purchase_timestamp").alias("metric_month"),
+        hours_between("order_approved_at", "order_delivered_carrier_date").alias("hours")).distinct()
+    out = orders.join(sold, on="order_id", how="inner").groupBy("metric_month", "product_category_name_english").agg(
+        F.countDistinct("order_id").alias("orders_count"),
+        ratio(F.sum("hours"), F.count("hours") * 24, 2).alias("avg_lead_time_days"))
+    return shape(out, SELLER_LEAD_TIME_BY_CATEGORY)
+
+
+def late_delivery_causes(stg_orders: DataFrame, int_order_items: DataFrame) -> DataFrame:
+    """Late deliveries per purchase month, split by whether the seller met the handover deadline.
+
+    The deadline is the latest shipping limit among the order's items.  Late orders without
+    a handover time or without items have an unknown cause.
+    """
+    orders = delivered(stg_orders).join(int_order_items.select("order_id", "latest_shipping_limit"), on="order_id",
+                                        how="left")
+    late = F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
+    missed = F.col("order_delivered_carrier_date") > F.col("latest_shipping_limit")
+    out = orders.groupBy(month_start("order_purchase_timestamp").alias("metric_month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(late).alias("late_orders"),
+        F.count_if(late & missed).alias("late_by_seller"), F.count_if(late & ~missed).alias("late_by_carrier"),
+        F.count_if(late & missed.isNull()).alias("late_unknown"))
+    return shape(out, LATE_DELIVERY_CAUSES).orderBy("metric_month")

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from emporium.plans import logistics
 from emporium.plans.models import Models
 from tests.golden import write_tables
 
@@ -101,3 +102,14 @@ def test_calendar(models):
         (0, "Sun", 53, dt.date(2015, 12, 28), True)
     last = cal.orderBy("date_key", ascending=False).first()
     assert last.date_day == dt.date(2018, 12, 31) and last.week_of_year == 1 and last.year_number == 2018
+
+
+def test_lead_time_by_category(models):
+    rows = logistics.seller_lead_time_by_category(models.stg_items, models.stg_orders, models.stg_products).collect()
+    assert {(r[0].month, *r[1:]) for r in rows} == {
+        (1, "books", 1, Decimal("0.92")), (1, None, 3, Decimal("0.96")), (2, "books", 1, Decimal("-0.13"))}
+
+
+def test_late_delivery_causes(models):
+    rows = logistics.late_delivery_causes(models.stg_orders, models.int_order_items).collect()
+    assert [(r[0].month, *r[1:]) for r in rows] == [(1, 3, 0, 0, 0, 0), (2, 1, 1, 0, 1, 0), (4, 1, 0, 0, 0, 0)]
