@@ -3,8 +3,9 @@
 Every job reads its feed with a declared schema (streaming sources never infer one),
 keeps its output current through a checkpointed query, and exposes the current table
 as a DataFrame.  Late rows are never dropped: there is no watermark, because every
-output key (a day, an order) must stay open to updates; instead no streaming state is
-kept at all - each micro-batch is reduced on its own and merged at read time.
+output key (a day, an order) must stay open to updates.  Reviews and payments keep state
+per order and store one current row for each; order days are logged per micro-batch and
+merged when read.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from emporium.plans.schema import shape
 from emporium.sources import storage
 from emporium.sources.raw import SCHEMAS, conform
 from emporium.streaming.log import read_log, write_batches
+from emporium.streaming.table import keep_current, read_current
 
 STREAM_DAILY_ORDERS = "order_day date, orders_count bigint, delivered_orders bigint, items_value decimal(38,2)"
 STREAM_LATEST_REVIEW = ("order_id string, review_id string, review_score int, review_creation_date timestamp_ntz, "
@@ -26,10 +28,6 @@ STREAM_ORDER_PAYMENT_TOTALS = ("order_id string, total_payment_value decimal(28,
 
 _DAILY_LOG = ("order_day date, orders_count bigint, delivered_orders bigint, price_sum decimal(38,2), "
               "freight_sum decimal(38,2), batch_id long")
-_REVIEW_LOG = ("order_id string, latest struct<review_creation_date: timestamp_ntz, "
-               "review_answer_timestamp: timestamp_ntz, review_id: string, review_score: int>, batch_id long")
-_PAYMENT_LOG = ("order_id string, payment_type string, value_sum decimal(38,2), installments_max int, "
-                "rows bigint, batch_id long")
 
 
 # Files taken into one micro-batch at most, so a backlog after downtime is split into
@@ -89,53 +87,40 @@ def daily_orders_table(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 # ---- latest review per order -------------------------------------------------------------
-def run_latest_review_per_order(spark: SparkSession, reviews_path: str, log_path: str, checkpoint: str,
+def run_latest_review_per_order(spark: SparkSession, reviews_path: str, table_path: str, checkpoint: str,
                                 available_now: bool = True, file_glob: str | None = None):
-    """Keep each order's latest review current from a stream of reviews.
+    """Keep a table of each order's latest review current from a stream of reviews.
 
-    Each batch contributes its own latest review per order; the table takes the latest
-    over all batches by review date (then answer time, id and score), never by arrival,
-    so an older review that arrives later does not replace a newer one.
+    The state holds one review per order: the latest by review date (then answer time, id and
+    score), never by arrival, so an older review that arrives later does not replace a newer one.
     """
-    def reduce(batch: DataFrame) -> DataFrame:
-        reviews = batch.where(F.col("order_id").isNotNull()).withColumn("review_score",
-                                                                        score_to_int("review_score"))
-        latest = F.max(F.struct("review_creation_date", "review_answer_timestamp", "review_id", "review_score"))
-        return reviews.groupBy("order_id").agg(latest.alias("latest"))
-
-    return write_batches(read_feed(spark, reviews_path, "reviews", file_glob), reduce, log_path, checkpoint,
-                         available_now)
+    latest = F.max(F.struct("review_creation_date", "review_answer_timestamp", "review_id", "review_score"))
+    reviews = read_feed(spark, reviews_path, "reviews", file_glob)
+    current = (reviews.withColumn("review_score", score_to_int("review_score"))
+               .groupBy("order_id").agg(latest.alias("latest")).select("order_id", "latest.*"))
+    return keep_current(shape(current, STREAM_LATEST_REVIEW), table_path, "order_id", checkpoint, available_now)
 
 
-def latest_review_table(spark: SparkSession, log_path: str) -> DataFrame:
-    log = read_log(spark, log_path, _REVIEW_LOG)
-    out = log.groupBy("order_id").agg(F.max("latest").alias("w")).select("order_id", "w.*")
-    return shape(out, STREAM_LATEST_REVIEW)
+def latest_review_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per order; reviews that name no order are left out."""
+    return read_current(spark, table_path, STREAM_LATEST_REVIEW).where(F.col("order_id").isNotNull())
 
 
 # ---- payment totals per order ------------------------------------------------------------
-def run_order_payment_totals(spark: SparkSession, payments_path: str, log_path: str, checkpoint: str,
+def run_order_payment_totals(spark: SparkSession, payments_path: str, table_path: str, checkpoint: str,
                              available_now: bool = True, file_glob: str | None = None):
-    """Keep running per-order payment totals from a stream of payment rows.
+    """Keep a table of running payment totals per order current from a stream of payment rows.
 
-    Partials are kept per order and payment method, so the distinct-method count stays
-    exact when an order's payments arrive in different batches.
+    The state holds each order's totals and its few payment methods, so the number of methods
+    stays exact when an order's payments arrive in different batches.
     """
-    def reduce(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("order_id", "payment_type").agg(
-            F.sum("payment_value").cast("decimal(38,2)").alias("value_sum"),
-            F.max("payment_installments").alias("installments_max"),
-            F.count(F.lit(1)).alias("rows"))
-
-    return write_batches(read_feed(spark, payments_path, "payments", file_glob), reduce, log_path, checkpoint,
-                         available_now)
+    totals = read_feed(spark, payments_path, "payments", file_glob).groupBy("order_id").agg(
+        F.sum("payment_value").alias("total_payment_value"),
+        F.size(F.collect_set("payment_type")).alias("payment_types_count"),
+        F.max("payment_installments").alias("payment_installments_max"),
+        F.count(F.lit(1)).alias("payment_transactions_count"))
+    return keep_current(shape(totals, STREAM_ORDER_PAYMENT_TOTALS), table_path, "order_id", checkpoint, available_now)
 
 
-def order_payment_totals_table(spark: SparkSession, log_path: str) -> DataFrame:
-    log = read_log(spark, log_path, _PAYMENT_LOG)
-    out = log.groupBy("order_id").agg(
-        F.sum("value_sum").alias("total_payment_value"),
-        F.countDistinct("payment_type").alias("payment_types_count"),
-        F.max("installments_max").alias("payment_installments_max"),
-        F.sum("rows").alias("payment_transactions_count"))
-    return shape(out, STREAM_ORDER_PAYMENT_TOTALS)
+def order_payment_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_current(spark, table_path, STREAM_ORDER_PAYMENT_TOTALS)

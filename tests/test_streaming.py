@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from emporium import streaming
 from emporium.plans.models import Models
+from emporium.streaming.table import read_current, upsert
 
 
 def split_into_files(spark, source, table, folder, parts=4):
@@ -80,3 +81,34 @@ def test_jobs_stream_single_files_and_folders_alike(spark, sf001, tmp_path, name
     one, many = (getattr(jobs, name)(spark, source) for source in (sf001, str(tmp_path)))
     assert one.count() > 0
     assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0
+
+
+def test_table_keeps_one_row_per_key(spark, scratch_dir):
+    schema, path = "k string, v long", f"{scratch_dir}/table"
+
+    def put(rows, batch_id):
+        upsert(spark.createDataFrame(rows, schema), path, "k", batch_id)
+        return sorted(map(tuple, read_current(spark, path, schema).collect()), key=str)
+
+    assert read_current(spark, path, schema).count() == 0
+    assert put([("a", 1), ("b", 1), (None, 1)], 0) == [("a", 1), ("b", 1), (None, 1)]
+    before = read_current(spark, path, schema)
+    assert put([("b", 2), (None, 2), ("c", 2)], 1) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
+    assert put([("b", 2), (None, 2), ("c", 2)], 1) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
+    assert put([], 2) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
+    assert before.count() == 3
+
+
+def test_batch_stopped_before_its_end_stays_unseen(spark, scratch_dir, monkeypatch):
+    from emporium.sources import storage
+
+    schema, path = "k string, v long", f"{scratch_dir}/table"
+    upsert(spark.createDataFrame([("a", 1)], schema), path, "k", 0)
+    changed = spark.createDataFrame([("a", 2)], schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            upsert(changed, path, "k", 1)
+    assert [tuple(r) for r in read_current(spark, path, schema).collect()] == [("a", 1)]
+    upsert(changed, path, "k", 1)
+    assert [tuple(r) for r in read_current(spark, path, schema).collect()] == [("a", 2)]
