@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from emporium.plans import logistics
+from emporium.plans import commerce, logistics
 from emporium.plans.models import Models
 from tests.golden import write_tables
 
@@ -113,3 +113,31 @@ def test_lead_time_by_category(models):
 def test_late_delivery_causes(models):
     rows = logistics.late_delivery_causes(models.stg_orders, models.int_order_items).collect()
     assert [(r[0].month, *r[1:]) for r in rows] == [(1, 3, 0, 0, 0, 0), (2, 1, 1, 0, 1, 0), (4, 1, 0, 0, 0, 0)]
+
+
+def test_payment_method_mix(models):
+    rows = commerce.payment_method_mix(models.stg_payments, models.stg_orders).collect()
+    d = Decimal
+    assert {(r[0].month, *r[1:]) for r in rows} == {
+        (1, "credit_card", 1, 1, d("82.50"), d("0.5000"), d("3.00")), (1, "voucher", 1, 1, d("82.50"), d("0.5000"), d("1.00")),
+        (2, "voucher", 2, 1, d("5.00"), d("0.6250"), d("1.00")), (2, "boleto", 1, 1, d("3.00"), d("0.3750"), d("1.00"))}
+
+
+def test_installment_profile(models):
+    rows = commerce.installment_profile(models.stg_payments).collect()
+    assert [tuple(r) for r in rows] == [(3, 1, Decimal("82.50"), Decimal("82.50"), Decimal("1.0000"))]
+
+
+def test_revenue_growth_needs_the_month_before(models):
+    rows = commerce.mom_revenue_growth(models.agg_executive).collect()
+    assert {(r[0].month, *r[1:]) for r in rows} == {
+        (1, Decimal("201.00"), None, None, 2, None), (2, Decimal("8.00"), Decimal("201.00"), Decimal("-0.9602"), 1, 2),
+        (4, Decimal("0.00"), None, None, 1, None)}
+
+
+def test_top_sellers(models):
+    rows = commerce.top_sellers_overall(models.stg_items, models.stg_orders, models.stg_sellers).collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, "s1", "alpha", "SP", Decimal("118.00"), 2, 2, 2, Decimal("0.5108")),
+        (2, "s2", "beta", "RJ", Decimal("91.00"), 2, 2, 1, Decimal("0.3939")),
+        (3, "s9", None, None, Decimal("22.00"), 1, 1, 1, Decimal("0.0952"))]
