@@ -22,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import product
+from zlib import crc32
 
 import ahocorasick
 import pandas as pd
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.common import free_name
+from emporium.session import checkpoint_dir
 
 THRESHOLD = 0.7
 # Labelled texts read for learning insults, of either label.
@@ -46,7 +48,9 @@ REPORTS = {"said", "says", "called", "wrote", "claimed", "quoted", "sagte", "nan
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
-PREFIX_LENGTHS = range(3, 8)
+PREFIX_LENGTHS = range(3, 13)
+# Texts with different words around a pattern that it takes to learn it, whatever the language.
+MIN_SURROUNDINGS = 5
 NEVER = float("inf")
 
 # A transducer maps (state, word class) to (next state, factor for a harm read there).
@@ -111,43 +115,61 @@ class Grammar:
         return 1.0 - math.exp(-total)
 
 
-def _prefixes(text: str) -> set[str]:
-    words = set(WORD.findall(text.lower()))
-    return {w[:n] for w in words for n in PREFIX_LENGTHS if len(w) >= n} | {w + " " for w in words if len(w) >= 3}
+def _patterns(word: str) -> list[str]:
+    """Beginnings of a word and the whole word, written with a final blank."""
+    return [word[:n] for n in PREFIX_LENGTHS if len(word) >= n] + ([word + " "] if len(word) >= 3 else [])
+
+
+def _surroundings(text: str, patterns: set[str]) -> dict[str, int]:
+    """For each of the patterns in a text, the smallest hash of the two words around it."""
+    words, found = ["", *WORD.findall(text.lower()), ""], {}
+    for before, word, after in zip(words, words[1:], words[2:], strict=False):
+        for pattern in patterns.intersection(_patterns(word)):
+            around = crc32(f"{before} {after}".encode())
+            found[pattern] = min(around, found.get(pattern, around))
+    return found
 
 
 def learn_insults(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                  max_patterns: int = 2000) -> dict[str, float]:
+                  max_patterns: int = 100_000) -> dict[str, float]:
     """Word beginnings and words that occur almost only in texts labelled 1, with weights up to 1.
 
     ``labelled`` should be a bounded sample. Counting is distributed; at most
-    ``max_patterns`` patterns reach the driver. A pattern needs a toxic share over 95 % and at
-    least five texts, or a tenth of what the commonest pattern has if that is more, so that the
-    wording of a few copied texts is not taken for an insult.
+    ``max_patterns`` patterns reach the driver. Equal texts count once. A pattern needs a toxic
+    share over 90 % and at least ``MIN_SURROUNDINGS`` toxic texts that differ in the words around
+    it. So the insults of a rare language are learned beside those of a frequent one, and the
+    wording of a text with many near copies is not taken for an insult.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                (toxic if label else clean).update(_prefixes(text))
+                (toxic if label else clean).update({p for w in set(WORD.findall(text.lower())) for p in _patterns(w)})
         for part in (toxic, clean):
             if part:
                 yield pd.DataFrame({"pattern": list(part), "n": list(part.values()), "label": int(part is toxic)})
 
+    checkpoint_dir(labelled.sparkSession)
     rows = labelled.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
+        F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).distinct().checkpoint()
     counted = (rows.mapInPandas(count, "pattern string, n long, label int").groupBy("pattern")
                .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("all")))
-    found = (counted.filter("toxic >= 5 and toxic > 0.95 * all")
-             .orderBy(F.desc("toxic"), F.length("pattern"), "pattern").limit(max_patterns).collect())
-    texts = {r["pattern"]: r["toxic"] for r in found}
-    least = max(5, max(texts.values(), default=0) // 10)
+    likely = {r["pattern"] for r in counted.filter((F.col("toxic") >= MIN_SURROUNDINGS) & F.expr("toxic > 0.9 * all"))
+              .orderBy(F.desc("toxic"), F.length("pattern"), "pattern").limit(max_patterns).collect()}
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [pair for text in batch["text"] for pair in _surroundings(text, likely).items()]
+            yield pd.DataFrame(found, columns=["pattern", "around"])
+
+    found = (rows.filter("label = 1").select("text").mapInPandas(surroundings, "pattern string, around long").distinct()
+             .groupBy("pattern").count().filter(F.col("count") >= MIN_SURROUNDINGS).collect())
+    texts = {r["pattern"]: r["count"] for r in found}
     # A longer pattern that occurs in nearly the same texts says more exactly what was meant.
     widened = {p[:-1] for p, n in texts.items() if n >= 0.9 * texts.get(p[:-1], NEVER)}
     learned: dict[str, float] = {}
     for pattern in sorted(texts, key=len):
-        if texts[pattern] >= least and pattern not in widened \
-                and not any(pattern[:n] in learned for n in range(3, len(pattern))):
+        if pattern not in widened and not any(pattern[:n] in learned for n in range(3, len(pattern))):
             learned[pattern] = 1.0 - 1.0 / (1 + texts[pattern])
     return learned
 

@@ -188,6 +188,16 @@ def test_toxicity_weighs_clauses(spark):
     assert "blorg" in toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
 
 
+def test_insults_of_a_rare_language_are_learned_and_copied_wording_is_not(spark):
+    # The insults "gorblax" and "zamuvotirelo" are made up for the test.
+    rows = [(f"{sentence(i, 9)} gorblax {sentence(-i, 9)}", 1) for i in range(1, 91)]
+    rows += [(f"{sentence(i, 9)} zamuvotirelo{'aeiou'[i % 5]} {sentence(-i, 9)}", 1) for i in range(200, 208)]
+    rows += [(f"{sentence(i, 20)}", 0) for i in range(300, 400)]
+    rows += [(f"a plimsa dratuk wellon {i}", 1) for i in range(40)] + [("one quennit text", 1)] * 40
+    learned = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(learned) == {"gorblax ", "zamuvotirelo"}
+
+
 def test_language_network_learns_held_out_texts(spark):
     syllables = {"aa": "ka lo mi tu re", "bb": "schr ung pfl eit kn"}
 
