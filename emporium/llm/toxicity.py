@@ -103,12 +103,12 @@ class Grammar:
 
     def score(self, text: str | None) -> float:
         lowered = (text or "").lower()
-        total, done = 0.0, -1
+        total, done = 0.0, 0
         for end, length in self.finder.iter(lowered):
             start = end - length + 1
             if start < done or start and lowered[start - 1].isalpha():
                 continue  # in a clause already weighed, or inside a word
-            begin = max((lowered.rfind(mark, done if done > 0 else 0, start) for mark in ".!?;:\n")) + 1
+            begin = max(done, *(lowered.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
             stop = CLAUSE_END.search(lowered, end)
             done = stop.end() if stop else len(lowered)
             total += self.clause_weight(lowered[begin:done])

@@ -188,6 +188,16 @@ def test_toxicity_weighs_clauses(spark):
     assert "blorg" in toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
 
 
+def test_adjacent_clauses_are_weighed_once():
+    grammar = toxicity.Grammar({})
+    # Two reported insults of half weight each.
+    assert grammar.score("The critic said it was trash. He said it was stupid.") == pytest.approx(1 - np.exp(-1.0))
+    weighed = []
+    grammar.clause_weight = lambda clause: weighed.append(clause) or 0.0
+    grammar.score("a fine day. it was trash.he is stupid! an idiot")
+    assert weighed == [" it was trash.", "he is stupid!", " an idiot"]
+
+
 def test_insults_of_a_rare_language_are_learned_and_copied_wording_is_not(spark):
     # The insults "gorblax" and "zamuvotirelo" are made up for the test.
     rows = [(f"{sentence(i, 9)} gorblax {sentence(-i, 9)}", 1) for i in range(1, 91)]
