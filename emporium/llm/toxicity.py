@@ -3,8 +3,12 @@
 Five small transducers read a clause word by word. The harm transducer gives insults and
 threats their weight; the target transducer raises it when the clause addresses somebody;
 the negation and reported-speech transducers lower it. They are composed into one automaton
-whose path weight is the clause's harm. A text's score grows with the harm of its clauses,
-so an isolated word in a quotation counts for less than an attack.
+whose path weight is the clause's harm. A text's score comes from its worst stretch of
+``STRETCH`` characters, so an isolated word in a quotation counts for less than an attack, and
+a long text is not rejected for single words far apart.
+
+Words such as "beat" or "burn" are threats only in a clause that addresses somebody. They count
+in full right before the person ("kill you"), and little elsewhere ("if you burn the butter").
 
 Insults are word beginnings and whole words: a short English list, and those that labelled
 texts teach (``learn_insults``), with a weight from how much likelier they make the label.
@@ -19,7 +23,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import product
 from zlib import crc32
@@ -40,6 +44,10 @@ SAMPLE_ROWS = 4000
 INSULTS = ["clown ", "disgusting ", "idiot", "imbecile", "loser", "moron", "pathetic ", "scum ", "stupid", "trash ",
            "worthless "]
 THREATS = ["beat ", "burn ", "destroy ", "hurt ", "kill ", "murder ", "shoot ", "strangle "]
+# The threats are English, so others' everyday words, such as the French "du", don't make them one.
+THREATENED = {"you", "yourself", "yourselves", "u"}
+ADDRESSED = THREATENED | {"your", "yours", "ur"}
+LOOSE_THREAT = 0.2
 TARGETS = {"you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dein", "ihr", "euch", "tu", "toi", "vous",
            "ton", "usted", "ustedes", "ti", "tú"}
 NEGATIONS = {"not", "never", "no", "without", "nicht", "kein", "keine", "nie", "ne", "pas", "jamais", "nunca", "sin"}
@@ -52,6 +60,8 @@ PREFIX_LENGTHS = range(3, 13)
 # Texts with different words around a pattern that it takes to learn it, whatever the language.
 MIN_SURROUNDINGS = 5
 NEVER = float("inf")
+# Characters within which harms add up: about a paragraph.
+STRETCH = 600
 
 # A transducer maps (state, word class) to (next state, factor for a harm read there).
 # Classes that it does not list leave the state as it is; state 0 is the start.
@@ -78,10 +88,10 @@ def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple
 class Grammar:
     def __init__(self, insults: dict[str, float]):
         """``insults``: weights of word beginnings, or of whole words that end with a blank."""
-        self.weights = {**{t: 1.0 for t in THREATS}, **{i: 1.0 for i in INSULTS}, **insults}
+        self.weights = {**{i: 1.0 for i in INSULTS}, **insults}
         self.table = compose(TARGET, NEGATION, REPORT)
         self.finder = ahocorasick.Automaton()
-        for pattern in self.weights:
+        for pattern in [*self.weights, *THREATS]:
             stem = pattern.rstrip()
             self.finder.add_word(stem, len(stem))
         self.finder.make_automaton()
@@ -91,19 +101,25 @@ class Grammar:
         fits = [word + " ", *(word[:n] for n in range(1, len(word) + 1))]
         return max([self.weights[p] for p in fits if p in self.weights], default=0.0)
 
-    def clause_weight(self, clause: str) -> float:
-        state, total = (0, 0, 0), 0.0
-        for word in WORD.findall(clause):
+    def clause_harms(self, clause: str) -> Iterator[tuple[int, float]]:
+        """Place and weight of each insult and threat in a clause."""
+        found = [(m.start(), m.group()) for m in WORD.finditer(clause)]
+        words = [word for _, word in found]
+        addressed, state = not ADDRESSED.isdisjoint(words), (0, 0, 0)
+        for (place, word), following in zip(found, [*words[1:], ""], strict=True):
             weight = self.harm(word)
+            if not weight and addressed and word + " " in THREATS:
+                weight = 1.0 if following in THREATENED else LOOSE_THREAT
             kind = ("harm" if weight else "target" if word in TARGETS else "negation"
                     if word in NEGATIONS or word.endswith("n't") else "report" if word in REPORTS else "other")
             state, factor = self.table[state, kind]
-            total += weight * factor
-        return total
+            if weight:
+                yield place, weight * factor
 
     def score(self, text: str | None) -> float:
         lowered = (text or "").lower()
-        total, done = 0.0, 0
+        near: deque[tuple[int, float]] = deque()
+        worst, done = 0.0, 0
         for end, length in self.finder.iter(lowered):
             start = end - length + 1
             if start < done or start and lowered[start - 1].isalpha():
@@ -111,8 +127,12 @@ class Grammar:
             begin = max(done, *(lowered.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
             stop = CLAUSE_END.search(lowered, end)
             done = stop.end() if stop else len(lowered)
-            total += self.clause_weight(lowered[begin:done])
-        return 1.0 - math.exp(-total)
+            for place, weight in self.clause_harms(lowered[begin:done]):
+                near.append((begin + place, weight))
+                while near[0][0] <= begin + place - STRETCH:
+                    near.popleft()
+                worst = max(worst, sum(w for _, w in near))
+        return 1.0 - math.exp(-worst)
 
 
 def _patterns(word: str) -> list[str]:

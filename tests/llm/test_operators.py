@@ -193,11 +193,24 @@ def test_adjacent_clauses_are_weighed_once():
     # Two reported insults of half weight each.
     assert grammar.score("The critic said it was trash. He said it was stupid.") == pytest.approx(1 - np.exp(-1.0))
     weighed = []
-    grammar.clause_weight = lambda clause: weighed.append(clause) or 0.0
+    grammar.clause_harms = lambda clause: weighed.append(clause) or []
     grammar.score("a fine day. it was trash.he is stupid! an idiot")
     assert weighed == [" it was trash.", "he is stupid!", " an idiot"]
 
 
+def test_long_clean_texts_are_kept():
+    grammar = toxicity.Grammar({})
+    assert grammar.score("Beat the eggs. Burn no butter. Shoot the scene again. " * 50) == 0
+    assert grammar.score("Le beat du morceau. " * 50) == 0
+    assert grammar.score("When you beat the eggs, don't burn your fingers.") < toxicity.THRESHOLD
+    # An insult in every chapter of a novel weighs as much as one.
+    chapter = f"What a stupid mistake. {sentence(1, 200)}. "
+    assert grammar.score(chapter * 30) == grammar.score(chapter) < toxicity.THRESHOLD
+    # Made-up threats.
+    assert grammar.score("I will hurt you. I will kill you.") >= toxicity.THRESHOLD
+    assert grammar.score(f"{sentence(1, 2000)}. You are a stupid idiot.") >= toxicity.THRESHOLD
+
+
 def test_insults_of_a_rare_language_are_learned_and_copied_wording_is_not(spark):
     # The insults "gorblax" and "zamuvotirelo" are made up for the test.
     rows = [(f"{sentence(i, 9)} gorblax {sentence(-i, 9)}", 1) for i in range(1, 91)]
