@@ -179,6 +179,13 @@ def test_recurring_lines_go_even_where_fields_vary(spark):
         assert (row.n_lines, row.n_dropped, row.kept_text) == (3, 1, f"{text[0]}\n{text[2]}")
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    names = "ash birch cedar elm fir hazel larch maple oak pine rowan yew".split()
+    rows = [(i, f"There is a {name} {name[::-1]}\n{sentence(i, 9)}") for i, name in enumerate(names)]
+    for row in line_templates.drop_template_lines(table(spark, rows)).collect():
+        assert (row.n_dropped, row.kept_text) == (0, dict(rows)[row.doc_id])
+
+
 def test_toxicity_weighs_clauses(spark):
     grammar = toxicity.Grammar({})
     scores = [grammar.score(t) for t in (
