@@ -186,6 +186,17 @@ def test_lines_that_only_begin_alike_stay(spark):
         assert (row.n_dropped, row.kept_text) == (0, dict(rows)[row.doc_id])
 
 
+def test_short_and_exactly_repeated_lines_go(spark):
+    rare = "Released under the terms of the old river licence"
+    rows = [(i, f"Home\n{sentence(i, 9)}\nPage {i}\n{i} 7\n你好世界\n12\n\n{rare if i < 3 else sentence(-i, 7)}") for i in range(12)]
+    copies = [(i, f"{sentence(50, 9)}\n{sentence(51, 9)}") for i in range(50, 65)]
+    found = {r.doc_id: r for r in line_templates.drop_template_lines(table(spark, rows + copies)).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        assert found[i].kept_text.split("\n") == [lines[1], lines[3], "12", ""] + lines[7:] * (i >= 3)
+    assert all(found[i].kept_text == text for i, text in copies)
+
+
 def test_toxicity_weighs_clauses(spark):
     grammar = toxicity.Grammar({})
     scores = [grammar.score(t) for t in (
