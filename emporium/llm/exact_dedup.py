@@ -44,11 +44,15 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
     refined = _refine(rows, "body", "length", "head", "full")
-    hashed = refined.select("id", F.coalesce("full", F.sha2(normalised_text("body"), 256)).alias("text_sha256"))
-    groups = hashed.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return hashed.join(groups, "text_sha256").select(
-        F.col("id").alias(id_column), "keep_id", "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    digest = F.coalesce("full", F.sha2(normalised_text("body"), 256)).alias("text_sha256")
+    hashed = refined.select("id", "full", digest)
+    groups = (hashed.filter("full is not null").groupBy(F.col("full").alias("text_sha256"))
+              .agg(F.min("id").alias("first"), F.count("*").alias("members")))
+    # Rows without a full hash are alone in their group; joining by the digest spreads them evenly.
+    keep = F.when(F.col("full").isNull(), F.col("id")).otherwise(F.col("first"))
+    return hashed.join(groups, "text_sha256", "left").select(
+        F.col("id").alias(id_column), keep.alias("keep_id"), F.coalesce("members", F.lit(1)).alias("group_size"),
+        F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -66,6 +66,14 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
 
 
+def test_only_rows_with_rivals_are_grouped_by_their_whole_text(spark, monkeypatch):
+    refine = exact_dedup._refine
+    # With the last level left out, nothing may be grouped.
+    monkeypatch.setattr(exact_dedup, "_refine", lambda *a: refine(*a).withColumn(a[-1], F.lit(None).cast("string")))
+    found = exact_dedup.copy_groups(table(spark, [(1, "a"), (2, "a")])).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(1, 1, 1), (2, 2, 1)}
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     start = [rng.getrandbits(64) for _ in range(60)]
