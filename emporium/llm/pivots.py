@@ -10,7 +10,7 @@ Queries and candidates are dealt to cells of bounded size, and every pair of cel
 task's work, so nothing grows with the table but the number of tasks.
 
 Defined cases: components become ``floor(256 * x)``; vectors that are null, or hold a null or
-non-finite component, or have another length than the first pivot, take no part; rows that
+non-finite component, or have another length than most in the table, take no part; rows that
 share an id count as one vector, the smallest in array order; a null id takes no part; ties go
 to the smaller id; an empty table gives an empty result; other columns are ignored.
 """
@@ -69,17 +69,17 @@ def top_scores(vectors: DataFrame, is_query, id_column: str = "vec_id", vector_c
     raw = F.col(vector_column)
     usable = (F.col(id_column).isNotNull() & raw.isNotNull() & (F.size(raw) > 0)
               & F.forall(raw, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    clean = (vectors.filter(usable)
+    schema = f"query_id long, {id_column} long, score long"
+    common = (vectors.filter(usable).groupBy(F.size(raw).alias("width")).count()
+              .orderBy(F.desc("count"), "width").first())
+    if not common:
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
+    clean = (vectors.filter(usable & (F.size(raw) == common["width"]))
              .select(F.col(id_column).cast("long").alias("id"), is_query.alias("is_query"),
                      F.transform(raw, lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("v"))
              .groupBy("id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query")))
     sample = clean.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").collect()
-    schema = f"query_id long, {id_column} long, score long"
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
-    width = len(sample[0]["v"])
-    pivots = choose_pivots(np.array([r["v"] for r in sample if len(r["v"]) == width]))
-    clean = clean.filter(F.size("v") == width)
+    pivots = choose_pivots(np.array([r["v"] for r in sample]))
     counts = clean.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
     n_cells = max(1, -(-counts["rows"] // CANDIDATES_PER_CELL))
     n_query_cells = max(1, -(-counts["queries"] // QUERIES_PER_CELL))

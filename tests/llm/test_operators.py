@@ -179,6 +179,15 @@ def test_pivot_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_pivot_search_takes_the_commonest_length(spark):
+    # More short vectors than one, so that some come first in any order of the ids.
+    rows = [(i, [1.0, float(i)] if i % 5 < 2 else [1.0, 2.0, float(i)]) for i in range(50)]
+    for shift in range(5):
+        moved = spark.createDataFrame([(i + 1000 * shift, v) for i, v in rows], "vec_id long, embedding array<double>")
+        found = pivots.top_scores(moved, F.col("vec_id") % 1000 == 49).collect()
+        assert [r.vec_id % 1000 for r in sorted(found, key=lambda r: r["rank"])] == [48, 47, 44, 43, 42]
+
+
 def test_recurring_lines_go_even_where_fields_vary(spark):
     rows = [(i, f"{sentence(i, 9)}\nPage served by host{i} in region {'abcdefgh'[i % 8] * 3} today\nunique words {sentence(-i, 6)}")
             for i in range(1, 31)]
