@@ -30,6 +30,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import exact_ids, with_id_type
+
 # Characters that the tokeniser's white-space class has; str.split() also splits at U+001C..U+001F.
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -185,8 +187,8 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "token_ids": [encoder.encode(t) for t in batch["text"]]})
 
-    return _rows(docs, id_column, text_column).mapInPandas(run, f"id {_type(docs, id_column)}, token_ids array<int>") \
-        .withColumnRenamed("id", id_column)
+    found = exact_ids(docs, id_column, text_column).fillna("", "text").mapInPandas(run, "id string, token_ids array<int>")
+    return with_id_type(found, docs, id_column)
 
 
 def decode(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
@@ -196,8 +198,8 @@ def decode(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id") -> Da
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "text": [encoder.decode(t) for t in batch["token_ids"]]})
 
-    return encoded.select(F.col(id_column).alias("id"), "token_ids") \
-        .mapInPandas(run, f"id {_type(encoded, id_column)}, text string").withColumnRenamed("id", id_column)
+    found = encoded.select(F.col(id_column).cast("string").alias("id"), "token_ids").mapInPandas(run, "id string, text string")
+    return with_id_type(found, encoded, id_column)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -220,13 +222,6 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, id_column: str = "doc_i
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
 
-    schema = f"id {_type(docs, id_column)}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _rows(docs, id_column, text_column).mapInPandas(run, schema).withColumnRenamed("id", id_column)
-
-
-def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-
-
-def _type(df: DataFrame, column: str) -> str:
-    return df.schema[column].dataType.simpleString()
+    schema = "id string, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    found = exact_ids(docs, id_column, text_column).fillna("", "text").mapInPandas(run, schema)
+    return with_id_type(found, docs, id_column)

@@ -26,6 +26,17 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def exact_ids(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id`` and ``text``, the id written as text: pandas would turn whole numbers with gaps into floats."""
+    return docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
+
+
+def with_id_type(found: DataFrame, docs: DataFrame, id_column: str) -> DataFrame:
+    """``found`` with its ``id`` named and typed like the id of ``docs`` again."""
+    kind = docs.schema[id_column].dataType
+    return found.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_column)
+
+
 def learning_row(id_column: str) -> Column:
     """True for rows that models may learn from: two thirds of the ids, chosen by CRC-32.
 

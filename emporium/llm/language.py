@@ -14,7 +14,6 @@ empty result; the result has fixed columns, so other input columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.common import exact_ids, with_id_type
+
 # Labelled texts of each language that training reads, and the characters taken from each.
 SAMPLE_ROWS = 400
 SAMPLE_CHARS = 200
 HIDDEN = 6
 STRETCH = 64
 LANES = 8192
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ class ByteTagger:
         sizes = np.zeros(len(texts), dtype=np.int64)
         rows, waiting, lanes = [], [], 0
         for row, text in enumerate(texts):
-            if text is None or not LETTER.search(text):
+            if text is None or not any(map(str.isalpha, text)):
                 continue
             body = text.encode("utf-8")
             sizes[row] = len(body)
@@ -196,6 +196,5 @@ def predict(docs: DataFrame, tagger: ByteTagger, id_column: str = "doc_id", text
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .mapInPandas(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column))
+    found = exact_ids(docs, id_column, text_column).mapInPandas(run, "id string, lang_pred string, score double")
+    return with_id_type(found, docs, id_column)

@@ -14,8 +14,8 @@ Large groups of near copies would meet in full under every key. They are first j
 through one hub per key; after that only fingerprints of different groups are compared.
 
 Defined cases: a null text counts as empty; texts without words have fingerprint 0, which
-links like any other; repeated rows belong to one group; a group whose ids are all null has
-a null id; an empty table gives an empty result; other columns are kept by
+links like any other; repeated rows belong to one group, and one of them stays; a null id is
+the last of its group, and a group whose ids are all null has a null id; an empty table gives an empty result; other columns are kept by
 ``drop_near_copies`` and ignored by ``near_copy_groups``.
 """
 
@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import free_name
+from emporium.llm.common import exact_ids, free_name
 from emporium.llm.components import connected_components
 from emporium.session import checkpoint_dir
 
@@ -137,15 +137,15 @@ def _with_keys(prints: DataFrame, nearest_only: bool) -> DataFrame:
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per text: ``id`` and ``print``, the fingerprint as a signed number."""
+    """One row per text: ``id``, ``print``, the fingerprint as a signed number, and ``mark``, a hash of the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "print": prints.view(np.int64)})
+            yield pd.DataFrame({"id": batch["id"], "print": prints.view(np.int64), "mark": batch["mark"]})
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .mapInPandas(run, f"id {kind}, print long")
+    found = (exact_ids(docs, id_column, text_column).withColumn("mark", F.xxhash64("text"))
+             .mapInPandas(run, "id string, print long, mark long"))
+    return found.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType))
 
 
 def linked_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -181,26 +181,36 @@ def linked_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
             .select("print", F.coalesce("merged", "component").alias("component")))
 
 
+def _components(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Of the rows of ``fingerprints``: each ``print`` with its ``component``, and each component's first row."""
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "mark")
+    prints = rows.groupBy("print").agg(F.count("*").alias("n"), F.min(row).alias("first"))
+    members = prints.join(linked_prints(prints.select("print", "n"), max_distance), "print").select("print", "component", "first")
+    return members, members.groupBy("component").agg(F.min("first").alias("kept")).select(
+        "component", "kept.id", "kept.mark")
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per text: id, ``fingerprint`` (16 hex digits) and ``component_id``, the group's smallest id."""
     checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
-    prints = rows.groupBy("print").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    linked = linked_prints(prints.select("print", "n"), max_distance)
-    members = prints.join(linked, "print").select("print", "component", "first")
-    names = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = members.join(names, "component").select("print", "component_id")
+    members, firsts = _components(rows, max_distance)
+    named = members.join(firsts, "component").select("print", F.col("id").alias("component_id"))
     return rows.join(named, "print").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one row of each group, the one with the smallest id, all columns unchanged."""
-    mark = free_name(docs, "_kept")
-    kept = (near_copy_groups(docs, id_column, text_column, shingle_words, max_distance)
-            .filter(F.col(id_column).eqNullSafe(F.col("component_id")))
-            .select(F.col(id_column).alias(mark)).distinct())
-    same = F.col(id_column).eqNullSafe(F.col(mark))
-    return docs.join(kept, same, "left_semi")
+    """``docs`` with one row of each group, the one with the smallest id, all columns unchanged.
+
+    Of rows that share this id, the one whose text has the smallest hash stays; of rows equal in both, any one.
+    """
+    checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
+    kept_id, kept_mark, mark = (free_name(docs, f"_{n}") for n in ("kept_id", "kept_mark", "mark"))
+    firsts = _components(rows, max_distance)[1].select(F.col("id").alias(kept_id), F.col("mark").alias(kept_mark))
+    same = F.col(id_column).eqNullSafe(F.col(kept_id)) & (F.col(mark) == F.col(kept_mark))
+    return (docs.withColumn(mark, F.xxhash64(text_column)).join(firsts, same, "left_semi")
+            .dropDuplicates([id_column, mark]).drop(mark))

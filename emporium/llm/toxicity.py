@@ -30,15 +30,15 @@ from zlib import crc32
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.common import free_name
 from emporium.session import checkpoint_dir
 
 THRESHOLD = 0.7
-# Labelled texts read for learning insults, of either label.
-SAMPLE_ROWS = 4000
+# Labelled texts read for learning insults, both labels in their natural proportion.
+SAMPLE_ROWS = 30_000
 
 # Whole words are written with a final blank; others match the beginning of a word.
 INSULTS = ["clown ", "disgusting ", "idiot", "imbecile", "loser", "moron", "pathetic ", "scum ", "stupid", "trash ",
@@ -59,6 +59,8 @@ CLAUSE_END = re.compile(r"[.!?;:\n]")
 PREFIX_LENGTHS = range(3, 13)
 # Texts with different words around a pattern that it takes to learn it, whatever the language.
 MIN_SURROUNDINGS = 5
+# Highest chance that any neutral pattern at all is learned.
+MAX_CHANCE = 0.01
 NEVER = float("inf")
 # Characters within which harms add up: about a paragraph.
 STRETCH = 600
@@ -150,6 +152,23 @@ def _surroundings(text: str, patterns: set[str]) -> dict[str, int]:
     return found
 
 
+def surprise(share: float, usual: float) -> float:
+    """How much each text with a pattern speaks against chance, if ``usual`` is the label's share overall.
+
+    This is the relative entropy of the two shares: by Chernoff's bound, ``n`` texts reach
+    ``share`` by chance at most ``exp(-n * surprise)`` of the time.
+    """
+    if share <= usual:
+        return 0.0
+    rest = (1 - share) * math.log((1 - share) / (1 - usual)) if share < 1 else 0.0
+    return share * math.log(share / usual) + rest
+
+
+def needed_evidence(patterns: int) -> float:
+    """The sum of surprise at which none of so many neutral patterns is expected to pass."""
+    return math.log(max(patterns, 1) / MAX_CHANCE)
+
+
 def learn_insults(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
                   max_patterns: int = 100_000) -> dict[str, float]:
     """Word beginnings and words that occur almost only in texts labelled 1, with weights up to 1.
@@ -159,6 +178,9 @@ def learn_insults(labelled: DataFrame, text_column: str = "text", label_column:
     share over 90 % and at least ``MIN_SURROUNDINGS`` toxic texts that differ in the words around
     it. So the insults of a rare language are learned beside those of a frequent one, and the
     wording of a text with many near copies is not taken for an insult.
+
+    It also takes so many such texts that chance can't explain them: the more common the label is
+    in the sample, and the more patterns are tried, the more evidence a pattern needs.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
@@ -172,10 +194,16 @@ def learn_insults(labelled: DataFrame, text_column: str = "text", label_column:
     checkpoint_dir(labelled.sparkSession)
     rows = labelled.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).distinct().checkpoint()
+    toxic_texts, all_texts = rows.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    if not toxic_texts:
+        return {}
     counted = (rows.mapInPandas(count, "pattern string, n long, label int").groupBy("pattern")
-               .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("all")))
-    likely = {r["pattern"] for r in counted.filter((F.col("toxic") >= MIN_SURROUNDINGS) & F.expr("toxic > 0.9 * all"))
+               .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("all"))
+               .filter(F.col("toxic") >= MIN_SURROUNDINGS).checkpoint())
+    evidence = needed_evidence(counted.count())
+    shares = {r["pattern"]: r["toxic"] / r["all"] for r in counted.filter("toxic > 0.9 * all")
               .orderBy(F.desc("toxic"), F.length("pattern"), "pattern").limit(max_patterns).collect()}
+    likely = {p for p, share in shares.items() if surprise(share, toxic_texts / all_texts) > 0}
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +212,8 @@ def learn_insults(labelled: DataFrame, text_column: str = "text", label_column:
 
     found = (rows.filter("label = 1").select("text").mapInPandas(surroundings, "pattern string, around long").distinct()
              .groupBy("pattern").count().filter(F.col("count") >= MIN_SURROUNDINGS).collect())
-    texts = {r["pattern"]: r["count"] for r in found}
+    texts = {r["pattern"]: r["count"] for r in found
+             if r["count"] * surprise(shares[r["pattern"]], toxic_texts / all_texts) >= evidence}
     # A longer pattern that occurs in nearly the same texts says more exactly what was meant.
     widened = {p[:-1] for p, n in texts.items() if n >= 0.9 * texts.get(p[:-1], NEVER)}
     learned: dict[str, float] = {}
@@ -196,37 +225,33 @@ def learn_insults(labelled: DataFrame, text_column: str = "text", label_column:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     label_column: str = "toxic", rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Texts of up to ``rows`` labelled ids of either label, chosen by a hash of the id."""
-    order = F.xxhash64(id_column), F.col(id_column)
-    chosen = [labels.filter(F.col(label_column) == value).select(id_column, label_column).orderBy(*order).limit(rows)
-              for value in (1, 0)]
-    # At most 2 * rows narrow rows, so the texts stay where they are.
-    return docs.select(id_column, text_column).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_column)
+    """Texts of up to ``rows`` labelled ids, chosen by a hash of the id whatever their label."""
+    chosen = (labels.filter(F.col(label_column).isin(0, 1)).select(id_column, label_column)
+              .orderBy(F.xxhash64(id_column), id_column, label_column).limit(rows))
+    # At most ``rows`` narrow rows, so the texts stay where they are.
+    return docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)
+
+
+def _scores(texts: Column, insults: dict[str, float]) -> Column:
+    grammar: list[Grammar] = []
+
+    @F.pandas_udf("double")
+    def text_score(batch: pd.Series) -> pd.Series:
+        if not grammar:
+            grammar.append(Grammar(insults))
+        return pd.Series([grammar[0].score(t) for t in batch], dtype="float64")
+
+    return text_score(texts)
 
 
 def score(docs: DataFrame, insults: dict[str, float], id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """One row per text: id and ``score`` from 0 to 1."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grammar = Grammar(insults)
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "score": [grammar.score(t) for t in batch["text"]]})
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .mapInPandas(run, f"id {kind}, score double").withColumnRenamed("id", id_column))
+    return docs.select(id_column, _scores(F.col(text_column), insults).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, insults: dict[str, float], text_column: str = "text",
                threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more."""
-    grammar: list[Grammar] = []
-
-    @F.pandas_udf("double")
-    def text_score(texts: pd.Series) -> pd.Series:
-        if not grammar:
-            grammar.append(Grammar(insults))
-        return pd.Series([grammar[0].score(t) for t in texts], dtype="float64")
-
     name = free_name(docs, "_score")
-    return docs.withColumn(name, text_score(text_column)).filter(F.col(name) < threshold).drop(name)
+    return docs.withColumn(name, _scores(F.col(text_column), insults)).filter(F.col(name) < threshold).drop(name)

@@ -42,6 +42,8 @@ CHUNK = 1 << 20
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    if path.startswith("s3a:"):  # Spark's name for S3
+        path = path.replace("s3a:", "s3:", 1)
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
@@ -54,11 +56,14 @@ def with_roles(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     """
     payload = F.encode(F.coalesce(F.col(payload_column), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
+    long_enough = F.length("payload") >= MIN_REVISIT_BYTES
     rows = rows.withColumn("digest", F.sha1("payload"))
-    stored = (rows.filter(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
-              .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").select("digest", "stored"))
-    return rows.join(stored, "digest", "left").select(
-        "id", "url", "payload", "digest", F.when(F.col("stored") != F.col("id"), F.col("stored")).alias("refers_to"))
+    stored = (rows.filter(long_enough).groupBy(F.col("digest").alias("key"))
+              .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").select("key", "stored"))
+    # Short payloads match nothing, so their rows are spread by their ids.
+    spread = F.coalesce(F.col("id").cast("string"), "url", F.lit(""))
+    return rows.withColumn("key", F.when(long_enough, F.col("digest")).otherwise(spread)).join(stored, "key", "left").select(
+        "id", "url", "payload", "digest", F.when(~F.col("stored").eqNullSafe(F.col("id")), F.col("stored")).alias("refers_to"))
 
 
 def _record(row) -> Iterator[bytes]:

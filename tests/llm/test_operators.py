@@ -74,6 +74,33 @@ def test_only_rows_with_rivals_are_grouped_by_their_whole_text(spark, monkeypatc
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(1, 1, 1), (2, 2, 1)}
 
 
+def test_one_of_several_equal_rows_stays(spark):
+    found = exact_dedup.copy_groups(table(spark, [(5, "a b"), (5, "a b"), (7, "a  b"), (8, "c")])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (5, 5, 3, False), (5, 5, 3, True), (7, 5, 3, False), (8, 8, 1, True)]
+
+
+BIG = 2 ** 60 + 1
+
+
+@pytest.mark.parametrize("name", ["toxicity", "language", "bpe", "near_copy_groups", "drop_near_copies", "copy_groups"])
+def test_large_ids_stay_exact_beside_null_ones(spark, name):
+    rows = table(spark, [(BIG, sentence(1, 30)), (None, sentence(2, 30)), (7, sentence(3, 30))]).coalesce(1)
+    assert {r.doc_id for r in OPERATORS[name](rows).collect()} == {BIG, None, 7}
+
+
+def test_near_copies_are_selected_by_row(spark):
+    near, other = [f"{sentence(1, 400)} end{i}" for i in range(3)], sentence(9, 60)
+
+    def kept(rows):
+        return sorted((r.doc_id is None, r.doc_id, r.text == other) for r in simhash.drop_near_copies(table(spark, rows)).collect())
+
+    assert kept([(5, t) for t in near]) == [(False, 5, False)]
+    assert kept([(1, near[0]), (2, near[1]), (2, other)]) == [(False, 1, False), (False, 2, True)]
+    assert kept([(1, near[0]), (None, near[1]), (None, other)]) == [(False, 1, False), (True, None, True)]
+    assert kept([(3, near[0]), (3, near[0])]) == [(False, 3, False)]
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     start = [rng.getrandbits(64) for _ in range(60)]
@@ -165,6 +192,14 @@ def test_archives_return_every_page(spark, scratch_dir):
         assert row.payload is None if revisit else bytes(row.payload) == body
 
 
+def test_pages_without_an_id_revisit_equal_ones(spark):
+    page = "<p>made up</p>" * 200
+    rows = spark.createDataFrame([(9, "http://a", page), (None, "http://b", page), (3, "http://c", "x"), (None, None, "x")],
+                                 "page_id long, url string, html string")
+    assert {(r.id, r.url, r.refers_to) for r in warc.with_roles(rows).collect()} == {
+        (9, "http://a", None), (None, "http://b", 9), (3, "http://c", None), (None, None, None)}
+
+
 def test_pivot_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)).round(1)
@@ -250,12 +285,26 @@ def test_insults_of_a_rare_language_are_learned_and_copied_wording_is_not(spark)
     # The insults "gorblax" and "zamuvotirelo" are made up for the test.
     rows = [(f"{sentence(i, 9)} gorblax {sentence(-i, 9)}", 1) for i in range(1, 91)]
     rows += [(f"{sentence(i, 9)} zamuvotirelo{'aeiou'[i % 5]} {sentence(-i, 9)}", 1) for i in range(200, 208)]
-    rows += [(f"{sentence(i, 20)}", 0) for i in range(300, 400)]
+    rows += [(f"{sentence(i, 20)}", 0) for i in range(300, 2300)]
     rows += [(f"a plimsa dratuk wellon {i}", 1) for i in range(40)] + [("one quennit text", 1)] * 40
     learned = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
     assert set(learned) == {"gorblax ", "zamuvotirelo"}
 
 
+def test_no_neutral_word_is_learned_when_half_of_the_texts_are_toxic(spark):
+    # The insult "gorblax" is made up for the test; all other words are as common in both halves.
+    words = [f"{a}{b}{c}" for a in ("bel", "dor", "fim", "gan") for b in ("ka", "lo", "mi", "ru") for c in "abcdefghijklmnop"]
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices(words, k=9) + ["gorblax"] * (i % 2) + rng.choices(words, k=3)), i % 2) for i in range(400)]
+    assert set(toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))) == {"gorblax "}
+
+
+def test_texts_without_letters_have_no_language():
+    tagger = language.ByteTagger(["a", "b"])
+    assert [label for label, _ in tagger.label(["5½", "² ³", "", None, "漢"])][:4] == ["und"] * 4
+    assert tagger.label(["漢"])[0][0] in ("a", "b")
+
+
 def test_language_network_learns_held_out_texts(spark):
     syllables = {"aa": "ka lo mi tu re", "bb": "schr ung pfl eit kn"}
 
