@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, exact_dedup, language, packing, pivots, simhash, substring_dedup, toxicity, warc
+from emporium.llm import bpe, credentials, exact_dedup, language, packing, pivots, simhash, substring_dedup, toxicity, warc
 from emporium.llm import line_templates as templates
 from emporium.llm.common import learning_row, read_table
 from emporium.session import checkpoint_dir
@@ -76,6 +76,12 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return pivots.top_scores(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold secrets, by fixed patterns and by the formats inferred from what these find."""
+    docs = read_table(spark, source_dir, "documents")
+    return credentials.span_report(credentials.find_secrets(docs, credentials.learn_formats(docs)))
+
+
 def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the archives of all pages hold, after being stored, normalised and read back."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
