@@ -1,4 +1,4 @@
-"""Exact nearest vectors by inner product, with candidates ruled out through pivots.
+"""Exact nearest vectors by inner product, with candidates ruled out through a table of pivot distances.
 
 The distances of every vector to a few pivots are computed once. By the triangle inequality
 the distance between query and candidate is at least the largest difference of their
@@ -6,110 +6,65 @@ distances to a pivot, and with both lengths known this bounds the inner product
 Candidates are scored in the order of their bounds, and a query is done when its k-th best
 score beats every bound that is left.
 
-Queries and candidates are dealt to cells of bounded size, and every pair of cells is one
-task's work, so nothing grows with the table but the number of tasks.
+``vector_search`` deals the candidates to cells of near vectors, rules out whole cells for a query in the
+same way, and streams the queries past the table of each piece.
 
-Defined cases: components become ``floor(256 * x)``; vectors that are null, or hold a null or
-non-finite component, or have another length than most in the table, take no part; rows that
-share an id count as one vector, the smallest in array order; a null id takes no part; ties go
-to the smaller id; an empty table gives an empty result; other columns are ignored.
+Defined cases: components become ``floor(256 * x)``; vectors that are null or empty, or hold a null
+or non-finite component, take no part, and neither do rows with a null id; vectors of different lengths
+raise an error; rows that share an id are candidates and queries of their own; ties go to the smaller
+id; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.vector_search import ANY, SAMPLE_ROWS, Best, Cells, Vectors, distances, far_points, whole_vectors
+
 N_PIVOTS = 32
-PIVOT_SAMPLE = 1000
-CANDIDATES_PER_CELL = 8192
-QUERIES_PER_CELL = 1024
 STEP = 256
 
 
-def choose_pivots(sample: np.ndarray, n: int = N_PIVOTS) -> np.ndarray:
-    """Vectors of the sample that lie far apart: each next one is farthest from those before."""
-    chosen = [0]
-    far = np.linalg.norm(sample - sample[0], axis=1)
-    while len(chosen) < min(n, len(sample)) and far.max() > 0:
-        chosen.append(int(far.argmax()))
-        far = np.minimum(far, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-    return sample[chosen]
+class PivotTable:
+    """Distances of the vectors of one piece to its pivots. Called with queries, it fills in their best answers."""
 
+    def __init__(self, vectors: Vectors):
+        self.vectors = vectors
+        self.pivots = far_points(vectors.v[::-(-len(vectors.v) // SAMPLE_ROWS)], N_PIVOTS)
+        self.table = distances(vectors.v, self.pivots)
+        self.lengths = (vectors.v ** 2).sum(axis=1)
 
-def search_cell(queries: np.ndarray, query_ids: np.ndarray, query_distances: np.ndarray, vectors: np.ndarray,
-                ids: np.ndarray, distances: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """The k best (query id, vector id, score) for each query among one cell's candidates."""
-    lengths, found = (vectors ** 2).sum(axis=1), []
-    for query, query_id, to_pivots in zip(queries, query_ids, query_distances, strict=True):
-        apart = np.abs(distances - to_pivots).max(axis=1)
+    def bounds(self, length: float, to_pivots: np.ndarray) -> np.ndarray:
+        """The highest inner product that each vector can have with one of this squared length."""
+        apart = np.abs(self.table - to_pivots).max(axis=1)
         # Rounding in the distances must not push a bound below the true score.
-        bound = (lengths + query @ query - apart ** 2) / 2 + 1e-6 * (lengths + query @ query) + 1
-        bound[ids == query_id] = -np.inf
-        order = np.argsort(-bound)
-        best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for at in range(0, len(order), STEP):
-            part = order[at:at + STEP]
-            if len(best) == k and bound[part[0]] < best[-1] or bound[part[0]] == -np.inf:
-                break
-            part = part[bound[part] > -np.inf]
-            best = np.concatenate([best, vectors[part] @ query])
-            best_ids = np.concatenate([best_ids, ids[part]])
-            top = np.lexsort((best_ids, -best))[:k]
-            best, best_ids = best[top], best_ids[top]
-        found += [(query_id, i, int(s)) for i, s in zip(best_ids, best, strict=True)]
-    return found
-
-
-def top_scores(vectors: DataFrame, is_query, id_column: str = "vec_id", vector_column: str = "embedding",
+        return (self.lengths + length - apart ** 2) / 2 + 1e-6 * (self.lengths + length) + 1
+
+    def __call__(self, best: Best) -> None:
+        found = [best.found]
+        lengths, to_pivots = (best.asked.v ** 2).sum(axis=1), distances(best.asked.v, self.pivots)
+        for q in range(len(lengths)):
+            own = Best(best.asked.take(slice(q, q + 1)), best.k)
+            bound = self.bounds(lengths[q], to_pivots[q])
+            left = np.flatnonzero(bound >= own.low[0])
+            left = left[np.argsort(-bound[left])]
+            for at in range(0, len(left), STEP):
+                if bound[left[at]] < own.low[0]:
+                    break
+                own.score(np.zeros(1, dtype=np.int64), self.vectors, left[at:at + STEP])
+            found.append((own.found[0] + q, *own.found[1:]))
+        best.found = tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def top_scores(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding",
                k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, the candidate's id and ``score`` for the rows that ``is_query`` selects."""
-    raw = F.col(vector_column)
-    usable = (F.col(id_column).isNotNull() & raw.isNotNull() & (F.size(raw) > 0)
-              & F.forall(raw, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    schema = f"query_id long, {id_column} long, score long"
-    common = (vectors.filter(usable).groupBy(F.size(raw).alias("width")).count()
-              .orderBy(F.desc("count"), "width").first())
-    if not common:
-        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
-    clean = (vectors.filter(usable & (F.size(raw) == common["width"]))
-             .select(F.col(id_column).cast("long").alias("id"), is_query.alias("is_query"),
-                     F.transform(raw, lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("v"))
-             .groupBy("id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query")))
-    sample = clean.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").collect()
-    pivots = choose_pivots(np.array([r["v"] for r in sample]))
-    counts = clean.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
-    n_cells = max(1, -(-counts["rows"] // CANDIDATES_PER_CELL))
-    n_query_cells = max(1, -(-counts["queries"] // QUERIES_PER_CELL))
-
-    @F.pandas_udf("array<double>")
-    def to_pivots(column: pd.Series) -> pd.Series:
-        if not len(column):
-            return pd.Series([], dtype=object)
-        block = np.stack(column.to_numpy())
-        return pd.Series(list(np.linalg.norm(block[:, None, :] - pivots[None, :, :], axis=2)))
-
-    measured = clean.withColumn("d", to_pivots("v"))
-    cell = F.pmod(F.xxhash64("id"), F.lit(n_cells))
-    query_cell = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_query_cells))
-
-    def every(n: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-    candidates = measured.select("id", "v", "d", cell.alias("cell"), every(n_query_cells).alias("query_cell"))
-    queries = measured.filter("is_query").select("id", "v", "d", query_cell.alias("query_cell"), every(n_cells).alias("cell"))
-
-    def search(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", id_column, "score"]
-        if not len(asked) or not len(given):
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
-        found = search_cell(np.stack(asked["v"]), asked["id"].to_numpy(), np.stack(asked["d"]),
-                            np.stack(given["v"]), given["id"].to_numpy(), np.stack(given["d"]), k)
-        return pd.DataFrame(found, columns=columns)
-
-    best = (queries.groupBy("cell", "query_cell").cogroup(candidates.groupBy("cell", "query_cell"))
-            .applyInPandas(search, schema))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_column))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", id_column, "score")
+    rows = whole_vectors(vectors, id_column, vector_column, F.lit(0), is_query)
+    queries, every = rows.filter("asks"), float("inf")
+    asked = queries.select(F.col("row").alias("number"), "row", "label", F.lit(ANY).cast("long").alias("accepts"),
+                           F.lit(-every).alias("low"), F.lit(every).alias("high"), "v")
+    return (Cells(rows).search(asked, PivotTable, k)
+            .join(queries.select(F.col("row").alias("number"), F.col("id").alias("query_id")), "number")
+            .select("query_id", "rank", F.col("found_id").alias(id_column), "score"))

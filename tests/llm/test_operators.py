@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm import (bpe, exact_dedup, language, line_templates, packing, pivots, simhash, substring_dedup, toxicity,
-                          warc)
+                          vector_search, warc)
 
 SCHEMA = "doc_id long, text string, count int, length string, _block int"
 
@@ -214,13 +214,27 @@ def test_pivot_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-def test_pivot_search_takes_the_commonest_length(spark):
-    # More short vectors than one, so that some come first in any order of the ids.
-    rows = [(i, [1.0, float(i)] if i % 5 < 2 else [1.0, 2.0, float(i)]) for i in range(50)]
-    for shift in range(5):
-        moved = spark.createDataFrame([(i + 1000 * shift, v) for i, v in rows], "vec_id long, embedding array<double>")
-        found = pivots.top_scores(moved, F.col("vec_id") % 1000 == 49).collect()
-        assert [r.vec_id % 1000 for r in sorted(found, key=lambda r: r["rank"])] == [48, 47, 44, 43, 42]
+def test_pivot_search_keeps_rows_that_share_an_id(spark):
+    schema = "vec_id long, embedding array<double>, row int"
+    rows = [(0, [1.0, 1.0], 0), (7, [1.0, 0.0], 0), (7, [2.0, 2.0], 0), (8, [1.5, 1.0], 0), (None, [9.0, 9.0], 0)]
+    found = pivots.top_scores(spark.createDataFrame(rows, schema), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 7, 262144), (0, 2, 8, 163840), (0, 3, 7, 65536)]
+    assert pivots.top_scores(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
+
+
+def test_pivot_search_refuses_vectors_of_different_lengths(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="between 1 and 2 components"):
+        pivots.top_scores(rows, F.col("vec_id") == 1)
+
+
+def test_pivot_bounds_rule_out_far_vectors_without_scoring_them():
+    rng = np.random.default_rng(1)
+    v = np.floor(np.concatenate([rng.normal(0, 3, (900, 4)), rng.normal(0, 3, (100, 4)) + 5000]))
+    n = np.arange(1000)
+    found = pivots.PivotTable(vector_search.Vectors(n, n, n * 0, v))
+    scores, bounds = v @ v[950], found.bounds(v[950] @ v[950], vector_search.distances(v[950:951], found.pivots)[0])
+    assert (bounds >= scores).all() and (bounds[:900] < np.sort(scores)[-6]).all()
 
 
 def test_recurring_lines_go_even_where_fields_vary(spark):
