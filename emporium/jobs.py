@@ -326,6 +326,12 @@ def resume_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(spark, source_dir)
 
 
+def incremental_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the models of a first load, merge a later batch into them and report the monthly scorecard."""
+    from emporium.plans.live import incremental_build as run
+    return run(spark, source_dir)
+
+
 def incremental_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium.plans.incremental import incremental_customer_merge as run
     return run(spark, source_dir)
@@ -345,10 +351,8 @@ def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the orders file to completion and return the per-day table."""
     from emporium import streaming
     log, ckpt = _stream_run(spark, "daily_orders")
-    items = _m(spark, source_dir).stg_items
-    streaming.run_daily_orders(spark, source_path(source_dir, "purchases"), items, log, ckpt) \
-        .awaitTermination()
-    return streaming.daily_orders_table(spark, log)
+    streaming.run_daily_orders(spark, source_path(source_dir, "purchases"), log, ckpt).awaitTermination()
+    return streaming.daily_orders_table(spark, log, _m(spark, source_dir).stg_items)
 
 
 def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:

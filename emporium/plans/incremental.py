@@ -12,14 +12,15 @@ people in it, not with the whole table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import intermediate, star
 from emporium.plans.models import Models
-from emporium.plans.schema import shape
 from emporium.sources import storage
+from emporium.sources.changes import ChangingTable
 
 MERGE_CUTOFF = dt.datetime(2018, 6, 1)
 
@@ -32,13 +33,9 @@ def dim_customers_from(stg_customers: DataFrame, stg_orders: DataFrame, stg_item
     return star.dim_customers(dedup, history)
 
 
-def merge_customer_batch(stored: DataFrame, stg_customers: DataFrame, old_orders: DataFrame,
-                         old_items: DataFrame, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
-    """The stored dimension after merging ``new_orders`` (and their items) into it.
-
-    People whose records appear in the batch are recomputed from all their records and
-    orders; everyone else keeps their stored row.  Each person appears once.
-    """
+def touched_customers(stg_customers: DataFrame, old_orders: DataFrame, old_items: DataFrame, new_orders: DataFrame,
+                      new_items: DataFrame) -> DataFrame:
+    """Dimension rows of the people whose records appear in ``new_orders``, from all their records and orders."""
     touched = (new_orders.select("customer_id").distinct()
                .join(stg_customers.select("customer_id", "customer_unique_id"), on="customer_id", how="inner")
                .select("customer_unique_id").distinct())
@@ -49,9 +46,7 @@ def merge_customer_batch(stored: DataFrame, stg_customers: DataFrame, old_orders
     order_ids = orders.select("order_id")
     items = (old_items.join(order_ids, on="order_id", how="left_semi")
              .unionByName(new_items.join(order_ids, on="order_id", how="left_semi")))
-    refreshed = dim_customers_from(records, orders, items)
-    untouched = stored.join(touched, on="customer_unique_id", how="left_anti")
-    return shape(untouched.unionByName(refreshed), star.DIM_CUSTOMERS)
+    return dim_customers_from(records, orders, items)
 
 
 def incremental_customer_merge(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -59,11 +54,9 @@ def incremental_customer_merge(spark: SparkSession, source_dir: str, root: str |
     """Build the dimension from orders before ``cutoff``, store it, then merge the rest in.
 
     Orders purchased at or after the cutoff, or with no purchase time, form the later
-    batch.  The initial table and the merged one are written to separate folders so the
-    merge never overwrites the table it reads; the catalog entry is then pointed at the
-    merged folder.
+    batch.  Only the rows of the people in it are written; the stored ones stay where they are.
     """
-    root = (root or storage.output_root(spark)).rstrip("/")
+    root = root or f"{storage.output_root(spark)}/merges/{uuid.uuid4().hex}"
     m = Models(spark, source_dir)
     ts = F.col("order_purchase_timestamp")
     early = ts < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -72,14 +65,9 @@ def incremental_customer_merge(spark: SparkSession, source_dir: str, root: str |
     old_items = m.stg_items.join(old_orders.select("order_id"), on="order_id", how="left_semi")
     new_items = m.stg_items.join(new_orders.select("order_id"), on="order_id", how="left_semi")
 
-    initial_path = f"{root}/dims/dim_customers_initial"
-    dim_customers_from(m.stg_customers, old_orders, old_items).write.mode("overwrite").parquet(initial_path)
-    stored = spark.read.parquet(initial_path)
-
-    merged_path = f"{root}/dims/dim_customers_merged"
-    merge_customer_batch(stored, m.stg_customers, old_orders, old_items, new_orders, new_items) \
-        .write.mode("overwrite").parquet(merged_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS dims LOCATION '{root}/dims'")
-    spark.sql("DROP TABLE IF EXISTS dims.dim_customers_incremental")
-    spark.sql(f"CREATE TABLE dims.dim_customers_incremental USING parquet LOCATION '{merged_path}'")
-    return spark.read.parquet(merged_path)
+    table = ChangingTable(spark, f"{root}/dims/dim_customers", star.DIM_CUSTOMERS, "customer_unique_id")
+    table.write(dim_customers_from(m.stg_customers, old_orders, old_items), 0, whole=True)
+    table.write(touched_customers(m.stg_customers, old_orders, old_items, new_orders, new_items), 1)
+    spark.sql("CREATE DATABASE IF NOT EXISTS live_dims")
+    table.publish("live_dims.dim_customers_incremental")
+    return table.read()

@@ -21,6 +21,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
 
 
+def completed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a Spark job finished writing."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [folder.getName() for folder in folders if fs.exists(done(folder, "_SUCCESS"))]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def output_root(spark: SparkSession, name: str = "emporium") -> str:
     """Default location for stored tables: a folder under the session's warehouse, which a cluster must share."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")

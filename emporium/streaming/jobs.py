@@ -4,8 +4,7 @@ Every job reads its feed with a declared schema (streaming sources never infer o
 keeps its output current through a checkpointed query, and exposes the current table
 as a DataFrame.  Late rows are never dropped: there is no watermark, because every
 output key (a day, an order) must stay open to updates.  Reviews and payments keep state
-per order and store one current row for each; order days are logged per micro-batch and
-merged when read.
+per order, and a micro-batch stores the rows of the orders it changed.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions import score_to_int
+from emporium.functions import flag, score_to_int
 from emporium.plans.schema import shape
 from emporium.sources import storage
+from emporium.sources.changes import ChangingTable
 from emporium.sources.raw import SCHEMAS, conform
-from emporium.streaming.log import read_log, write_batches
-from emporium.streaming.table import keep_current, read_current
+from emporium.streaming.table import keep_current
 
 STREAM_DAILY_ORDERS = "order_day date, orders_count bigint, delivered_orders bigint, items_value decimal(38,2)"
 STREAM_LATEST_REVIEW = ("order_id string, review_id string, review_score int, review_creation_date timestamp_ntz, "
@@ -26,8 +25,7 @@ STREAM_LATEST_REVIEW = ("order_id string, review_id string, review_score int, re
 STREAM_ORDER_PAYMENT_TOTALS = ("order_id string, total_payment_value decimal(28,2), payment_types_count bigint, "
                                "payment_installments_max int, payment_transactions_count bigint")
 
-_DAILY_LOG = ("order_day date, orders_count bigint, delivered_orders bigint, price_sum decimal(38,2), "
-              "freight_sum decimal(38,2), batch_id long")
+_DAILY_LOG = "order_id string, order_day date, is_delivered boolean"
 
 
 # Files taken into one micro-batch at most, so a backlog after downtime is split into
@@ -54,35 +52,24 @@ def read_feed(spark: SparkSession, folder: str, source: str, file_glob: str | No
 
 
 # ---- orders per day ----------------------------------------------------------------------
-def run_daily_orders(spark: SparkSession, purchases_path: str, order_items: DataFrame, log_path: str,
-                     checkpoint: str, available_now: bool = True, file_glob: str | None = None):
-    """Keep per-purchase-day order counts and item value current from a stream of orders.
-
-    ``order_items`` is a static table.  It is rolled up to one row per order once per
-    micro-batch, restricted to the batch's orders by a semi-join, so a batch reads only
-    the item totals it needs.
-    """
-    def reduce(batch: DataFrame) -> DataFrame:
-        orders = batch.where(F.col("order_purchase_timestamp").isNotNull()).select(
-            "order_id", F.to_date("order_purchase_timestamp").alias("order_day"), "order_status")
-        items = (order_items.join(orders.select("order_id").distinct(), on="order_id", how="left_semi")
-                 .groupBy("order_id").agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f")))
-        return (orders.join(items, on="order_id", how="left").groupBy("order_day")
-                .agg(F.count(F.lit(1)).alias("orders_count"),
-                     F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
-                     F.sum("p").cast("decimal(38,2)").alias("price_sum"),
-                     F.sum("f").cast("decimal(38,2)").alias("freight_sum")))
-
-    return write_batches(read_feed(spark, purchases_path, "purchases", file_glob), reduce, log_path, checkpoint,
-                         available_now)
-
-
-def daily_orders_table(spark: SparkSession, log_path: str) -> DataFrame:
-    log = read_log(spark, log_path, _DAILY_LOG)
-    out = log.groupBy("order_day").agg(
-        F.sum("orders_count").alias("orders_count"),
-        F.sum("delivered_orders").alias("delivered_orders"),
-        (F.coalesce(F.sum("price_sum"), F.lit(0)) + F.coalesce(F.sum("freight_sum"), F.lit(0))).alias("items_value"))
+def run_daily_orders(spark: SparkSession, purchases_path: str, table_path: str, checkpoint: str,
+                     available_now: bool = True, file_glob: str | None = None):
+    """Store day and outcome of every order of a stream."""
+    orders = (read_feed(spark, purchases_path, "purchases", file_glob)
+              .where(F.col("order_purchase_timestamp").isNotNull())
+              .select("order_id", F.to_date("order_purchase_timestamp").alias("order_day"),
+                      flag(F.col("order_status") == "delivered").alias("is_delivered")))
+    return keep_current(orders, ChangingTable(spark, table_path, _DAILY_LOG), checkpoint, available_now, "append")
+
+
+def daily_orders_table(spark: SparkSession, table_path: str, order_items: DataFrame) -> DataFrame:
+    """Orders and item value per purchase day of the orders stored so far."""
+    items = order_items.groupBy("order_id").agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+    orders = ChangingTable(spark, table_path, _DAILY_LOG).read()
+    zero = F.lit(0)
+    out = orders.join(items, on="order_id", how="left").groupBy("order_day").agg(
+        F.count(F.lit(1)).alias("orders_count"), F.count_if("is_delivered").alias("delivered_orders"),
+        (F.coalesce(F.sum("p"), zero) + F.coalesce(F.sum("f"), zero)).alias("items_value"))
     return shape(out, STREAM_DAILY_ORDERS).orderBy("order_day")
 
 
@@ -98,12 +85,13 @@ def run_latest_review_per_order(spark: SparkSession, reviews_path: str, table_pa
     reviews = read_feed(spark, reviews_path, "reviews", file_glob)
     current = (reviews.withColumn("review_score", score_to_int("review_score"))
                .groupBy("order_id").agg(latest.alias("latest")).select("order_id", "latest.*"))
-    return keep_current(shape(current, STREAM_LATEST_REVIEW), table_path, "order_id", checkpoint, available_now)
+    table = ChangingTable(spark, table_path, STREAM_LATEST_REVIEW, "order_id")
+    return keep_current(shape(current, STREAM_LATEST_REVIEW), table, checkpoint, available_now)
 
 
 def latest_review_table(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per order; reviews that name no order are left out."""
-    return read_current(spark, table_path, STREAM_LATEST_REVIEW).where(F.col("order_id").isNotNull())
+    return ChangingTable(spark, table_path, STREAM_LATEST_REVIEW, "order_id").read().where(F.col("order_id").isNotNull())
 
 
 # ---- payment totals per order ------------------------------------------------------------
@@ -119,8 +107,9 @@ def run_order_payment_totals(spark: SparkSession, payments_path: str, table_path
         F.size(F.collect_set("payment_type")).alias("payment_types_count"),
         F.max("payment_installments").alias("payment_installments_max"),
         F.count(F.lit(1)).alias("payment_transactions_count"))
-    return keep_current(shape(totals, STREAM_ORDER_PAYMENT_TOTALS), table_path, "order_id", checkpoint, available_now)
+    table = ChangingTable(spark, table_path, STREAM_ORDER_PAYMENT_TOTALS, "order_id")
+    return keep_current(shape(totals, STREAM_ORDER_PAYMENT_TOTALS), table, checkpoint, available_now)
 
 
 def order_payment_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, STREAM_ORDER_PAYMENT_TOTALS)
+    return ChangingTable(spark, table_path, STREAM_ORDER_PAYMENT_TOTALS, "order_id").read()

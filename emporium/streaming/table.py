@@ -1,67 +1,23 @@
-"""A stored table with one current row per key, updated by every micro-batch.
+"""Stored tables that streaming queries keep current.
 
-The table is split into parts by a hash of its key. A batch writes a new version of the parts
-that hold its keys and leaves the others alone. A small file names the current version of every
-part and is replaced last, so readers see whole batches only. A batch that is replayed after a
-failure either writes the same versions again or, when the file already names it, does nothing.
+Every micro-batch adds a small Parquet folder with its number to a ``ChangingTable``. A batch that Spark
+replays after a failure has a number that is known or was never completed, so nothing is lost or
+counted twice.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from emporium.sources import storage
+from emporium.sources.changes import ChangingTable
 
-# Parts of a new table. An existing one keeps the number it began with.
-PARTS = 32
 
-
-def _state(spark: SparkSession, path: str) -> dict:
-    found = storage.read_text(spark, f"{path}/_current")
-    return json.loads(found) if found else {"parts": PARTS, "batch": -1, "versions": {}}
-
-
-def _read(spark: SparkSession, path: str, versions: dict[str, int], schema) -> DataFrame:
-    if not versions:
-        return spark.createDataFrame([], schema)
-    folders = [f"{path}/rows/part={part}/version={version}" for part, version in versions.items()]
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def upsert(rows: DataFrame, path: str, key: str, batch_id: int) -> None:
-    """Put ``rows`` (one per key) into the table in place of earlier rows with the same key."""
-    spark = rows.sparkSession
-    state = _state(spark, path)
-    if batch_id <= state["batch"]:
-        return
-    part = F.pmod(F.xxhash64(key), F.lit(state["parts"])).cast("int")
-    # A cached aggregation that is still sorted cannot be read back; dealing the rows anew drops the order.
-    rows = rows.repartition(key).persist()
-    try:
-        touched = [str(r[0]) for r in rows.select(part).distinct().collect()]
-        before = _read(spark, path, {p: v for p, v in state["versions"].items() if p in touched}, rows.schema)
-        new = rows.select(F.col(key).alias("_new"))
-        kept = before.join(new, F.col(key).eqNullSafe(F.col("_new")), "left_anti")
-        (kept.unionByName(rows).withColumns({"part": part, "version": F.lit(batch_id)}).hint("rebalance", "part")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part", "version").parquet(f"{path}/rows"))
-    finally:
-        rows.unpersist()
-    versions = state["versions"] | dict.fromkeys(touched, batch_id)
-    storage.write_text(spark, f"{path}/_current", json.dumps(state | {"batch": batch_id, "versions": versions}))
-
-
-def keep_current(updates: DataFrame, path: str, key: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query that upserts the changed groups of a streaming aggregation."""
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: upsert(batch, path, key, batch_id)))
+def keep_current(updates: DataFrame, table: ChangingTable, checkpoint: str, available_now: bool = True,
+                 output_mode: str = "update", reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Start a query that writes every micro-batch, reduced by ``reduce``, into the table."""
+    writer = (updates.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: table.write(reduce(batch), number)))
     return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"})).start()
-
-
-def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table's current rows; none before the first batch."""
-    return _read(spark, path, _state(spark, path)["versions"], schema)

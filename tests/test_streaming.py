@@ -1,10 +1,12 @@
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
 from pyspark.sql import functions as F
 
 from emporium import streaming
 from emporium.plans.models import Models
-from emporium.streaming.table import read_current, upsert
 
 
 def split_into_files(spark, source, table, folder, parts=4):
@@ -60,8 +62,8 @@ def test_daily_orders_equal_batch(spark, sf001, scratch_dir):
     m = Models(spark, sf001)
     for p in paths:
         spark.read.parquet(p).coalesce(1).write.mode("append").parquet(watched)
-        streaming.run_daily_orders(spark, watched, m.stg_items, log, ckpt).awaitTermination()
-    got = streaming.daily_orders_table(spark, log)
+        streaming.run_daily_orders(spark, watched, log, ckpt).awaitTermination()
+    got = streaming.daily_orders_table(spark, log, m.stg_items)
     orders = m.stg_orders.where(F.col("order_purchase_timestamp").isNotNull())
     want = (orders.join(m.int_order_items, "order_id", "left")
             .groupBy(F.to_date("order_purchase_timestamp").alias("order_day"))
@@ -83,32 +85,34 @@ def test_jobs_stream_single_files_and_folders_alike(spark, sf001, tmp_path, name
     assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0
 
 
-def test_table_keeps_one_row_per_key(spark, scratch_dir):
-    schema, path = "k string, v long", f"{scratch_dir}/table"
+def test_a_stream_that_stops_while_it_writes_loses_nothing(spark, scratch_dir, monkeypatch):
+    from emporium.sources.changes import ChangingTable
+    from emporium.sources.raw import SCHEMAS
+
+    watched, log, ckpt = f"{scratch_dir}/feed", f"{scratch_dir}/log", f"{scratch_dir}/ckpt"
 
-    def put(rows, batch_id):
-        upsert(spark.createDataFrame(rows, schema), path, "k", batch_id)
-        return sorted(map(tuple, read_current(spark, path, schema).collect()), key=str)
+    def arrive(rows):  # payments made up for the test
+        spark.createDataFrame([(o, n, "voucher", 1, Decimal(v)) for o, n, v in rows], SCHEMAS["payments"]) \
+            .coalesce(1).write.mode("append").parquet(watched)
+        streaming.run_order_payment_totals(spark, watched, log, ckpt).awaitTermination()
 
-    assert read_current(spark, path, schema).count() == 0
-    assert put([("a", 1), ("b", 1), (None, 1)], 0) == [("a", 1), ("b", 1), (None, 1)]
-    before = read_current(spark, path, schema)
-    assert put([("b", 2), (None, 2), ("c", 2)], 1) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
-    assert put([("b", 2), (None, 2), ("c", 2)], 1) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
-    assert put([], 2) == [("a", 1), ("b", 2), ("c", 2), (None, 2)]
-    assert before.count() == 3
+    def totals():
+        return {r.order_id: int(r.total_payment_value) for r in streaming.order_payment_totals_table(spark, log).collect()}
 
+    arrive([("a", 1, "5"), ("b", 1, "7")])
+    save = ChangingTable._save
 
-def test_batch_stopped_before_its_end_stays_unseen(spark, scratch_dir, monkeypatch):
-    from emporium.sources import storage
+    def stop(self, rows, number, kind):
+        # Half of the rows are on disk, and the folder has no mark of completion.
+        save(self, rows.limit(1), number, kind)
+        folder = max(Path(log).iterdir(), key=lambda f: f.stat().st_mtime)
+        (folder / "_SUCCESS").rename(folder / "_stopped")
+        raise OSError("stopped")
 
-    schema, path = "k string, v long", f"{scratch_dir}/table"
-    upsert(spark.createDataFrame([("a", 1)], schema), path, "k", 0)
-    changed = spark.createDataFrame([("a", 2)], schema)
     with monkeypatch.context() as patch:
-        patch.setattr(storage, "write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError):
-            upsert(changed, path, "k", 1)
-    assert [tuple(r) for r in read_current(spark, path, schema).collect()] == [("a", 1)]
-    upsert(changed, path, "k", 1)
-    assert [tuple(r) for r in read_current(spark, path, schema).collect()] == [("a", 2)]
+        patch.setattr(ChangingTable, "_save", stop)
+        with pytest.raises(Exception, match="stopped"):
+            arrive([("a", 2, "1"), ("c", 1, "2")])
+    assert totals() == {"a": 5, "b": 7}
+    streaming.run_order_payment_totals(spark, watched, log, ckpt).awaitTermination()
+    assert totals() == {"a": 6, "b": 7, "c": 2}
