@@ -9,6 +9,7 @@ from emporium.functions.expressions import (
     mean,
     month_start,
     normalize_text_key,
+    pad_zip,
     ratio,
     ratio_or_zero,
     score_to_int,
@@ -18,5 +19,5 @@ from emporium.functions.expressions import (
 
 __all__ = [
     "date_key", "days_between", "flag", "haversine_km", "hours_between", "mean", "month_start",
-    "normalize_text_key", "ratio", "ratio_or_zero", "score_to_int", "seconds_between", "surrogate_key",
+    "normalize_text_key", "pad_zip", "ratio", "ratio_or_zero", "score_to_int", "seconds_between", "surrogate_key",
 ]

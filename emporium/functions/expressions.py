@@ -110,6 +110,11 @@ def score_to_int(text: Column | str) -> Column:
     return _col(text).cast(T.DecimalType(38, 0)).cast(T.IntegerType())
 
 
+def pad_zip(prefix: Column | str) -> Column:
+    """Zip prefix as five digits, restoring leading zeros lost in export."""
+    return F.when(F.length(_col(prefix)) < 5, F.lpad(_col(prefix), 5, "0")).otherwise(_col(prefix))
+
+
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
     """Characters that decompose into one base letter plus combining marks, and those bases.
@@ -145,9 +150,10 @@ def normalize_text_key(text: Column | str) -> Column:
 
 def haversine_km(lat1: Column | str, lng1: Column | str, lat2: Column | str, lng2: Column | str,
                  radius_km: float = 6371.0) -> Column:
-    """Great-circle distance between two points on a sphere of the given radius."""
+    """Great-circle distance between two points on a sphere of the given radius; NULL if a coordinate is."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_col(lng2)) - F.radians(_col(lng1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # ``least`` would take 1 for a NULL.
+    return F.when(a.isNotNull(), F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a))))

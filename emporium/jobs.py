@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import approximate, commerce, customers, logistics, quality
+from emporium.plans import approximate, commerce, customers, demand, logistics, quality, reviews
 from emporium.plans.models import Models
 from emporium.sources import load_sources as _load_sources
 from emporium.sources.raw import source_path
@@ -433,3 +433,34 @@ def seller_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFr
 def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return logistics.late_delivery_causes(m.stg_orders, m.int_order_items)
+
+
+def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.order_backlog_daily(_m(spark, source_dir).stg_orders)
+
+
+def seller_recruitment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    distances = logistics.item_distances(m.stg_items, m.stg_orders, m.stg_customers, m.stg_sellers,
+                                         logistics.zip_prefix_centroids(m.raw.geolocation))
+    return logistics.seller_recruitment_gaps(distances, m.raw.products)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return customers.customer_address_history(m.stg_orders, m.stg_customers)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return demand.category_demand_forecast(demand.weekly_demand(m.stg_items, m.stg_orders, m.stg_products))
+
+
+def review_complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_complaint_terms(_m(spark, source_dir).stg_reviews)
+
+
+def quarantine_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store clean and rejected raw rows apart and report how many there are of each."""
+    from emporium.plans.quarantine import quarantine_sources as run
+    return run(spark, source_dir)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import month_start, normalize_text_key, ratio
+from emporium.functions import month_start, normalize_text_key, pad_zip, ratio
+from emporium.operators import number_runs
 from emporium.plans.marts import delivered
 from emporium.plans.schema import shape
 
@@ -20,6 +21,9 @@ REPEAT_PURCHASE_GAPS = ("customer_unique_id string, order_id string, previous_or
 CITY_NAME_NORMALIZATION = ("customer_state string, city_key string, raw_variants bigint, customer_records bigint, "
                            "people bigint")
 
+CUSTOMER_ADDRESS_HISTORY = ("customer_unique_id string, version int, zip_prefix string, customer_state string, "
+                            "valid_from timestamp_ntz, valid_to timestamp_ntz, orders_count bigint")
+
 RFM_AS_OF = dt.date(2018, 11, 1)
 
 
@@ -106,3 +110,20 @@ def city_name_normalization(stg_customers: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("customer_records"),
                 F.countDistinct("customer_unique_id").alias("people")))
     return shape(out, CITY_NAME_NORMALIZATION)
+
+
+def customer_address_history(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Every address that a person ordered from, with the period in which it was the latest one.
+
+    An address is zip prefix and state. Orders in a row from the same address make one version; going back to an
+    earlier address opens a new one. The last version has no end.
+    """
+    key, when = "customer_unique_id", "order_purchase_timestamp"
+    orders = stg_orders.select("order_id", "customer_id", when).join(
+        stg_customers.select("customer_id", key, pad_zip("customer_zip_code_prefix").alias("zip_prefix"), "customer_state"),
+        on="customer_id", how="inner")
+    numbered = number_runs(orders, key, F.to_date(when), [when, "order_id"], F.struct("zip_prefix", "customer_state"))
+    versions = numbered.groupBy(key, "version", "zip_prefix", "customer_state").agg(
+        F.min(when).alias("valid_from"), F.count(F.lit(1)).alias("orders_count"))
+    following = versions.select(key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return shape(versions.join(following, on=[key, "version"], how="left"), CUSTOMER_ADDRESS_HISTORY)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import days_between, haversine_km, hours_between, mean, month_start, normalize_text_key, ratio, \
+from emporium.functions import days_between, haversine_km, hours_between, mean, month_start, normalize_text_key, pad_zip, ratio, \
     seconds_between
+from emporium.operators import nearest_km, open_periods
 from emporium.plans.marts import delivered
 from emporium.plans.schema import shape
 
@@ -43,6 +44,11 @@ SELLER_LEAD_TIME_BY_CATEGORY = ("metric_month date, product_category_name_englis
 LATE_DELIVERY_CAUSES = ("metric_month date, delivered_orders bigint, late_orders bigint, late_by_seller bigint, "
                         "late_by_carrier bigint, late_unknown bigint")
 
+ORDER_BACKLOG_DAILY = ("backlog_day date, open_orders bigint, in_transit bigint, awaiting_handover bigint, "
+                       "overdue_orders bigint")
+SELLER_RECRUITMENT_GAPS = ("customer_state string, product_category_name string, items_count bigint, "
+                           "avg_distance_km decimal(20,2), avg_nearest_km decimal(20,2)")
+
 # Upper bounds (km, exclusive) of the shipping-distance bands, nearest first.
 DISTANCE_BANDS = [(100, "0_100"), (500, "100_500"), (1000, "500_1000"), (2000, "1000_2000")]
 
@@ -51,11 +57,6 @@ LAT_RANGE = (-35.0, 6.0)
 LNG_RANGE = (-75.0, -30.0)
 
 
-def pad_zip(col: str) -> F.Column:
-    """Zip prefix as five digits, restoring leading zeros lost in export."""
-    return F.when(F.length(col) < 5, F.lpad(F.col(col), 5, "0")).otherwise(F.col(col))
-
-
 def _mode(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Most frequent ``value`` per ``key``; ties go to the smallest value."""
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -330,3 +331,48 @@ def late_delivery_causes(stg_orders: DataFrame, int_order_items: DataFrame) -> D
         F.count_if(late & missed).alias("late_by_seller"), F.count_if(late & ~missed).alias("late_by_carrier"),
         F.count_if(late & missed.isNull()).alias("late_unknown"))
     return shape(out, LATE_DELIVERY_CAUSES).orderBy("metric_month")
+
+
+def order_backlog_daily(stg_orders: DataFrame) -> DataFrame:
+    """Open orders on every day from the first purchase to the last: in transit or awaiting handover, and overdue.
+
+    An order is open from its purchase date until the day it is delivered. Cancelled and unavailable orders never
+    count, nor do those marked delivered without a delivery time.
+    """
+    day = {name: F.to_date(column) for name, column in (
+        ("bought", "order_purchase_timestamp"), ("handed", "order_delivered_carrier_date"),
+        ("delivered", "order_delivered_customer_date"), ("due", "order_estimated_delivery_date"))}
+    dates = stg_orders.select("order_status", *[column.alias(name) for name, column in day.items()])
+    calendar = dates.agg(F.min("bought").alias("first"), F.max("bought").alias("last")) \
+        .select(F.explode(F.sequence("first", "last")).alias("backlog_day"))
+    lost = F.col("order_status").isin("canceled", "unavailable") | ((F.col("order_status") == "delivered") & F.col("delivered").isNull())
+    counted = dates.where(F.col("bought").isNotNull() & ~F.coalesce(lost, F.lit(False)))
+    bought, end = F.col("bought"), F.col("delivered")
+
+    def since(name: str):
+        return F.when(F.col(name).isNotNull(), F.greatest(bought, name))
+
+    found = open_periods(counted, calendar, {"open_orders": (bought, end), "in_transit": (since("handed"), end),
+                                             "overdue_orders": (since("due"), end)}, "backlog_day")
+    out = found.withColumn("awaiting_handover", F.col("open_orders") - F.col("in_transit"))
+    return shape(out, ORDER_BACKLOG_DAILY).orderBy("backlog_day")
+
+
+def seller_recruitment_gaps(distances: DataFrame, products: DataFrame) -> DataFrame:
+    """How far items travelled per customer state and category, and how near the nearest seller of the category is.
+
+    ``distances`` are rows of ``item_distances``. A large gap shows customers who are served from afar though a
+    seller is near; a large nearest distance shows where sellers are missing.
+    """
+    category = "product_category_name"
+    items = (distances.where(F.col("distance_km").isNotNull())
+             .join(products.where(F.col(category).isNotNull()).select("product_id", category), on="product_id", how="inner")
+             .select("customer_state", category, "distance_km", "c_lat", "c_lng", "s_lat", "s_lng"))
+    # Zip centroids repeat, so items are first summed up per place.
+    places = items.groupBy("customer_state", category, F.col("c_lat").alias("lat"), F.col("c_lng").alias("lng")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("distance_km").alias("km"))
+    sellers = items.select(category, F.col("s_lat").alias("lat"), F.col("s_lng").alias("lng"))
+    out = nearest_km(places, sellers, category).groupBy("customer_state", category).agg(
+        F.sum("n").alias("items_count"), F.round(F.sum("km") / F.sum("n"), 2).alias("avg_distance_km"),
+        F.round(F.sum(F.col("nearest_km") * F.col("n")) / F.sum("n"), 2).alias("avg_nearest_km"))
+    return shape(out, SELLER_RECRUITMENT_GAPS)

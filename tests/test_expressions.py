@@ -63,3 +63,12 @@ def test_city_key_ignores_case_accents_and_spacing(spark):
     df = spark.createDataFrame([(n,) for n in names], "c string")
     keys = {r.k for r in df.select(normalize_text_key("c").alias("k")).collect()}
     assert keys == {"sao paulo"}
+
+
+def test_distance_to_an_unknown_place_is_unknown(spark):
+    from emporium.functions import haversine_km
+
+    rows = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 180.0), (2, 0.0, 0.0, 0.0, 0.0), (3, 0.0, None, 0.0, 1.0), (4, 0.0, 0.0, None, None)],
+                                 "id int, a double, b double, c double, d double")
+    got = {r.id: r.km for r in rows.select("id", haversine_km("a", "b", "c", "d").alias("km")).collect()}
+    assert got == {1: pytest.approx(20015.0868), 2: 0.0, 3: None, 4: None}
