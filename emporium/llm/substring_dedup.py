@@ -6,7 +6,7 @@ hashing a window at every word, anchors of 8 words are hashed only where the pos
 equal windows always hold an anchor at the same offset. Only around anchors that occur more
 than once are whole windows then hashed and compared, which extends each match to its end.
 
-Documents are handled in blocks of about ``BLOCK_ROWS``. A block sends each anchor and each
+Documents are handled in blocks of about ``BLOCK_CHARS`` characters, so long texts make small blocks. A block sends each anchor and each
 window once, however often it holds it, and is told which of them other blocks have (earlier),
 so a passage that a third of all documents share stays a small group.
 
@@ -34,7 +34,7 @@ WINDOW_WORDS = 20
 PERIOD = 13
 COVER = np.isin(np.arange(PERIOD), [0, 1, 3, 9])
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
-BLOCK_ROWS = 1000
+BLOCK_CHARS = 4_000_000
 NO_ID = -(1 << 63)
 
 # An odd number, so that it has an inverse modulo 2^64.
@@ -130,7 +130,7 @@ def _apply(docs: DataFrame, id_column: str, text_column: str, schema: str,
            result: Callable[[pa.Table, Block, np.ndarray], pa.Table]) -> DataFrame:
     """``result`` of each block, given its rows, its words and which of them are repeats."""
     block = free_name(docs, "_block")
-    n_blocks = max(1, -(-docs.count() // BLOCK_ROWS))
+    n_blocks = max(1, -(-(docs.agg(F.sum(F.length(text_column))).first()[0] or 0) // BLOCK_CHARS))
     ident = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
     dealt = docs.withColumn(block, F.pmod(F.xxhash64(ident), F.lit(n_blocks)))
     texts = dealt.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),

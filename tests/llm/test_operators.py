@@ -119,7 +119,7 @@ def test_simhash_groups_match_all_pairs(spark):
 
 
 def test_repeated_passages_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(substring_dedup, "BLOCK_CHARS", 1000)
     passage, other = sentence(1, 45), sentence(2, 20)
     rows = [(i, f"{sentence(10 + i, i)} {passage} {sentence(30 + i, 5)}") for i in range(12)]
     rows += [(50, other), (40, f"{other} x {other}"), (60, sentence(2, 19)), (61, sentence(2, 19)), (62, None)]
