@@ -259,10 +259,66 @@ def test_short_and_exactly_repeated_lines_go(spark):
     found = {r.doc_id: r for r in line_templates.drop_template_lines(table(spark, rows + copies)).collect()}
     for i, text in rows:
         lines = text.split("\n")
-        assert found[i].kept_text.split("\n") == [lines[1], lines[3], "12", ""] + lines[7:] * (i >= 3)
+        # The first document keeps what recurs word for word.
+        want = [lines[1], lines[3], "12", ""] + lines[7:] * (i >= 3) if i else lines[:2] + lines[3:]
+        assert found[i].kept_text.split("\n") == want
     assert all(found[i].kept_text == text for i, text in copies)
 
 
+def test_one_near_copy_keeps_the_shared_lines(spark):
+    shared = [sentence(i, 9) for i in range(6)]
+    rows = [(i, "\n".join([*shared, sentence(20 + i, 9)])) for i in (4, 5, 6)]
+    found = {r.doc_id: r.kept_text for r in line_templates.drop_template_lines(table(spark, rows)).collect()}
+    assert found == {4: rows[0][1], 5: sentence(25, 9), 6: sentence(26, 9)}
+
+
+def plain_template_lines(rows, min_docs=10, min_fixed=0.6, min_share=0.3, min_repeats=3):
+    """The rules for recurring lines in plain Python: the lines that each document keeps."""
+    digits, letters = re.compile("[0-9]"), re.compile(r"[^\W\d_]")
+    holders, leaves = {}, {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            tokens = tuple(line.split())
+            if len(tokens) > 3 or letters.search(line):
+                holders.setdefault(tokens, {}).setdefault(text, []).append(i)
+    for tokens in holders:
+        if len(tokens) > 3 or 2 * sum(not digits.search(t) for t in tokens) >= len(tokens):
+            leaves.setdefault((len(tokens), *("#" if digits.search(t) else t for t in tokens[:3])), []).append(tokens)
+    gone = {}
+    for lines in leaves.values():
+        # Every different line counts for one document: the test gives each document one line of a leaf.
+        if len({min(holders[line]) for line in lines}) < min_docs:
+            continue
+        fixed = {(k, t) for line in lines for k, t in enumerate(line) if k > 2 and not digits.search(t)
+                 and sum(other[k] == t for other in lines) >= min_share * len(lines)}
+        for line in lines:
+            if len(line) <= 3 or sum((k, t) in fixed for k, t in enumerate(line)) >= min_fixed * (len(line) - 3):
+                gone[line] = None
+    for line, texts in holders.items():
+        if letters.search(" ".join(line)) and len(texts) >= min_repeats:
+            gone[line] = min(i for ids in texts.values() for i in ids)
+    return {i: [line for line in text.split("\n") if tuple(line.split()) not in gone or gone[tuple(line.split())] == i] for i, text in rows}
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", " \t\r\n"])
+def test_kept_lines_equal_plain_rules_whatever_the_line_ends(spark, end):
+    rng = random.Random(8)
+    words = "ash birch cedar elm fir hazel".split()
+
+    def line(doc, kind):
+        free = " ".join(rng.choices(words, k=rng.randrange(1, 7)))
+        return (f"Order {doc} was sent by {rng.choice(words)} on day {doc % 7} again", f"Page {doc}", free, f"{doc} {doc} {doc} 5 {doc}",
+                f"See also the {free}", "---", "")[kind]
+
+    rows = [(i, "\n".join(line(i, kind) for kind in rng.sample(range(7), 5))) for i in range(60)]
+    rows += [(100 + i, rows[3][1]) for i in range(5)]
+    want = plain_template_lines(rows)
+    assert 50 < sum(len(t.split("\n")) - len(want[i]) for i, t in rows) < 250
+    found = line_templates.drop_template_lines(table(spark, [(i, t.replace("\n", end)) for i, t in rows]))
+    for row in found.collect():
+        assert [x.rstrip() for x in row.kept_text.split("\n")] == want[row.doc_id] or not want[row.doc_id] and not row.kept_text
+
+
 def test_toxicity_weighs_clauses(spark):
     grammar = toxicity.Grammar({})
     scores = [grammar.score(t) for t in (
