@@ -300,8 +300,9 @@ def plain_template_lines(rows, min_docs=10, min_fixed=0.6, min_share=0.3, min_re
     return {i: [line for line in text.split("\n") if tuple(line.split()) not in gone or gone[tuple(line.split())] == i] for i, text in rows}
 
 
-@pytest.mark.parametrize("end", ["\n", "\r\n", " \t\r\n"])
-def test_kept_lines_equal_plain_rules_whatever_the_line_ends(spark, end):
+@pytest.mark.parametrize("end, few", [("\n", 1000), ("\r\n", 1000), (" \t\r\n", 0)])
+def test_kept_lines_equal_plain_rules_whatever_the_line_ends(spark, monkeypatch, end, few):
+    monkeypatch.setattr(line_templates, "FEW_LEAVES", few)
     rng = random.Random(8)
     words = "ash birch cedar elm fir hazel".split()
 
