@@ -1,11 +1,13 @@
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 import pytest
 
+from emporium import jobs
 from emporium.plans import commerce, logistics
 from emporium.plans.models import Models
-from tests.golden import write_tables
+from tests.golden import t, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +143,79 @@ def test_top_sellers(models):
         (1, "s1", "alpha", "SP", Decimal("118.00"), 2, 2, 2, Decimal("0.5108")),
         (2, "s2", "beta", "RJ", Decimal("91.00"), 2, 2, 1, Decimal("0.3939")),
         (3, "s9", None, None, Decimal("22.00"), 1, 1, 1, Decimal("0.0952"))]
+
+
+D = Decimal
+
+
+def found(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def by_month(df, column):
+    """Rows with the month's number in place of its first day."""
+    return {tuple(r[c].month if c == column else r[c] for c in df.columns) for r in df.collect()}
+
+
+def test_dimensions(models):
+    key = lambda text: hashlib.md5(text.encode()).hexdigest()
+    assert found(models.dim_sellers) == {(key("s1"), "s1", "02001", "alpha", "SP"), (key("s2"), "s2", "02002", "beta", "RJ")}
+    assert found(models.dim_products) == {
+        (key("p1"), "p1", "livros", "books", None, None, None, None, 10, 2, 15, 300),
+        (key("p2"), "p2", "outros", None, None, None, None, None, 5, 5, None, None),
+        (key("p3"), "p3", None, None, None, None, None, None, 1, 1, 1, 1)}
+    assert found(logistics.product_size_by_category(models.dim_products)) == {
+        ("books", 1, None, D("300.00"), 0, None), (None, 2, None, D("1.00"), 1, None)}
+
+
+def test_people_and_their_history(models):
+    assert found(models.int_customers_deduplicated) == {
+        ("u1", "c2", "01002", "beta", "SP"), ("u2", "c3", "01003", "gamma", "RJ"), ("u3", "c4", "01004", "delta", "RJ"),
+        ("u4", "c5", "01005", "alpha", "MG"), ("u5", "c6", "01006", "beta", "MG")}
+    assert found(models.int_customer_order_history) == {
+        ("u1", t("01-10 10:59"), t("02-01 23:59"), 2, D("173.00"), D("86.5"), 22),
+        ("u2", t("01-20 08:00"), t("01-20 08:00"), 1, D("36.00"), D("36"), 0),
+        ("u3", t("03-05 12:00"), t("03-05 12:00"), 1, D("0"), D("0"), 0), ("u5", t("04-02 10:00"), t("04-02 10:00"), 1, D("0"), D("0"), 0)}
+
+
+def test_basket_of_an_order(models):
+    assert tuple(by_key(models.int_order_items, "order_id")["o1"])[1:] == (
+        D("150.00"), D("15.00"), D("165.00"), 2, 2, 2, D("75"), D("7.5"), D("0.1"), t("01-12 00:00"), t("01-12 00:00"))
+
+
+def test_states_and_lanes(models):
+    assert by_month(logistics.state_delivery_performance(models.fct_orders, models.stg_customers), "metric_month") == {
+        ("SP", 1, 1, D("1"), D("5"), 0), ("RJ", 1, 1, D("0"), None, 0), ("SP", 2, 1, D("0"), D("9"), 1), ("MG", 4, 1, D("1"), D("7"), 0)}
+    assert by_month(logistics.customer_state_gmv_monthly(models.fct_orders, models.stg_customers), "metric_month") == {
+        ("SP", 1, 1, D("165"), 1, D("165")), ("RJ", 1, 1, D("36"), 1, D("36")), ("SP", 2, 1, D("8"), 1, D("8")), ("MG", 4, 1, D("0"), 1, D("0"))}
+    assert found(logistics.seller_state_flows(models.fct_order_items, models.stg_orders, models.stg_customers, models.int_orders_enriched)) == {
+        ("SP", "SP", 2, 2, D("18"), D("9"), D("7")), ("RJ", "SP", 1, 1, D("5"), D("5"), D("5")),
+        ("RJ", "RJ", 1, 1, D("6"), D("6"), None), (None, None, 1, 1, D("2"), D("2"), D("3"))}
+
+
+def test_lateness_and_cancellation(models):
+    # A delivery on the estimated day is not late, whatever the hour.
+    assert found(logistics.lateness_vs_review_score(models.fct_orders)) == {("on_or_before", 3, 2, D("4.5"), D("0"))}
+    assert {(r.payment_type, r.orders_count, r.canceled_count, r.unavailable_count, r.cancellation_rate)
+            for r in commerce.cancellation_by_payment_type(models.stg_orders, models.stg_payments).collect()} == {
+        ("credit_card", 1, 0, 0, D("0")), ("voucher", 2, 0, 0, D("0")), ("boleto", 1, 0, 0, D("0")), (None, 4, 1, 0, D("0.25"))}
+
+
+def test_days_and_hours(models):
+    days = [tuple(r) for r in commerce.daily_orders_calendar(models.dim_dates, models.fct_orders).collect()]
+    assert len(days) == 1096 and [(r[0], *r[2:]) for r in days if r[4]] == [
+        (20170110, "Tue", False, 1, 1, D("165")), (20170120, "Fri", False, 1, 1, D("36")), (20170201, "Wed", False, 1, 1, D("8")),
+        (20170305, "Sun", True, 1, 0, D("0")), (20170402, "Sun", True, 1, 1, D("0"))]
+    assert {(r.day_of_week, r.hour_of_day, r.orders_count, r.share_of_week)
+            for r in commerce.purchase_weekday_hour_matrix(models.stg_orders).collect()} == {
+        (day, hour, 1, D("0.166667")) for day, hour in [(2, 10), (3, 23), (5, 8), (0, 12), (3, 9), (0, 10)]}
+    streamed = jobs.stream_daily_orders(models.spark, models.raw.source_dir)
+    assert [(r[0].month, r[0].day, *r[1:]) for r in streamed.collect()] == [
+        (1, 10, 1, 1, D("165")), (1, 20, 1, 1, D("36")), (1, 25, 1, 1, D("22")), (2, 1, 1, 1, D("8")), (3, 5, 1, 0, D("0")), (4, 2, 1, 1, D("0"))]
+
+
+def test_top_products(models):
+    rows = commerce.top_products_per_month(models.stg_items, models.stg_orders, models.stg_products).collect()
+    assert [(r.metric_month.month, r.rank_in_month, r.product_id, r.revenue, r.items_sold, r.product_category_name_english) for r in rows] == [
+        (1, 1, "p1", D("100"), 1, "books"), (1, 2, "p2", D("50"), 1, None), (1, 3, "p3", D("30"), 1, None), (1, 4, "p9", D("20"), 1, None),
+        (2, 1, "p1", D("0"), 1, "books")]
