@@ -41,17 +41,21 @@ def top_n_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
             .where(F.col(rank_col) <= n))
 
 
-def _magnitude_bucket(value: Column) -> Column:
-    """A bucket number that never decreases as ``value`` grows; NULL gets the highest bucket.
+# Value ranges that each group is ranked in.
+RANGES = 64
 
-    Positive values fall into sixteen buckets per power of ten, zero into one bucket below
-    them, and negative values below that, mirrored by magnitude.
+
+def _value_ranges(levels: DataFrame, group: str, value: str) -> DataFrame:
+    """``levels`` with ``_bucket``, the number of its value's range within the group; NULL has the highest.
+
+    The ranges are cut at estimated quantiles of the group, so they hold about equally many values
+    however close together these lie. The estimate only decides which task ranks a value.
     """
-    scaled = F.floor(F.log10(F.abs(value.cast("double"))) * 16)
-    return (F.when(value.isNull(), F.lit(1_000_000))
-            .when(value > 0, scaled)
-            .when(value == 0, F.lit(-1_000_000))
-            .otherwise(F.lit(-2_000_000) - scaled)).cast("long")
+    cuts = levels.groupBy(group).agg(
+        F.percentile_approx(value, [n / RANGES for n in range(1, RANGES)], 1000).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    return (levels.join(cuts, on=group, how="inner")
+            .withColumn("_bucket", F.when(F.col(value).isNull(), F.lit(RANGES)).otherwise(below)).drop("_cuts"))
 
 
 def top_share(df: DataFrame, group: str, value: str, cutoff: float = 0.10,
@@ -65,16 +69,15 @@ def top_share(df: DataFrame, group: str, value: str, cutoff: float = 0.10,
     rounded half away from zero, NULL when either is NULL or the total is 0.
 
     The rank needs, for each distinct value, the number of entities with a greater one.
-    Entities are first collapsed to distinct value levels, and the levels are split by
-    order of magnitude: a small window over each group's bucket rows counts the entities
+    Entities are first collapsed to distinct value levels, and the levels are split into
+    value ranges: a small window over each group's bucket rows counts the entities
     in higher buckets, and ranking within a bucket only orders that bucket's levels.  A
     group with very many entities is thereby ranked by many tasks, not one.
     """
     from emporium.functions import ratio
 
-    levels = (df.groupBy(group, value)
-              .agg(F.count(F.lit(1)).alias("_entities"), F.sum(value).alias("_level_sum"))
-              .withColumn("_bucket", _magnitude_bucket(F.col(value))))
+    levels = _value_ranges(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_entities"), F.sum(value).alias("_level_sum")),
+                           group, value)
     buckets = levels.groupBy(group, "_bucket").agg(F.sum("_entities").alias("_in_bucket"))
     higher = (Window.partitionBy(group).orderBy(F.col("_bucket").desc())
               .rowsBetween(Window.unboundedPreceding, -1))

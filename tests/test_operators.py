@@ -65,3 +65,14 @@ def test_top_share_matches_percent_rank_across_magnitudes(spark):
     want = pr.agg((F.sum(F.when(F.col("pr") <= 0.10, F.col("v"))) / F.sum("v")).alias("s")).first().s
     got = top_share(df, "g", "v", scale=6).first().top_share
     assert got == Decimal(want).quantize(Decimal("0.000001"))
+
+
+def test_values_in_a_narrow_band_are_ranked_by_several_tasks(spark):
+    from emporium.operators.ranking import _value_ranges
+
+    df = spark.range(5000).select(F.lit("g").alias("g"), (F.lit(100000) + F.col("id") / 100).cast("decimal(28,2)").alias("v"))
+    sizes = {r._bucket: r["count"] for r in _value_ranges(df, "g", "v").groupBy("_bucket").count().collect()}
+    assert len(sizes) > 50 and max(sizes.values()) < 200
+    # The dearest tenth of 5,000 nearly equal values: ranks 0 to 499.
+    top = sum(100000 + n / 100 for n in range(4500, 5000))
+    assert float(top_share(df, "g", "v", scale=6).first().top_share) == round(top / sum(100000 + n / 100 for n in range(5000)), 6)
