@@ -59,6 +59,8 @@ CLAUSE_END = re.compile(r"[.!?;:\n]")
 PREFIX_LENGTHS = range(3, 13)
 # Texts with different words around a pattern that it takes to learn it, whatever the language.
 MIN_SURROUNDINGS = 5
+# Patterns that a task counts before it passes the counts on, which bounds its memory.
+PATTERNS_AT_ONCE = 50_000
 # Highest chance that any neutral pattern at all is learned.
 MAX_CHANCE = 0.01
 NEVER = float("inf")
@@ -183,13 +185,19 @@ def learn_insults(labelled: DataFrame, text_column: str = "text", label_column:
     in the sample, and the more patterns are tried, the more evidence a pattern needs.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, clean = Counter(), Counter()
+        counts: Counter[tuple[str, int]] = Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = [(pattern, n, label) for (pattern, label), n in counts.items()]
+            counts.clear()
+            return pd.DataFrame(rows, columns=["pattern", "n", "label"])
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                (toxic if label else clean).update({p for w in set(WORD.findall(text.lower())) for p in _patterns(w)})
-        for part in (toxic, clean):
-            if part:
-                yield pd.DataFrame({"pattern": list(part), "n": list(part.values()), "label": int(part is toxic)})
+                counts.update({(p, label) for w in set(WORD.findall(text.lower())) for p in _patterns(w)})
+                if len(counts) > PATTERNS_AT_ONCE:
+                    yield counted()
+        yield counted()
 
     checkpoint_dir(labelled.sparkSession)
     rows = labelled.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(
