@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import approximate, commerce, customers, demand, logistics, quality, reviews
+from emporium.plans import approximate, commerce, customers, demand, logistics, quality, reviews, sellers
 from emporium.plans.models import Models
 from emporium.sources import load_sources as _load_sources
 from emporium.sources.raw import source_path
@@ -464,3 +464,31 @@ def quarantine_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store clean and rejected raw rows apart and report how many there are of each."""
     from emporium.plans.quarantine import quarantine_sources as run
     return run(spark, source_dir)
+
+
+def seller_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return sellers.seller_settlement(m.stg_orders, m.stg_items, m.stg_payments)
+
+
+def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return sellers.seller_record_at_purchase(m.stg_orders, m.stg_items, m.stg_reviews)
+
+
+def distribution_hub_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choose sites among the zip prefixes, from a stored table of the orders that went to each."""
+    import uuid
+
+    from emporium.plans import hubs
+    from emporium.session import checkpoint_dir
+    m = _m(spark, source_dir)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/places-{uuid.uuid4().hex}"
+    hubs.places_with_orders(logistics.zip_prefix_centroids(m.raw.geolocation), m.stg_orders, m.stg_customers).write.parquet(path)
+    return hubs.distribution_hub_sites(spark.read.parquet(path))
+
+
+def compare_builds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store two builds, of early and of all rows, and report what the later one changes."""
+    from emporium.plans.comparison import compare_builds as run
+    return run(spark, source_dir)
