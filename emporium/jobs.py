@@ -492,3 +492,15 @@ def compare_builds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store two builds, of early and of all rows, and report what the later one changes."""
     from emporium.plans.comparison import compare_builds as run
     return run(spark, source_dir)
+
+
+def delivery_promise_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn and store how long each shipping lane takes, and promise dates to later orders."""
+    import uuid
+
+    from emporium.plans import promises
+    m = _m(spark, source_dir)
+    lanes = promises.with_lanes(m.stg_orders, m.stg_customers, m.stg_items, m.stg_sellers)
+    path = f"{_model_path(spark, 'delivery_promise_model')}/{uuid.uuid4().hex}"
+    promises.learn_promises(lanes).write.parquet(path)
+    return promises.promise_dates(lanes, spark.read.parquet(path))
