@@ -8,8 +8,8 @@ about that, as all lines of a leaf have them. Lines of up to three tokens are al
 template if the leaf holds enough lines that differ in their fields.
 
 Lines that recur word for word are dropped too, from a few documents on, but the document with the smallest id
-keeps them, so that no text is lost from the corpus. Chance repeats grow with the corpus, so the numbers of
-documents that these rules ask for grow with the square root of its size.
+keeps them, so that no text is lost from the corpus. The numbers of documents that these rules ask for don't
+depend on the size of the corpus, so unrelated documents never change what is dropped.
 
 Everything is built from Spark's own functions. The texts themselves travel once, to meet their dropped lines.
 
@@ -22,8 +22,6 @@ other input columns are ignored.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ from emporium.session import checkpoint_dir
 
 DEPTH = 3
 VARIABLE = "<*>"
-# Up to so many documents the given minimum numbers hold; beyond, they grow with the square root.
-PLAIN_DOCS = 100_000
 # So many leaves are sent to every executor (8 bytes each); more are joined by a shuffle of the lines.
 FEW_LEAVES = 1_000_000
 # What identifies a line: hashes of all its tokens and of its path.
@@ -71,8 +67,6 @@ def drop_template_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     named = F.size(F.filter("tokens", lambda token: ~token.rlike("[0-9]"))) * 2 >= F.size("tokens")
     places = (_lines(texts, "row", "doc", "id").select("row", "doc", "id", "line", *LINE, "lettered",
               (F.size("tokens") <= DEPTH).alias("short"), named.alias("named")).checkpoint())
-    growth = max(1.0, math.sqrt(docs.count() / PLAIN_DOCS))
-    min_docs, min_repeats = math.ceil(min_docs * growth), math.ceil(min_repeats * growth)
 
     # Each different line once. Counting per document first spreads a line that very many documents have.
     owner = F.struct(F.col("id").isNull().alias("no_id"), "id")

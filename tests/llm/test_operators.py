@@ -245,6 +245,15 @@ def test_recurring_lines_go_even_where_fields_vary(spark):
         assert (row.n_lines, row.n_dropped, row.kept_text) == (3, 1, f"{text[0]}\n{text[2]}")
 
 
+def test_unrelated_documents_do_not_change_which_lines_recur(spark):
+    rows = [(i, f"{sentence(i, 9)}\nReleased under the terms of the old river licence") for i in range(3)]
+    others = spark.range(1000, 111_000).selectExpr("id AS doc_id", "'' AS text")
+    docs = table(spark, rows).select("doc_id", "text")
+    few, many = ({r.doc_id: r.n_dropped for r in line_templates.drop_template_lines(d).filter("doc_id < 1000").collect()}
+                 for d in (docs, docs.union(others)))
+    assert few == many == {0: 0, 1: 1, 2: 1}
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     names = "ash birch cedar elm fir hazel larch maple oak pine rowan yew".split()
     rows = [(i, f"There is a {name} {name[::-1]}\n{sentence(i, 9)}") for i, name in enumerate(names)]
