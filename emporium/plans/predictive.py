@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from emporium.functions import hours_between, seconds_between
 from emporium.plans.marts import delivered
 from emporium.plans.schema import shape
+from emporium.session import checkpoint_dir
 
 REVIEW_SCORE_PREDICTOR = "order_id string, actual_low boolean, low_probability double"
 LATE_DELIVERY_RISK_MODEL = "order_id string, actual_late boolean, late_probability double"
@@ -36,6 +37,12 @@ def held_out(id_col: str) -> Column:
     return F.substring(F.col(id_col), -1, 1).isin("0", "1")
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` kept in the checkpoint folder: indexing, training and scoring each read their rows again."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _classifier_pipeline(numeric: list[str], categorical: list[str], label: str, seed: int = 7) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}__idx" for c in categorical], outputCol="features",
@@ -170,14 +177,15 @@ def repeat_purchase_propensity(fct_orders: DataFrame, model_path: str | None = N
 def customer_features(fct_orders: DataFrame) -> DataFrame:
     """Recency, frequency, monetary value and review behaviour per person, as of the last purchase."""
     ts = F.col("order_purchase_timestamp")
-    as_of = fct_orders.select(F.to_date(F.max(ts))).scalar()
     score = F.col("review_score")
-    return fct_orders.groupBy("customer_unique_id").agg(
-        F.datediff(as_of, F.to_date(F.max(ts))).alias("recency_days"),
+    people = _computed_once(fct_orders.groupBy("customer_unique_id").agg(
+        F.to_date(F.max(ts)).alias("last_day"),
         F.countDistinct("order_id").alias("frequency"),
         F.sum("order_total_value").alias("monetary"),
         F.avg(score).alias("avg_review_score"),
-        F.try_divide(F.count_if(score <= 2), F.count(score)).alias("low_review_share"))
+        F.try_divide(F.count_if(score <= 2), F.count(score)).alias("low_review_share")))
+    as_of = people.select(F.max("last_day")).scalar()
+    return people.withColumn("last_day", F.datediff(as_of, "last_day")).withColumnRenamed("last_day", "recency_days")
 
 
 def customer_segments_kmeans(fct_orders: DataFrame, k: int = 5, seed: int = 11,

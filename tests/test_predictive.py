@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import predictive
 from emporium.plans.models import Models
+from tests.test_plans import physical
 
 
 def auc(df, label, prob):
@@ -75,3 +76,7 @@ def test_repeat_propensity_labels_and_held_out_people(spark, sf001, scratch_dir)
         assert first_id == r.first_order_id
         later = [t for t, o in history[1:] if (t.date() - first_ts.date()) <= dt.timedelta(days=180)]
         assert bool(later) == r.actual_repeat
+
+
+def test_facts_are_computed_once_for_segments(spark, sf001):
+    assert "FileScan" not in physical(predictive.customer_features(Models(spark, sf001).fct_orders))
