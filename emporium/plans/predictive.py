@@ -88,14 +88,14 @@ def review_score_predictor(fct_orders: DataFrame, stg_customers: DataFrame,
     orders = (delivered(fct_orders).where(F.col("review_score").isNotNull())
               .join(stg_customers.select("customer_id", "customer_state"), on="customer_id", how="left"))
     est, done = F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date")
-    examples = orders.select(
+    examples = _computed_once(orders.select(
         "order_id", (F.col("review_score") <= 2).alias("low"),
         "approval_time_hours", "processing_time_hours", "shipping_time_hours", "delivery_time_days",
         (seconds_between(est, done) / 3600).alias("hours_past_estimate"),
         hours_between("order_purchase_timestamp", est).alias("promised_hours"),
         "order_items_value", "order_freight_value", "order_payment_value", "order_items_count",
         "unique_products_count", "unique_sellers_count", "payment_types_count",
-        "primary_payment_type", "customer_state")
+        "primary_payment_type", "customer_state"))
     numeric = ["approval_time_hours", "processing_time_hours", "shipping_time_hours", "delivery_time_days",
                "hours_past_estimate", "promised_hours", "order_items_value", "order_freight_value",
                "order_payment_value", "order_items_count", "unique_products_count", "unique_sellers_count",
@@ -119,7 +119,7 @@ def late_delivery_risk_model(stg_orders: DataFrame, stg_customers: DataFrame, st
                   F.count(F.lit(1)).alias("items"), F.countDistinct("seller_id").alias("sellers"),
                   F.min("seller_state").alias("seller_state"),
                   F.countDistinct("seller_state").alias("seller_states")))
-    examples = orders.join(basket, on="order_id", how="left").select(
+    examples = _computed_once(orders.join(basket, on="order_id", how="left").select(
         "order_id", (done > est).alias("late"),
         hours_between(ts, est).alias("promised_hours"),
         F.hour(ts).alias("purchase_hour"), (F.dayofweek(ts) - 1).alias("purchase_weekday"),
@@ -127,7 +127,7 @@ def late_delivery_risk_model(stg_orders: DataFrame, stg_customers: DataFrame, st
         F.substring(F.lpad("customer_zip_code_prefix", 5, "0"), 1, 2).cast("int").alias("zip_region"),
         "items_price", "items_freight", "items", "sellers", "seller_states",
         (F.col("seller_state") == F.col("customer_state")).cast("int").alias("same_state"),
-        "customer_state", "seller_state")
+        "customer_state", "seller_state"))
     numeric = ["promised_hours", "purchase_hour", "purchase_weekday", "purchase_month", "purchase_year",
                "zip_region", "items_price", "items_freight", "items", "sellers", "seller_states", "same_state"]
     scored = _fit_and_score(examples, "order_id", "late", numeric, ["customer_state", "seller_state"], model_path)
@@ -144,7 +144,10 @@ def repeat_purchase_propensity(fct_orders: DataFrame, model_path: str | None = N
     the first order is placed.  Held out: people whose id ends in 0 or 1.
     """
     ts = F.col("order_purchase_timestamp")
-    orders = fct_orders.where(ts.isNotNull())
+    orders = _computed_once(fct_orders.where(ts.isNotNull()).select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp", "order_estimated_delivery_date", "order_total_value",
+        "order_freight_value", "order_items_count", "unique_products_count", "unique_sellers_count", "payment_types_count",
+        "primary_payment_type"))
     first = (orders.groupBy("customer_unique_id")
              .agg(F.min(F.struct(ts.alias("t"), F.col("order_id").alias("id"))).alias("f"))
              .select("customer_unique_id", F.col("f.t").alias("first_ts"), F.col("f.id").alias("first_order_id")))
@@ -158,13 +161,13 @@ def repeat_purchase_propensity(fct_orders: DataFrame, model_path: str | None = N
                           how="inner")
               .where(F.to_date("first_ts") <= horizon)
               .join(later, on="customer_unique_id", how="left"))
-    examples = firsts.select(
+    examples = _computed_once(firsts.select(
         "customer_unique_id", F.col("order_id").alias("first_order_id"),
         F.coalesce("repeat", F.lit(False)).alias("repeat"),
         "order_total_value", "order_freight_value", "order_items_count", "unique_products_count",
         "unique_sellers_count", "payment_types_count",
         hours_between(ts, "order_estimated_delivery_date").alias("promised_hours"),
-        F.month(ts).alias("purchase_month"), "primary_payment_type")
+        F.month(ts).alias("purchase_month"), "primary_payment_type"))
     numeric = ["order_total_value", "order_freight_value", "order_items_count", "unique_products_count",
                "unique_sellers_count", "payment_types_count", "promised_hours", "purchase_month"]
     scored = _fit_and_score(examples, "customer_unique_id", "repeat", numeric, ["primary_payment_type"],

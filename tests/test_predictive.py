@@ -80,3 +80,15 @@ def test_repeat_propensity_labels_and_held_out_people(spark, sf001, scratch_dir)
 
 def test_facts_are_computed_once_for_segments(spark, sf001):
     assert "FileScan" not in physical(predictive.customer_features(Models(spark, sf001).fct_orders))
+
+
+def test_facts_are_computed_once_for_repeat_buyers(spark, sf001, monkeypatch):
+    found = []
+
+    def scored(examples, *_):
+        found.append(physical(examples))
+        return examples.selectExpr("customer_unique_id", "repeat AS actual_repeat", "0D AS probability")
+
+    monkeypatch.setattr(predictive, "_fit_and_score", scored)
+    predictive.repeat_purchase_propensity(Models(spark, sf001).fct_orders)
+    assert "FileScan" not in found[0]
