@@ -72,7 +72,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, roo
                   namespace_prefix: str = "", inputs: str = "") -> DataFrame:
     """Store ``df`` as the new version of the table ``name`` and return it read back from storage."""
     path = f"{root.rstrip('/')}/{layer}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=storage.COMPRESSION)
     register_table(spark, name, layer, path, root, namespace_prefix)
     storage.write_text(spark, _marker_path(root, name), f"{path}\n{inputs}")
     return spark.read.parquet(path)

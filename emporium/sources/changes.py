@@ -63,7 +63,7 @@ class ChangingTable:
             self._save(self.read(), number, "whole")
 
     def _save(self, rows: DataFrame, number: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}", compression=storage.COMPRESSION)
 
     def _outgrown(self) -> bool:
         whole, changes = self._parts()

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Stored tables are mostly ids and hashed keys, which Parquet's default codec hardly makes smaller.
+COMPRESSION = "zstd"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -73,3 +73,9 @@ def test_other_sessions_read_a_published_table(spark, scratch_dir):
     table.write(make(spark, [("a", 2)]), 1)
     table.publish("changes_test.t")
     assert sorted(map(tuple, spark.newSession().table("changes_test.t").collect())) == [("a", 2), ("b", 1)]
+
+
+def test_stored_ids_take_little_more_than_half_their_length(spark, scratch_dir):
+    table = ChangingTable(spark, f"{scratch_dir}/t", SCHEMA, "k")
+    table.write(spark.range(20_000).selectExpr("md5(string(id)) AS k", "0L AS v"), 0, whole=True)
+    assert storage.total_bytes(spark, table.path) < 20_000 * 32 * 0.7
