@@ -49,3 +49,13 @@ def test_latest_review_is_a_partial_aggregate(spark, sf001):
 @pytest.mark.parametrize("name", ["agg_executive", "agg_cx", "fct_orders"])
 def test_review_text_is_not_read_for_facts(spark, sf001, name):
     assert "review_comment" not in physical(planned(spark, sf001, name)).replace("AS review_comment", "")
+
+
+def joins(df) -> list[str]:
+    """The joins of the optimised plan, the last one first."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+
+
+@pytest.mark.parametrize("name", ["fct_orders", "int_customer_order_history"])
+def test_customers_are_looked_up_while_orders_are_narrow(spark, sf001, name):
+    assert "order_id" in joins(planned(spark, sf001, name))[0]
