@@ -59,3 +59,12 @@ def joins(df) -> list[str]:
 @pytest.mark.parametrize("name", ["fct_orders", "int_customer_order_history"])
 def test_customers_are_looked_up_while_orders_are_narrow(spark, sf001, name):
     assert "order_id" in joins(planned(spark, sf001, name))[0]
+
+
+def test_hashed_keys_do_not_travel_for_customer_experience(spark, sf001):
+    assert "customer_key" not in physical(planned(spark, sf001, "agg_cx"))
+
+
+def test_items_are_not_regrouped_for_commercial_counts(spark, sf001):
+    exchanges = [line for line in physical(planned(spark, sf001, "agg_commercial")).splitlines() if "Exchange hashpartitioning(" in line]
+    assert not [line for line in exchanges if "seller_id" in line and "product_id" in line and "seller_city" in line and "gid" not in line]
