@@ -9,15 +9,18 @@ from emporium.functions.expressions import (
     mean,
     month_start,
     normalize_text_key,
+    packed_id,
     pad_zip,
     ratio,
     ratio_or_zero,
     score_to_int,
     seconds_between,
     surrogate_key,
+    unpacked_id,
 )
 
 __all__ = [
     "date_key", "days_between", "flag", "haversine_km", "hours_between", "mean", "month_start",
-    "normalize_text_key", "pad_zip", "ratio", "ratio_or_zero", "score_to_int", "seconds_between", "surrogate_key",
+    "normalize_text_key", "packed_id", "pad_zip", "ratio", "ratio_or_zero", "score_to_int", "seconds_between",
+    "surrogate_key", "unpacked_id",
 ]

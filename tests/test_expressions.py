@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.functions import (date_key, days_between, hours_between, normalize_text_key, ratio, score_to_int,
-                                seconds_between, surrogate_key)
+from emporium.functions import (date_key, days_between, hours_between, normalize_text_key, packed_id, ratio, score_to_int,
+                                seconds_between, surrogate_key, unpacked_id)
 
 
 def ts(s):
@@ -72,3 +72,12 @@ def test_distance_to_an_unknown_place_is_unknown(spark):
                                  "id int, a double, b double, c double, d double")
     got = {r.id: r.km for r in rows.select("id", haversine_km("a", "b", "c", "d").alias("km")).collect()}
     assert got == {1: pytest.approx(20015.0868), 2: 0.0, 3: None, 4: None}
+
+
+def test_packed_ids_keep_every_text(spark):
+    # Made-up ids: hexadecimal ones, and others that come close to them in text or packed length.
+    ids = ["0" * 32, "a1" * 16, "A1" * 16, "a1" * 16 + "\n", "0" * 31, "x" * 16, "é" * 8, "", "c1", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("p"))
+    rows = packed.select("id", unpacked_id("p").alias("back"), F.length("p").alias("n")).collect()
+    assert all(r.id == r.back for r in rows) and [r.id for r in rows if r.n == 16] == ids[:2]
+    assert packed.select("p").distinct().count() == len(ids)

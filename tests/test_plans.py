@@ -68,3 +68,8 @@ def test_hashed_keys_do_not_travel_for_customer_experience(spark, sf001):
 def test_items_are_not_regrouped_for_commercial_counts(spark, sf001):
     exchanges = [line for line in physical(planned(spark, sf001, "agg_commercial")).splitlines() if "Exchange hashpartitioning(" in line]
     assert not [line for line in exchanges if "seller_id" in line and "product_id" in line and "seller_city" in line and "gid" not in line]
+
+
+@pytest.mark.parametrize("name", ["fct_orders", "fct_order_items", "dim_customers"])
+def test_ids_travel_packed(spark, sf001, name):
+    assert "unhex(" in physical(planned(spark, sf001, name))
