@@ -85,7 +85,10 @@ class LiveModels:
     def load(self, rows: dict[str, DataFrame]) -> None:
         """Store the models of a first load, batch number 0. ``rows`` has the raw rows of each table in ``BATCHED``."""
         _together([lambda n=name: self.landed[n].write(rows[n], 0, whole=True) for name in BATCHED])
-        models = self._models(**{name: table.read() for name, table in self.landed.items()})
+        self.build(self._models(**{name: table.read() for name, table in self.landed.items()}))
+
+    def build(self, models: Models) -> None:
+        """Store all tables of ``models``, each from the stored ones before it."""
         for level in TABLE_LEVELS:
             plans = {name: models.get(name) for name in level}
             _together([lambda n=name, df=df: self.tables[n].write(df, 0, whole=True) for name, df in plans.items()])
@@ -100,10 +103,12 @@ class LiveModels:
         _together([lambda n=name: self.landed[n].write(rows[n], number) for name in BATCHED])
         raw = {name: table.read() for name, table in self.landed.items()}
         shoppers = RawTables(self.spark, self.source_dir).shoppers
+        # What was stored need not be worked out again.
+        arrived = {name: table.batch(number) or rows[name] for name, table in self.landed.items()}
 
-        named = rows["purchases"].select("order_id", F.lit(True).alias("new"))
+        named = arrived["purchases"].select("order_id", F.lit(True).alias("new"))
         for name in BATCHED[1:]:
-            named = named.unionByName(rows[name].select("order_id", F.lit(False).alias("new")))
+            named = named.unionByName(arrived[name].select("order_id", F.lit(False).alias("new")))
         touched = named.groupBy("order_id").agg(F.max("new").alias("new")).checkpoint()
         orders = {name: df.join(touched, "order_id", "left_semi") for name, df in raw.items()}
 

@@ -69,10 +69,17 @@ class ChangingTable:
         whole, changes = self._parts()
         if len(changes) > self.max_changes:
             return True
+        if self.key is None:  # added rows cost a reader no more where they are
+            return False
         size = sum(storage.total_bytes(self.spark, f"{self.path}/{name}") for name in changes)
         before = storage.total_bytes(self.spark, f"{self.path}/{whole}") if whole else 0
         return size > max(self.share * before, self.small_bytes)
 
+    def batch(self, number: int) -> DataFrame | None:
+        """The rows that the batch ``number`` brought, as stored; None if they are no longer there."""
+        found = [name for name in storage.completed(self.spark, self.path) if name.startswith(f"{number:012d}-change-")]
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{max(found)}") if found else None
+
     def _parts(self) -> tuple[str | None, list[str]]:
         found = self.folders()
         first = found[0] if found and found[0].split("-")[1] == "whole" else None
@@ -92,6 +99,8 @@ class ChangingTable:
         number = "CAST(regexp_extract(_metadata.file_path, '/([0-9]{12})-change-', 1) AS BIGINT)"
         newest = f"(SELECT {key} AS _key, max({number}) AS _last FROM {several} GROUP BY {key})"
         kept = [f"{part} LEFT ANTI JOIN {newest} AS newest ON {key} <=> _key" for part in every]
+        if len(changes) == 1:  # all of its rows are their key's latest
+            return " UNION ALL ".join([*kept, f"SELECT {columns} FROM {several}"])
         changed = (f"SELECT {columns} FROM (SELECT {columns}, {number} AS _number FROM {several}) "
                    f"LEFT SEMI JOIN {newest} AS newest ON {key} <=> _key AND _number = _last")
         return " UNION ALL ".join([*kept, changed])

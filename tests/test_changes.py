@@ -79,3 +79,19 @@ def test_stored_ids_take_little_more_than_half_their_length(spark, scratch_dir):
     table = ChangingTable(spark, f"{scratch_dir}/t", SCHEMA, "k")
     table.write(spark.range(20_000).selectExpr("md5(string(id)) AS k", "0L AS v"), 0, whole=True)
     assert storage.total_bytes(spark, table.path) < 20_000 * 32 * 0.7
+
+
+def test_added_rows_are_not_copied_however_many(spark, scratch_dir):
+    table = ChangingTable(spark, f"{scratch_dir}/t", SCHEMA, small_bytes=0)
+    table.write(make(spark, [("a", 0)]), 0, whole=True)
+    table.write(spark.range(5_000).selectExpr("cast(id as string) k", "id v"), 1)
+    assert len(table.folders()) == 2 and table.read().count() == 5_001
+    assert table.batch(1).count() == 5_000 and table.batch(2) is None
+
+
+def test_a_single_change_is_read_as_it_is(spark, scratch_dir):
+    table = ChangingTable(spark, f"{scratch_dir}/t", SCHEMA, "k")
+    table.write(make(spark, [("a", 1), ("b", 1)]), 0, whole=True)
+    table.write(make(spark, [("b", 2), ("b", 3), (None, 4)]), 1)
+    assert "LeftSemi" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(table) == [("a", 1), ("b", 2), ("b", 3), (None, 4)]
