@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.plans.live import BATCHED, CUTOFF, STORED, LiveModels, split_at
+from emporium.functions import packed_id, unpacked_id
+from emporium.plans.live import CUTOFF, STORED, LiveModels, split_at
+from emporium.plans.models import Models
 from emporium.plans.schema import shape
 from emporium.sources import RawTables, storage
 
@@ -19,10 +21,13 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that differ in number between two tables with the same columns.
 
     Each has all its columns, ``change`` (``removed`` or ``added``) and ``copies``, the number of such rows. NULLs equal
-    each other. Rows are counted before they travel, so many equal ones don't pile up anywhere.
+    each other. Rows are counted before they travel, so many equal ones don't pile up anywhere; their ids travel packed.
     """
-    sides = old.withColumn("_more", F.lit(-1)).unionByName(new.withColumn("_more", F.lit(1)))
+    ids = [name for name, kind in old.dtypes if kind == "string" and name.endswith(("_id", "_key"))]
+    sides = (old.withColumn("_more", F.lit(-1)).unionByName(new.withColumn("_more", F.lit(1)))
+             .withColumns({name: packed_id(name) for name in ids}))
     more = sides.groupBy(*old.columns).agg(F.sum("_more").alias("_more")).where("_more <> 0")
+    more = more.withColumns({name: unpacked_id(name) for name in ids})
     return more.select(*old.columns, F.abs("_more").alias("copies"), F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"))
 
 
@@ -44,8 +49,10 @@ def compare_builds(spark: SparkSession, source_dir: str, root: str | None = None
     root = root or f"{storage.output_root(spark)}/comparisons/{uuid.uuid4().hex}"
     raw = RawTables(spark, source_dir)
     old, new = LiveModels(spark, source_dir, f"{root}/old"), LiveModels(spark, source_dir, f"{root}/new")
-    old.load(split_at(raw, cutoff)[0])
-    new.load({name: raw[name] for name in BATCHED})
+    early = split_at(raw, cutoff)[0]
+    # Items and payments are only ever looked up by order, so those of later orders stay out by themselves.
+    old.build(Models(spark, raw=RawTables(spark, source_dir, {name: early[name] for name in ("purchases", "reviews")})))
+    new.build(Models(spark, raw=raw))
     report = None
     for name in STORED:
         row = compare_tables(old.tables[name].read(), new.tables[name].read(), f"{root}/changes/{name}").withColumn("relation", F.lit(name))

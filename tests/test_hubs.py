@@ -9,6 +9,7 @@ from emporium import jobs
 from emporium.plans import hubs, logistics
 from emporium.plans.comparison import changed_rows, compare_builds, compare_tables
 from emporium.plans.models import Models
+from emporium.sources import storage
 
 
 def total_km(places, sites):
@@ -61,3 +62,9 @@ def test_two_builds_add_up(spark, odd_dir, scratch_dir):
         assert r.kept_rows + r.added_rows == models.get(name).count(), name
         stored = spark.read.parquet(f"{scratch_dir}/changes/{name}") if r.removed_rows + r.added_rows else None
         assert stored is None or set(models.get(name).columns) < set(stored.columns)
+
+
+def test_compared_builds_store_their_tables_alone(spark, odd_dir, scratch_dir):
+    compare_builds(spark, odd_dir, scratch_dir).collect()
+    for build in ("old", "new"):
+        assert storage.exists(spark, f"{scratch_dir}/{build}/facts") and not storage.exists(spark, f"{scratch_dir}/{build}/landed")
