@@ -70,6 +70,10 @@ def test_items_are_not_regrouped_for_commercial_counts(spark, sf001):
     assert not [line for line in exchanges if "seller_id" in line and "product_id" in line and "seller_city" in line and "gid" not in line]
 
 
+def test_payments_move_once(spark, sf001):
+    assert physical(Models(spark, sf001).int_order_payments).count("Exchange hashpartitioning(") == 1
+
+
 @pytest.mark.parametrize("name", ["fct_orders", "fct_order_items", "dim_customers"])
 def test_ids_travel_packed(spark, sf001, name):
     assert "unhex(" in physical(planned(spark, sf001, name))
